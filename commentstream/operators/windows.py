@@ -27,9 +27,13 @@ def flatten_window(frame: DataFrame, column: str = "window") -> DataFrame:
 
 def tumbling_agg(frame: DataFrame, ts: str, size: str, keys: Sequence[str],
                  aggs: Sequence[Column]) -> DataFrame:
-    """Aggregates per tumbling window and key; rows with null ``ts`` drop out."""
-    grouped = (frame.where(F.col(ts).isNotNull())
-               .groupBy(F.window(ts, size).alias("window"), *keys).agg(*aggs))
+    """Aggregates per tumbling window and key; rows with null ``ts`` drop out.
+
+    With no ``aggs`` the result is the distinct (window, keys) combinations.
+    """
+    groups = (frame.where(F.col(ts).isNotNull())
+              .groupBy(F.window(ts, size).alias("window"), *keys))
+    grouped = groups.agg(*aggs) if aggs else groups.count().drop("count")
     return flatten_window(grouped)
 
 

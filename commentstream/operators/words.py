@@ -24,7 +24,8 @@ def filter_word_list(occurrences: DataFrame, word_list: DataFrame, keep: bool =
     """Drops (``keep=False``) or keeps only (``keep=True``) words equal to a
     listed word. Works on streams too (stream-static join)."""
     listed = word_list.select(F.col("word").alias(column)).distinct()
-    return join_lookup(occurrences, listed, column, "left_semi" if keep else "left_anti")
+    kept = join_lookup(occurrences, listed, column, "left_semi" if keep else "left_anti")
+    return kept.select(*occurrences.columns)
 
 
 def count_words(occurrences: DataFrame, column: str = "word") -> DataFrame:
