@@ -116,7 +116,8 @@ class SentimentModel:
         """Adds ``out`` to each row of ``frame`` (any lookup size)."""
         if self.per_row():
             return frame.withColumn(out, F.expr(self.expression(f"`{text}`")))
-        corrected = self.speller.apply_frame(frame.select(key, text).distinct(), key, text, "__fixed")
+        cols = [key] if key == text else [key, text]
+        corrected = self.speller.apply_frame(frame.select(*cols).distinct(), key, text, "__fixed")
         sents = split_sentences(corrected, key, "__fixed")
         means = (self.lexicon.score_sentences(sents, key).groupBy(key)
                  .agg(F.avg(F.col("sentence_score").cast("double")).alias(out)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commentstream.functions.text import comment_summary as summary_of
 from commentstream.functions.text import normalize_text as normalized
-from commentstream.operators import aggregates, filters, parsing
+from commentstream.operators import aggregates, filters, parsing, replies
 from commentstream.operators.words import frequent_words, word_occurrences
 from commentstream.plans.common import comments, table, with_comments
 
@@ -221,3 +221,28 @@ def frequent_body_words(spark: SparkSession, folder: str, support: float = 0.001
     """Words making up at least ``support`` of all body words, with counts."""
     c = comments(spark, folder, fields=("body",))
     return frequent_words(word_occurrences(c, "body"), support)
+
+# ---- reply trees ---------------------------------------------------------
+
+
+def reply_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Depth of every distinct comment id in its reply tree (copy with the
+    smallest msg_id counts)."""
+    c = comments(spark, folder, fields=("id", "parent_id"))
+    nodes = aggregates.first_copy(c, "id", ["msg_id"], ["parent_id"])
+    return replies.reply_depth(nodes)
+
+
+REPLY_DEPTH_SQL = with_comments("""
+SELECT n.id, CAST((SELECT min(steps) FROM walk w WHERE w.id = n.id AND starts_with(w.cur, 't3_')) AS INTEGER) AS depth
+FROM nodes n""", """
+nodes AS (SELECT id, arg_min(parent_id, msg_id) AS parent_id FROM comments WHERE id IS NOT NULL GROUP BY id),
+walk AS MATERIALIZED (
+  WITH RECURSIVE w(id, cur, steps) AS (
+    SELECT id, parent_id, 0 FROM nodes
+    UNION ALL
+    SELECT w.id, n.parent_id, w.steps + 1 FROM w JOIN nodes n ON w.cur = 't1_' || n.id
+    WHERE w.steps < (SELECT count(*) FROM nodes)
+  )
+  SELECT * FROM w
+)""")
