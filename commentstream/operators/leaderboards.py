@@ -94,11 +94,13 @@ def tracked_topic_words(comments: DataFrame, word_list: DataFrame) -> DataFrame:
     return sliding_sum(listed, "ts", SLIDING, SLIDE, ["word"])
 
 
-LIKED_ORDER = [F.col("ups").desc_nulls_last(), F.col("subreddit").asc_nulls_last(),
-               F.col("body").asc_nulls_last(), F.col("author").asc_nulls_last()]
+def liked_order() -> list:
+    """Most liked first, then subreddit, body and author; nulls last everywhere."""
+    return [F.col("ups").desc_nulls_last(), F.col("subreddit").asc_nulls_last(),
+            F.col("body").asc_nulls_last(), F.col("author").asc_nulls_last()]
 
 
 def top_liked_comments(comments: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` most liked single comments per sliding window, unfiltered."""
-    return sliding_top_rows(comments, "ts", SLIDING, SLIDE, LIKED_ORDER, k,
+    return sliding_top_rows(comments, "ts", SLIDING, SLIDE, liked_order(), k,
                             ["ups", "subreddit", "body", "author"])
