@@ -37,24 +37,36 @@ def sql_map(entries: Iterable[tuple[str, object]], value_type: str) -> str:
     return f"cast(map({', '.join(parts)}) as map<string,{value_type}>)"
 
 
+def _once(value: str, var: str, body: str) -> str:
+    """``body`` with ``var`` bound to ``value``, which is evaluated once."""
+    return f"element_at(transform(array({value}), {var} -> {body}), 1)"
+
+
+def _is_token_start(s: str) -> str:
+    """The segment starts with an ASCII letter or an apostrophe."""
+    return f"(ascii({s}) BETWEEN 65 AND 90 OR ascii({s}) BETWEEN 97 AND 122 OR ascii({s}) = 39)"
+
+
 def corrected_sql(text: str, known: str, fixes: str, strict: bool = True) -> str:
     """The text with each unknown token replaced by its correction.
 
     ``known`` maps dictionary words to true; ``fixes`` maps unknown lower-case
     tokens to their correction. A token starting with an upper-case letter
     gets an upper-case first letter. With ``strict``, one unknown token
-    without a correction leaves the whole text unchanged.
+    without a correction leaves the whole text unchanged. Every segment is
+    looked up once; an unknown token without correction becomes null.
     """
     segs = f"regexp_extract_all({text}, {sql_string(SEGMENT)}, 0)"
-    flagged = (f"(s RLIKE {sql_string(TOKEN_START)} "
-               f"AND NOT coalesce(element_at({known}, lower(s)), false))")
-    fix = f"element_at({fixes}, lower(s))"
-    cased = (f"CASE WHEN substring(s, 1, 1) RLIKE '^[A-Z]$' "
-             f"THEN concat(upper(substring({fix}, 1, 1)), substring({fix}, 2)) ELSE {fix} END")
-    rebuilt = (f"array_join(transform({segs}, s -> CASE WHEN {flagged} "
-               f"THEN coalesce({cased}, s) ELSE s END), '')")
+    cased = ("CASE WHEN ascii(s) BETWEEN 65 AND 90 "
+             "THEN concat(upper(substring(f, 1, 1)), substring(f, 2)) ELSE f END")
+    fixed = (f"transform({segs}, s -> CASE WHEN {_is_token_start('s')} "
+             f"AND NOT coalesce(element_at({known}, lower(s)), false) "
+             f"THEN {_once(f'element_at({fixes}, lower(s))', 'f', cased)} ELSE s END)")
     if strict:
-        rebuilt = f"CASE WHEN exists({segs}, s -> {flagged} AND {fix} IS NULL) THEN {text} ELSE {rebuilt} END"
+        rebuilt = _once(fixed, "fx", f"CASE WHEN exists(fx, x -> x IS NULL) THEN {text} "
+                                     "ELSE array_join(fx, '') END")
+    else:
+        rebuilt = f"array_join(zip_with({fixed}, {segs}, (x, s) -> coalesce(x, s)), '')"
     return f"CASE WHEN {text} IS NOT NULL THEN {rebuilt} END"
 
 
@@ -64,26 +76,35 @@ def sentences_sql(text: str) -> str:
     return f"filter(transform({found}, x -> btrim(x, ' ')), x -> x != '')"
 
 
-def sentence_score_sql(sentence: str, weights: str, negators: str) -> str:
+def sentence_score_sql(sentence: str, lexicon: str) -> str:
     """Clamped lexicon score of one sentence, as INT.
 
-    One pass over the tokens carries the running sum and whether the token
-    just seen negates the next one.
+    ``lexicon`` maps words to ``named_struct('w', weight, 'n', negates)``.
+    Each token is looked up once; one pass carries the running sum and
+    whether the token just seen negates the next one.
     """
     tokens = f"regexp_extract_all(lower({sentence}), {sql_string(SCORING_TOKEN)}, 0)"
-    weight = f"coalesce(element_at({weights}, t), 0)"
-    step = (f"(acc, t) -> named_struct('total', acc.total + CASE WHEN acc.neg THEN -{weight} "
-            f"ELSE {weight} END, 'neg', coalesce(element_at({negators}, t), false))")
-    total = f"aggregate({tokens}, named_struct('total', 0, 'neg', false), {step}, acc -> acc.total)"
+    looked = f"transform({tokens}, t -> element_at({lexicon}, t))"
+    weight = "coalesce(e.w, 0)"
+    step = (f"(acc, e) -> named_struct('total', acc.total + CASE WHEN acc.neg THEN -{weight} "
+            f"ELSE {weight} END, 'neg', coalesce(e.n, false))")
+    total = f"aggregate({looked}, named_struct('total', 0, 'neg', false), {step}, acc -> acc.total)"
     return f"cast(greatest(-2, least(2, {total})) as int)"
 
 
-def mean_score_sql(text: str, weights: str, negators: str) -> str:
+def mean_score_sql(text: str, lexicon: str) -> str:
     """Unweighted mean of the sentence scores of a text; null for null text
     or a text without sentences."""
-    score = sentence_score_sql("x", weights, negators)
+    score = sentence_score_sql("x", lexicon)
     step = f"(m, x) -> named_struct('s', m.s + {score}, 'n', m.n + 1)"
     finish = "m -> CASE WHEN m.n > 0 THEN m.s / m.n END"
     mean = (f"aggregate({sentences_sql(text)}, named_struct('s', CAST(0 AS DOUBLE), 'n', 0), "
             f"{step}, {finish})")
     return f"CASE WHEN {text} IS NOT NULL THEN {mean} END"
+
+
+def lexicon_map(rows: Iterable[tuple[str, int, bool]]) -> str:
+    """Map literal word -> named_struct('w', weight, 'n', negates)."""
+    parts = [f"{sql_string(w)}, named_struct('w', {int(x)}, 'n', {'true' if n else 'false'})"
+             for w, x, n in rows]
+    return f"cast(map({', '.join(parts)}) as map<string,struct<w:int,n:boolean>>)"

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentstream.functions.scoring import (
-    corrected_sql, mean_score_sql, sentence_score_sql, sql_map)
+    corrected_sql, lexicon_map, mean_score_sql, sentence_score_sql)
 from commentstream.functions.text import SCORING_TOKEN, sentences
 from commentstream.operators.joins import fits_broadcast, sized
 from commentstream.operators.spelling import MAP_LOOKUP_LIMIT, Speller
@@ -57,21 +57,19 @@ class Lexicon:
     def __init__(self, lexicon: DataFrame):
         self.table = lexicon.select(F.lower("word").alias("word"), "weight", "negates")
         self.small = fits_broadcast(self.table, MAP_LOOKUP_LIMIT)
-        self._maps: tuple[str, str] | None = None
+        self._map: str | None = None
 
-    def maps(self) -> tuple[str, str]:
-        """(weights, negators) as SQL map literals; the size is checked."""
-        if self._maps is None:
+    def map_literal(self) -> str:
+        """The lexicon as one SQL map literal; the size is checked."""
+        if self._map is None:
             if not self.small:
                 raise ValueError("lexicon exceeds the per-row size bound; use score_sentences")
             rows = sorted((r["word"], r["weight"], r["negates"]) for r in self.table.collect())
-            self._maps = (sql_map(((w, x) for w, x, _ in rows), "int"),
-                          sql_map(((w, bool(n)) for w, _, n in rows), "boolean"))
-        return self._maps
+            self._map = lexicon_map(rows)
+        return self._map
 
     def sentence_expression(self, sentence: str) -> str:
-        weights, negators = self.maps()
-        return sentence_score_sql(f"`{sentence}`", weights, negators)
+        return sentence_score_sql(f"`{sentence}`", self.map_literal())
 
     def score_sentences(self, sents: DataFrame, key: str = "msg_id") -> DataFrame:
         """``key, position, sentence_score`` for rows of ``split_sentences``."""
@@ -91,6 +89,11 @@ class Lexicon:
             F.lit(SCORE_MAX), F.coalesce("total", F.lit(0)))).cast("int").alias("sentence_score"))
 
 
+def _once_text(value: str, body: str) -> str:
+    """``body`` over the variable ``ct`` bound to ``value`` (evaluated once)."""
+    return f"element_at(transform(array({value}), ct -> {body}), 1)"
+
+
 class SentimentModel:
     """Comment sentiment: spell-correct, split, score and average.
 
@@ -108,8 +111,8 @@ class SentimentModel:
     def expression(self, text: str, strict: bool = True) -> str:
         """SQL for the comment score of column (or SQL parameter) ``text``."""
         known, fixes = self.speller.maps()
-        weights, negators = self.lexicon.maps()
-        return mean_score_sql(f"({corrected_sql(text, known, fixes, strict)})", weights, negators)
+        corrected = f"({corrected_sql(text, known, fixes, strict)})"
+        return _once_text(corrected, mean_score_sql("ct", self.lexicon.map_literal()))
 
     def score_frame(self, frame: DataFrame, key: str = "msg_id", text: str = "body",
                     out: str = "sentiment") -> DataFrame:

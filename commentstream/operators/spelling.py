@@ -112,7 +112,9 @@ class Speller:
         if self._maps is None:
             if not self.fits_rows():
                 raise ValueError("lookups exceed the per-row size bound; use apply_frame")
-            words = sorted({r["word"] for r in self.dictionary.select("word").collect()})
+            # Map lookups scan entries in order, so frequent words go first.
+            ranked = self.dictionary.groupBy("word").agg(F.max("freq").alias("freq"))
+            words = [r["word"] for r in ranked.orderBy(F.col("freq").desc(), "word").collect()]
             fixes = sorted((r["token"], r["correction"]) for r in self.corrections.collect())
             self._maps = (sql_map(((w, True) for w in words), "boolean"),
                           sql_map(((t, c) for t, c in fixes if c is not None), "string"))
