@@ -40,7 +40,7 @@ def downvoted_authors(comments: DataFrame, per_author: bool = False,
                       size: str = TUMBLING) -> DataFrame:
     """Down-votes (``ups < 0``) of named authors per window.
 
-    Groups by author and vote value together, as the classic report does, so
+    Groups by author and vote value together (the default), so
     votes -2, -2 and -5 give rows -4 and -5; ``per_author`` sums them to -9.
     """
     kept = comments.where(vote_bounds("ups", below=0) & named_author("exact"))

@@ -95,7 +95,10 @@ def test_panes_equal_direct_windows(spark):
 def test_filters(spark):
     c = comments_of(spark, [(0, "[deleted] by x", "AskAnything", 1, "[deleted] by moderator request"),
                             (1, None, None, None, "Unmasked"), (2, "[deleted]", "askme", -1, "")])
-    ids = lambda df: sorted(r["msg_id"] for r in df.collect())
+
+    def ids(df):
+        return sorted(r["msg_id"] for r in df.collect())
+
     assert ids(filters.filter_named_authors(c)) == [0]
     assert ids(filters.filter_named_authors(c, "prefix")) == []
     assert ids(filters.filter_live_bodies(c)) == [0, 1]
