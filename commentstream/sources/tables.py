@@ -68,3 +68,14 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
+
+
+def stream_lines(spark: SparkSession, path: str | None = None, host: str | None = None,
+                 port: int | None = None) -> DataFrame:
+    """A stream of text lines (column ``line``): new files under ``path``, or
+    a socket at ``host:port`` (a test source without replay, so it cannot
+    restart from a checkpoint)."""
+    if host is not None:
+        return (spark.readStream.format("socket").option("host", host).option("port", str(port))
+                .load().withColumnRenamed("value", "line"))
+    return spark.readStream.text(path).withColumnRenamed("value", "line")

@@ -154,3 +154,22 @@ def test_word_list_membership_is_exact(spark):
     listed = spark.createDataFrame([("zorvex",)], "word string")
     assert sorted(words.filter_word_list(occ, listed, keep=True).collect()) == [(1, "zorvex"), (2, "zorvex")]
     assert words.filter_word_list(occ, listed).collect() == [(1, "zorvexes")]
+
+
+def test_typed_csv_keeps_spaces_and_text_lines_stream(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from commentstream.sources.tables import read_csv_typed, stream_lines
+
+    # Made-up course titles with a trailing space and a comma inside quotes.
+    (tmp_path / "titles.csv").write_text('1,Intro \n2,"Spark, Streams"\n')
+    schema = T.StructType([T.StructField("course_id", T.IntegerType()), T.StructField("title", T.StringType())])
+    rows = read_csv_typed(spark, str(tmp_path / "titles.csv"), schema).orderBy("course_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "Intro "), (2, "Spark, Streams")]
+    lines_dir = tmp_path / "lines"
+    lines_dir.mkdir()
+    (lines_dir / "a.txt").write_text("WARN,x\n\nINFO: y\n")
+    query = (stream_lines(spark, str(lines_dir)).writeStream.format("memory").queryName("lines_probe")
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sorted(r[0] for r in spark.sql("SELECT line FROM lines_probe").collect()) == ["", "INFO: y", "WARN,x"]
