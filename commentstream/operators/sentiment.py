@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from commentstream.functions.scoring import (
     corrected_sql, lexicon_map, mean_score_sql, sentence_score_sql)
 from commentstream.functions.text import SCORING_TOKEN, sentences
-from commentstream.operators.joins import fits_broadcast, sized
+from commentstream.operators.joins import sized
 from commentstream.operators.spelling import MAP_LOOKUP_LIMIT, Speller
 
 SCORE_MIN, SCORE_MAX = -2, 2
@@ -54,18 +54,17 @@ def split_sentences(frame: DataFrame, key: str = "msg_id", text: str = "body") -
 class Lexicon:
     """Sentence scoring with one lexicon (``word, weight, negates``)."""
 
-    def __init__(self, lexicon: DataFrame):
+    def __init__(self, lexicon: DataFrame, map_limit: int = MAP_LOOKUP_LIMIT):
         self.table = lexicon.select(F.lower("word").alias("word"), "weight", "negates")
-        self.small = fits_broadcast(self.table, MAP_LOOKUP_LIMIT)
-        self._map: str | None = None
+        rows = self.table.limit(map_limit + 1).collect()
+        self.small = len(rows) <= map_limit
+        self._map = lexicon_map(sorted((r["word"], r["weight"], r["negates"]) for r in rows)) \
+            if self.small else None
 
     def map_literal(self) -> str:
         """The lexicon as one SQL map literal; the size is checked."""
-        if self._map is None:
-            if not self.small:
-                raise ValueError("lexicon exceeds the per-row size bound; use score_sentences")
-            rows = sorted((r["word"], r["weight"], r["negates"]) for r in self.table.collect())
-            self._map = lexicon_map(rows)
+        if not self.small:
+            raise ValueError("lexicon exceeds the per-row size bound; use score_sentences")
         return self._map
 
     def sentence_expression(self, sentence: str) -> str:
@@ -101,9 +100,9 @@ class SentimentModel:
     """
 
     def __init__(self, texts: DataFrame, dictionary: DataFrame, lexicon: DataFrame,
-                 text: str = "body"):
-        self.speller = Speller(texts, dictionary, text)
-        self.lexicon = Lexicon(lexicon)
+                 text: str = "body", map_limit: int = MAP_LOOKUP_LIMIT):
+        self.speller = Speller(texts, dictionary, text, map_limit=map_limit)
+        self.lexicon = Lexicon(lexicon, map_limit)
 
     def per_row(self) -> bool:
         return self.lexicon.small and self.speller.fits_rows()

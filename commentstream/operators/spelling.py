@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from commentstream.functions.scoring import SEGMENT, TOKEN_START, corrected_sql, sql_map
 from commentstream.functions.text import SPELLING_TOKEN
-from commentstream.operators.joins import fits_broadcast, sized
+from commentstream.operators.joins import sized
 
 MAX_DISTANCE = 2
 # Up to this many entries a lookup travels inside the plan as a map value
@@ -97,27 +97,37 @@ class Speller:
     """
 
     def __init__(self, texts: DataFrame, dictionary: DataFrame, text: str = "body",
-                 max_distance: int = MAX_DISTANCE):
+                 max_distance: int = MAX_DISTANCE, map_limit: int = MAP_LOOKUP_LIMIT):
         self.dictionary = dictionary.select(F.lower("word").alias("word"), "freq")
         flagged = flagged_vocabulary(texts, self.dictionary, text)
         self.corrections = corrections(flagged, self.dictionary, max_distance)
+        self.map_limit = map_limit
         self._maps: tuple[str, str] | None = None
+        self._small: bool | None = None
+
+    def _load(self) -> None:
+        """Fetches both lookups once, at most ``map_limit + 1`` rows each; more
+        rows than the limit means the lookups are joined instead."""
+        if self._small is not None:
+            return
+        bound = self.map_limit + 1
+        # Map lookups scan entries in order, so frequent words go first.
+        ranked = self.dictionary.groupBy("word").agg(F.max("freq").alias("freq"))
+        words = [r["word"] for r in ranked.orderBy(F.col("freq").desc(), "word").limit(bound).collect()]
+        fixes = [] if len(words) >= bound else self.corrections.limit(bound).collect()
+        self._small = len(words) < bound and len(fixes) < bound
+        if self._small:
+            pairs = sorted((r["token"], r["correction"]) for r in fixes if r["correction"] is not None)
+            self._maps = (sql_map(((w, True) for w in words), "boolean"), sql_map(pairs, "string"))
 
     def fits_rows(self) -> bool:
-        return (fits_broadcast(self.dictionary, MAP_LOOKUP_LIMIT)
-                and fits_broadcast(self.corrections, MAP_LOOKUP_LIMIT))
+        self._load()
+        return bool(self._small)
 
     def maps(self) -> tuple[str, str]:
         """(known words, corrections) as SQL map literals; sizes are checked."""
-        if self._maps is None:
-            if not self.fits_rows():
-                raise ValueError("lookups exceed the per-row size bound; use apply_frame")
-            # Map lookups scan entries in order, so frequent words go first.
-            ranked = self.dictionary.groupBy("word").agg(F.max("freq").alias("freq"))
-            words = [r["word"] for r in ranked.orderBy(F.col("freq").desc(), "word").collect()]
-            fixes = sorted((r["token"], r["correction"]) for r in self.corrections.collect())
-            self._maps = (sql_map(((w, True) for w in words), "boolean"),
-                          sql_map(((t, c) for t, c in fixes if c is not None), "string"))
+        if not self.fits_rows():
+            raise ValueError("lookups exceed the per-row size bound; use apply_frame")
         return self._maps
 
     def expression(self, text: str, strict: bool = True) -> str:

@@ -118,3 +118,29 @@ def test_sql_function_equals_dataframe_score(spark, folder):
     via_sql = {r["msg_id"]: r["se_val"] for r in sentiment.sentiment_sql_function(spark, folder).collect()}
     direct = {r["msg_id"]: r["sentiment"] for r in sentiment.comment_sentiment(spark, folder).collect()}
     assert via_sql == direct
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_join_path_for_large_lookups_matches_brute_force(spark, folder):
+    """With a lookup bound of one entry every table counts as large, so the
+    token-join path does the work; it must give the same results."""
+    from commentstream.operators.sentiment import SentimentModel
+    from commentstream.operators.spelling import Speller
+    from commentstream.plans.common import comments, table
+
+    brute = BruteForce(folder)
+    c = comments(spark, folder, fields=("body",))
+    speller = Speller(c.select("body"), table(spark, folder, "spelling_dictionary"), map_limit=1)
+    assert not speller.fits_rows()
+    corrected = dict(speller.apply_frame(c, "msg_id", "body", "fixed").select("msg_id", "fixed").collect())
+    model = SentimentModel(c.select("body"), table(spark, folder, "spelling_dictionary"),
+                           table(spark, folder, "sentiment_lexicon"), map_limit=1)
+    assert not model.per_row()
+    scores = dict(model.score_frame(c).select("msg_id", "sentiment").collect())
+    for r in bodies(folder).itertuples():
+        body = _clean(r.body)
+        assert corrected[r.msg_id] == brute.correct(body), r.msg_id
+        expected = brute.sentiment(body)
+        assert (scores[r.msg_id] is None) == (expected is None), r.msg_id
+        if expected is not None:
+            assert scores[r.msg_id] == pytest.approx(expected), r.msg_id
