@@ -13,18 +13,25 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from commentstream.operators.parsing import parse_comments
-from commentstream.sources.tables import read_table
+from commentstream.sources.tables import balance, read_table
 
 
 def comments(spark: SparkSession, folder: str, fields: Iterable[str] | None = None,
              keep: Iterable[str] = ("msg_id",)) -> DataFrame:
     """Comment records (all or the named fields) with ``ts``, one row per
     valid message of the comment topic."""
-    return parse_comments(read_table(spark, folder, "comment_messages"), keep=keep, fields=fields)
+    messages = balance(read_table(spark, folder, "comment_messages"))
+    return parse_comments(messages, keep=keep, fields=fields)
+
+
+# Tables that grow with the data; small lookup tables are broadcast instead.
+FACT_TABLES = ("comment_messages", "comment_dump", "course_views", "chapter_views",
+               "server_log", "subtitle_lines")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name)
+    frame = read_table(spark, folder, name)
+    return balance(frame) if name in FACT_TABLES else frame
 
 
 # DuckDB: the comment record with its event time, one row per valid message.

@@ -79,3 +79,17 @@ def stream_lines(spark: SparkSession, path: str | None = None, host: str | None
         return (spark.readStream.format("socket").option("host", host).option("port", str(port))
                 .load().withColumnRenamed("value", "line"))
     return spark.readStream.text(path).withColumnRenamed("value", "line")
+
+
+def balance(frame: DataFrame) -> DataFrame:
+    """Spreads a batch scan that yields fewer partitions than the session has
+    cores, so that per-row work (JSON parsing, regular expressions) runs on
+    all of them. Such a scan comes from few, small files; a large input
+    already has at least one split per core and is returned unchanged, so no
+    large shuffle is ever added."""
+    if frame.isStreaming:
+        return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame
