@@ -246,3 +246,13 @@ walk AS MATERIALIZED (
   )
   SELECT * FROM w
 )""")
+
+
+FREQUENT_BODY_WORDS_SQL = with_comments("""
+SELECT word, n FROM counted WHERE n >= (SELECT sum(n) FROM counted) * 0.001""", """
+occurrences AS (
+    SELECT unnest(regexp_split_to_array(lower(regexp_replace(body, '[^A-Za-z \\t\\n\\x0B\\f\\r]', '', 'g')),
+                                        '[ \\t\\n\\x0B\\f\\r]+')) AS word
+    FROM comments WHERE body IS NOT NULL
+),
+counted AS (SELECT word, count(*) AS n FROM occurrences WHERE word <> '' GROUP BY word)""")

@@ -34,19 +34,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return balance(frame) if name in FACT_TABLES else frame
 
 
-# DuckDB: the comment record with its event time, one row per valid message.
-COMMENTS_CTE = """
-messages AS (
-    SELECT msg_id, topic, topic_partition, msg_offset, broker_ts,
-           try(decode(msg_value)) AS s
-    FROM comment_messages
-),
-valid AS (
-    SELECT *, s::JSON AS j FROM messages
-    WHERE s IS NOT NULL AND json_valid(s) AND json_type(s::JSON) = 'OBJECT'
-),
-comments AS (
-    SELECT msg_id, topic, broker_ts,
+# DuckDB: the comment fields of a valid JSON object ``j``, with event time ``ts``.
+FIELDS_SQL = """
            CASE WHEN regexp_full_match(j->>'ups', '-?[0-9]+') THEN TRY_CAST(j->>'ups' AS INTEGER) END AS ups,
            j->>'body' AS body, j->>'score_hidden' AS score_hidden, j->>'name' AS name,
            j->>'link_id' AS link_id, j->>'downs' AS downs, j->>'created_utc' AS created_utc,
@@ -58,7 +47,21 @@ comments AS (
            j->>'retrieved_on' AS retrieved_on, j->>'controversiality' AS controversiality,
            j->>'subreddit_id' AS subreddit_id, j->>'edited' AS edited,
            CASE WHEN regexp_full_match(j->>'created_utc', '-?[0-9]+')
-                THEN make_timestamp(TRY_CAST(j->>'created_utc' AS BIGINT) * 1000000) END AS ts
+                THEN make_timestamp(TRY_CAST(j->>'created_utc' AS BIGINT) * 1000000) END AS ts"""
+
+# DuckDB: the comment record with its event time, one row per valid message.
+COMMENTS_CTE = f"""
+messages AS (
+    SELECT msg_id, topic, topic_partition, msg_offset, broker_ts,
+           try(decode(msg_value)) AS s
+    FROM comment_messages
+),
+valid AS (
+    SELECT *, s::JSON AS j FROM messages
+    WHERE s IS NOT NULL AND json_valid(s) AND json_type(s::JSON) = 'OBJECT'
+),
+comments AS (
+    SELECT msg_id, topic, broker_ts, {FIELDS_SQL.strip()}
     FROM valid
 )"""
 

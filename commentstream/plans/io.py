@@ -87,3 +87,9 @@ def enrich_and_store(spark: SparkSession, folder: str,
     fields = F.from_json("document", ENRICHED_SCHEMA)
     return stored.select("msg_id", fields.alias("f")).select(
         "msg_id", "f.current_timestamp", "f.sentiment_value", "f.sentiment_value_num")
+
+
+PUBLISH_COMMENT_DUMP_SQL = "SELECT CAST(NULL AS BLOB) AS msg_key, line AS msg_value FROM comment_dump"
+PUBLISH_COURSE_VIEWS_SQL = """
+SELECT v.view_id, c.course_name FROM course_views v LEFT JOIN courses c ON v.course_key = c.course_key"""
+STORE_DOCUMENTS_SQL = "SELECT course_id, title FROM course_titles"

@@ -16,7 +16,7 @@ from commentstream.operators.sentiment import (
     Lexicon, SentimentModel, sentiment_label as label_of, split_sentences as sentences_of)
 from commentstream.operators.spelling import Speller, dictionary_from_corpus as corpus_dictionary
 from commentstream.operators.windows import tumbling_agg
-from commentstream.plans.common import comments, table
+from commentstream.plans.common import comments, table, with_comments
 
 
 def model_for(spark: SparkSession, folder: str, texts: DataFrame | None = None) -> SentimentModel:
@@ -102,3 +102,43 @@ def label_counts_by_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def dictionary_from_corpus(spark: SparkSession, folder: str, min_count: int = 5) -> DataFrame:
     return corpus_dictionary(comments(spark, folder, fields=("body",)), min_count)
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------
+
+SENTENCES_CTE = """
+split AS (
+    SELECT msg_id, list_filter(list_transform(regexp_extract_all(body, '[^.!?\\n]+[.!?]*'),
+                                              lambda x: trim(x, ' ')), lambda x: x <> '') AS sents
+    FROM comments WHERE body IS NOT NULL
+),
+sents AS (
+    SELECT msg_id, CAST(generate_subscripts(sents, 1) AS INTEGER) AS position, unnest(sents) AS sentence
+    FROM split
+)"""
+
+SPLIT_SENTENCES_SQL = with_comments("SELECT msg_id, position, sentence FROM sents", SENTENCES_CTE)
+
+SENTENCE_SENTIMENT_SQL = with_comments("""
+SELECT s.msg_id, s.position, CAST(greatest(-2, least(2, coalesce(sum(g.sw), 0))) AS INTEGER) AS sentence_score
+FROM sents s LEFT JOIN signed g USING (msg_id, position)
+GROUP BY s.msg_id, s.position""", SENTENCES_CTE + """,
+toks AS (
+    SELECT msg_id, position, generate_subscripts(t, 1) AS i, unnest(t) AS tok
+    FROM (SELECT msg_id, position, regexp_extract_all(lower(sentence), '[a-z'']+') AS t FROM sents)
+),
+weighted AS (
+    SELECT toks.*, coalesce(l.weight, 0) AS weight, coalesce(l.negates, false) AS neg
+    FROM toks LEFT JOIN sentiment_lexicon l ON l.word = toks.tok
+),
+signed AS (
+    SELECT msg_id, position,
+           CASE WHEN coalesce(lag(neg) OVER (PARTITION BY msg_id, position ORDER BY i), false)
+                THEN -weight ELSE weight END AS sw
+    FROM weighted
+)""")
+
+DICTIONARY_FROM_CORPUS_SQL = with_comments("""
+SELECT word, count(*) AS freq
+FROM (SELECT lower(unnest(regexp_extract_all(body, '[A-Za-z]+'))) AS word FROM comments WHERE body IS NOT NULL)
+GROUP BY word HAVING count(*) >= 5""")

@@ -20,6 +20,7 @@ from commentstream.functions.text import log_event_time, log_level
 from commentstream.operators import courses, leaderboards
 from commentstream.operators.filters import live_body, named_author, filter_regex
 from commentstream.operators.parsing import parse_comments, parse_texts, with_validity
+from commentstream.plans.common import FIELDS_SQL, with_comments
 from commentstream.sources.tables import read_table, stream_table
 from commentstream.sources.topics import decode_messages, read_topic
 from commentstream.streaming.runner import StreamRun, read_output, run_available
@@ -236,3 +237,19 @@ def sentiment_feed_stream(spark: SparkSession, folder: str, pattern: str | None
 
 def keyword_sentiment_feed(spark: SparkSession, folder: str, pattern: str = "zorvex|vantrix") -> DataFrame:
     return sentiment_feed_stream(spark, folder, pattern)
+
+
+# ---- reference SQL (DuckDB) for the streamed results ----------------------
+
+READ_LOG_STREAM_SQL = "SELECT line_id, line FROM server_log"
+
+READ_COMMENT_DUMP_SQL = f"""
+WITH lines AS (SELECT line AS s FROM comment_dump),
+valid AS (SELECT s::JSON AS j FROM lines
+          WHERE s IS NOT NULL AND json_valid(s) AND json_type(s::JSON) = 'OBJECT')
+SELECT {FIELDS_SQL.strip()} FROM valid"""
+
+ARCHIVE_RAW_MESSAGES_SQL = with_comments(
+    "SELECT msg_id, topic, topic_partition, msg_offset, broker_ts, s AS document FROM valid")
+
+ARCHIVE_COMMENT_FIELD_SQL = with_comments("SELECT msg_id, j->>'author' AS key FROM valid")
