@@ -78,3 +78,10 @@ def sliding_top_rows(frame: DataFrame, ts: str, size: str, slide: str,
     pane_top = top_k_per_window(rows, order, k, partition=("pane",), rank="__pane_rank")
     spread = pane_top.select(F.window("pane", size, slide).alias("window"), *columns)
     return top_k_per_window(flatten_window(spread), order, k)
+
+
+def sorted_report(frame: DataFrame, order: Sequence[Column], k: int | None = None) -> DataFrame:
+    """The whole result (or its first ``k`` rows) in ``order`` across all
+    windows; with ``k`` Spark runs a distributed top-k instead of a sort."""
+    ordered = frame.orderBy(*order)
+    return ordered.limit(k) if k is not None else ordered

@@ -5,6 +5,8 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from commentstream.functions.text import comment_summary as summary_of
@@ -12,6 +14,9 @@ from commentstream.functions.text import normalize_text as normalized
 from commentstream.operators import aggregates, filters, parsing, replies
 from commentstream.operators.words import frequent_words, word_occurrences
 from commentstream.plans.common import comments, table, with_comments
+from commentstream.session import run_folder
+
+log = logging.getLogger(__name__)
 
 # ---- parsing -------------------------------------------------------------
 
@@ -38,9 +43,21 @@ def stamp_time(spark: SparkSession, folder: str, mode: str = "event") -> DataFra
 STAMP_TIME_SQL = with_comments("SELECT msg_id, ts FROM comments")
 
 
-def drop_malformed(spark: SparkSession, folder: str) -> DataFrame:
-    """``msg_id, valid`` for every message of the topic."""
-    return parsing.with_validity(table(spark, folder, "comment_messages")).select("msg_id", "valid")
+def drop_malformed(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """``msg_id, valid`` for every message of the topic.
+
+    Rejected messages are appended, with their topic, partition and offset,
+    to ``quarantine`` (a new folder under the checkpoint root by default),
+    and their number is logged.
+    """
+    judged = parsing.with_validity(table(spark, folder, "comment_messages"))
+    target = quarantine or f"{run_folder(spark, 'drop_malformed')}/quarantine"
+    (judged.where(~judged["valid"])
+     .select("msg_id", "topic", "topic_partition", "msg_offset", "msg_value")
+     .write.mode("append").parquet(target))
+    log.warning("drop_malformed: %d messages are not JSON objects; kept in %s",
+                spark.read.parquet(target).count(), target)
+    return judged.select("msg_id", "valid")
 
 
 DROP_MALFORMED_SQL = with_comments(

@@ -148,6 +148,7 @@ def read_comment_dump(spark: SparkSession, folder: str, streaming: bool = False)
     Lines that are not JSON objects are counted and logged apart. Batch and
     incremental reads give the same rows.
     """
+    log.warning("read_comment_dump: %d lines are not JSON objects", count_bad_dump_lines(spark, folder))
     if streaming:
         lines = stream_table(spark, folder, "comment_dump")
         return append_stream(spark, "read_comment_dump", parse_texts(lines, "line"))
@@ -209,6 +210,27 @@ def archive_comment_field(spark: SparkSession, folder: str, field: str = "author
     return read_output(spark, run)
 
 
+def enrich_and_store(spark: SparkSession, folder: str,
+                     analysed_at: str = "2026-05-04T12:00:00Z") -> DataFrame:
+    """Enriches every valid message of the topic stream and stores it.
+
+    Each stored document is the original JSON object with
+    ``current_timestamp``, ``sentiment_value`` and ``sentiment_value_num``
+    appended. Batches land in their own folders, so a restart neither loses
+    nor doubles documents. Returns the added fields read back per msg_id.
+    """
+    from commentstream.plans.io import ENRICHED_SCHEMA, enrich_documents
+    from commentstream.plans.sentiment import model_for
+
+    expression = model_for(spark, folder).expression("`body`")
+    run = StreamRun.new(spark, "enrich_and_store")
+    run_available(enrich_documents(topic_stream(spark, folder), expression, analysed_at), run, "append")
+    stored = read_output(spark, run)
+    fields = F.from_json("document", ENRICHED_SCHEMA)
+    return stored.select("msg_id", fields.alias("f")).select(
+        "msg_id", "f.current_timestamp", "f.sentiment_value", "f.sentiment_value_num")
+
+
 # ---- sentiment feeds ------------------------------------------------------
 
 def sentiment_feed_stream(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:

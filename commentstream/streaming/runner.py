@@ -104,3 +104,14 @@ def read_output(spark: SparkSession, run: StreamRun, schema=None, output_mode: s
         latest = batches.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("__v"))
         return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in others])
     return batches.drop("batch_id")
+
+
+def console_report(stream: DataFrame, output_mode: str = "complete", rows: int = 20,
+                   truncate: bool = True, processing_time: str | None = None):
+    """Prints the current result on each trigger (the whole table in complete
+    mode, at most ``rows`` rows); returns the running StreamingQuery."""
+    writer = (stream.writeStream.outputMode(output_mode).format("console")
+              .option("numRows", str(rows)).option("truncate", str(truncate).lower()))
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()

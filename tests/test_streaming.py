@@ -79,3 +79,18 @@ def test_enriched_documents_keep_original_fields(spark):
     for r in rows:
         assert r["current_timestamp"] == "t0"
         assert r["sentiment_value_num"] == scores[r["msg_id"]]
+
+
+def test_streamed_enrichment_equals_batch(spark):
+    folder = folders()[0]
+    streamed = jobs.enrich_and_store(spark, folder, analysed_at="t1").toPandas()
+    batch = io.enrich_and_store(spark, folder, analysed_at="t1").toPandas()
+    assert normalise(streamed) == normalise(batch)
+
+
+def test_quarantine_holds_rejected_messages(spark, tmp_path):
+    folder = folders()[0]
+    verdicts = comments.drop_malformed(spark, folder, quarantine=str(tmp_path / "q"))
+    rejected = spark.read.parquet(str(tmp_path / "q"))
+    assert sorted(r[0] for r in rejected.select("msg_id").collect()) == sorted(
+        r[0] for r in verdicts.where(~F.col("valid")).select("msg_id").collect())
