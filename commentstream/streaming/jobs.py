@@ -37,39 +37,42 @@ def topic_stream(spark: SparkSession, folder: str, topics=None, max_files: int |
 
 # ---- complete-mode reports -------------------------------------------------
 
-def complete_report(spark: SparkSession, job: str, report: DataFrame) -> DataFrame:
+def complete_report(spark: SparkSession, job: str, report: DataFrame,
+                    run_root: str | None = None) -> DataFrame:
     """Runs an aggregating stream in complete mode: each trigger writes the
-    whole current table; the result is the last one."""
-    run = StreamRun.new(spark, job)
+    whole current table; the result is the last one. Passing the
+    ``run_root`` of an earlier run resumes it from its checkpoint, with the
+    aggregation state restored."""
+    run = StreamRun.at(spark, job, run_root)
     run_available(report, run, "complete")
     return read_output(spark, run, output_mode="complete")
 
 
-def likes_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def likes_by_category(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
     """Likes per subreddit in 2-minute windows, streamed in complete mode."""
     c = parse_comments(topic_stream(spark, folder), fields=("subreddit", "ups"))
-    return complete_report(spark, "likes_by_category", leaderboards.likes_by_category(c))
+    return complete_report(spark, "likes_by_category", leaderboards.likes_by_category(c), run_root)
 
 
-def downvoted_authors(spark: SparkSession, folder: str) -> DataFrame:
+def downvoted_authors(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
     c = parse_comments(topic_stream(spark, folder), fields=("author", "ups"))
-    return complete_report(spark, "downvoted_authors", leaderboards.downvoted_authors(c))
+    return complete_report(spark, "downvoted_authors", leaderboards.downvoted_authors(c), run_root)
 
 
-def rising_comments(spark: SparkSession, folder: str) -> DataFrame:
+def rising_comments(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
     c = parse_comments(topic_stream(spark, folder), fields=("score", "author", "subreddit", "body"))
-    return complete_report(spark, "rising_comments", leaderboards.rising_comments(c)) \
+    return complete_report(spark, "rising_comments", leaderboards.rising_comments(c), run_root) \
         .orderBy(F.col("score").desc())
 
 
-def watch_time_tumbling(spark: SparkSession, folder: str) -> DataFrame:
+def watch_time_tumbling(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
     """Seconds watched per course in 2-minute windows of the view stream."""
     views = stream_table(spark, folder, "course_views")
     named = courses.lookup_course_names(views, read_table(spark, folder, "courses"))
-    return complete_report(spark, "watch_time_tumbling", courses.watch_time_tumbling(named))
+    return complete_report(spark, "watch_time_tumbling", courses.watch_time_tumbling(named), run_root)
 
 
-def log_levels_sliding(spark: SparkSession, folder: str) -> DataFrame:
+def log_levels_sliding(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
     """Lines per level over 2-minute windows sliding every 2 seconds."""
     lines = stream_table(spark, folder, "server_log")
     timed = lines.select(log_level("line").alias("level"), log_event_time("line").alias("ts"))
@@ -78,7 +81,7 @@ def log_levels_sliding(spark: SparkSession, folder: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n")))
     report = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                            "level", "n")
-    return complete_report(spark, "log_levels_sliding", report)
+    return complete_report(spark, "log_levels_sliding", report, run_root)
 
 
 def likes_by_category_watermarked(spark: SparkSession, folder: str,
@@ -119,15 +122,19 @@ def trending_words(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- topic reading ---------------------------------------------------------
 
-def append_stream(spark: SparkSession, job: str, stream: DataFrame) -> DataFrame:
-    run = StreamRun.new(spark, job)
+def append_stream(spark: SparkSession, job: str, stream: DataFrame,
+                  run_root: str | None = None) -> DataFrame:
+    """Runs a stream in append mode (resuming ``run_root`` when given) and
+    returns everything it has written."""
+    run = StreamRun.at(spark, job, run_root)
     run_available(stream, run, "append")
     return read_output(spark, run)
 
 
-def read_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Every message of the topic once, payload decoded, from the earliest offset."""
-    return append_stream(spark, "read_topic", decode_messages(topic_stream(spark, folder)))
+def read_topic_stream(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
+    """Every message of the topic once, payload decoded, from the earliest
+    offset; consumed offsets are kept in the run's checkpoint."""
+    return append_stream(spark, "read_topic", decode_messages(topic_stream(spark, folder)), run_root)
 
 
 def union_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,8 +194,9 @@ def archive_job(messages: DataFrame, run: StreamRun, quarantine: str) -> None:
                   transform=lambda batch, batch_id: archive_batch(batch, batch_id, quarantine))
 
 
-def archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
-    run = StreamRun.new(spark, "archive_raw_messages")
+def archive_raw_messages(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
+    """The archive of valid messages (resuming ``run_root`` when given)."""
+    run = StreamRun.at(spark, "archive_raw_messages", run_root)
     archive_job(topic_stream(spark, folder), run, f"{run.root}/quarantine")
     rejected = spark.read.parquet(f"{run.root}/quarantine").count()
     log.info("archive_raw_messages: %d messages quarantined", rejected)
@@ -211,7 +219,7 @@ def archive_comment_field(spark: SparkSession, folder: str, field: str = "author
 
 
 def enrich_and_store(spark: SparkSession, folder: str,
-                     analysed_at: str = "2026-05-04T12:00:00Z") -> DataFrame:
+                     analysed_at: str = "2026-05-04T12:00:00Z", run_root: str | None = None) -> DataFrame:
     """Enriches every valid message of the topic stream and stores it.
 
     Each stored document is the original JSON object with
@@ -223,7 +231,7 @@ def enrich_and_store(spark: SparkSession, folder: str,
     from commentstream.plans.sentiment import model_for
 
     expression = model_for(spark, folder).expression("`body`")
-    run = StreamRun.new(spark, "enrich_and_store")
+    run = StreamRun.at(spark, "enrich_and_store", run_root)
     run_available(enrich_documents(topic_stream(spark, folder), expression, analysed_at), run, "append")
     stored = read_output(spark, run)
     fields = F.from_json("document", ENRICHED_SCHEMA)

@@ -45,6 +45,11 @@ class StreamRun:
     def new(cls, spark: SparkSession, job: str) -> "StreamRun":
         return cls(run_folder(spark, job))
 
+    @classmethod
+    def at(cls, spark: SparkSession, job: str, root: str | None) -> "StreamRun":
+        """The run in ``root`` (to resume it from its checkpoint), or a new one."""
+        return cls(root.rstrip("/")) if root else cls.new(spark, job)
+
 
 def batch_writer(output: str, transform: Callable[[DataFrame, int], DataFrame] | None = None,
                  fmt: str = "parquet") -> Callable[[DataFrame, int], None]:

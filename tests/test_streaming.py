@@ -94,3 +94,22 @@ def test_quarantine_holds_rejected_messages(spark, tmp_path):
     rejected = spark.read.parquet(str(tmp_path / "q"))
     assert sorted(r[0] for r in rejected.select("msg_id").collect()) == sorted(
         r[0] for r in verdicts.where(~F.col("valid")).select("msg_id").collect())
+
+
+def test_complete_report_resumes_from_its_checkpoint(spark, tmp_path):
+    """The topic arrives in two parts; the second run resumes the first from
+    its checkpoint (aggregation state included) and ends with the batch result."""
+    folder = folders()[0]
+    topic = tmp_path / "topic"
+    messages = read_table(spark, folder, "comment_messages")
+    middle = messages.agg(F.percentile_approx(F.unix_timestamp("broker_ts"), 0.5)).first()[0]
+    early = messages.where(F.unix_timestamp("broker_ts") <= middle)
+    late = messages.where(F.unix_timestamp("broker_ts") > middle)
+    early.coalesce(1).write.parquet(str(topic / "comment_messages.parquet"))
+    run_root = str(tmp_path / "run")
+    first = jobs.likes_by_category(spark, str(topic), run_root=run_root).count()
+    late.coalesce(1).write.mode("append").parquet(str(topic / "comment_messages.parquet"))
+    resumed = jobs.likes_by_category(spark, str(topic), run_root=run_root).toPandas()
+    expected = windows.likes_by_category(spark, folder).toPandas()
+    assert 0 < first < len(expected)
+    assert normalise(resumed) == normalise(expected)
