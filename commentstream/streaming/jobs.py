@@ -98,6 +98,54 @@ def likes_by_category_watermarked(spark: SparkSession, folder: str,
     return append_stream(spark, "likes_by_category_watermarked", report)
 
 
+def dedupe_comments_by_id(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
+    """One message per comment id (earliest broker time, then smallest
+    msg_id), kept as a streaming aggregation in complete mode."""
+    from commentstream.operators.aggregates import first_copy
+
+    c = parse_comments(topic_stream(spark, folder), fields=("id",), keep=("msg_id", "broker_ts"))
+    return complete_report(spark, "dedupe_comments_by_id",
+                           first_copy(c, "id", ["broker_ts", "msg_id"], ["msg_id"]), run_root)
+
+
+def distinct_comments(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
+    """Distinct (subreddit, author, body, score) over the topic stream."""
+    from commentstream.operators.aggregates import distinct_rows
+
+    keys = ["subreddit", "author", "body", "score"]
+    c = parse_comments(topic_stream(spark, folder), fields=keys)
+    return complete_report(spark, "distinct_comments", distinct_rows(c, keys), run_root)
+
+
+def scored_comment_stream(spark: SparkSession, folder: str, fields) -> DataFrame:
+    """The topic stream parsed, with ``sentiment`` from a per-row expression
+    whose correction table is built once, in batch, from the topic's bodies."""
+    from commentstream.plans.sentiment import model_for
+
+    expression = model_for(spark, folder).expression("`body`")
+    c = parse_comments(topic_stream(spark, folder), fields=fields)
+    return c.withColumn("sentiment", F.expr(expression))
+
+
+def category_sentiment_by_window(spark: SparkSession, folder: str,
+                                 run_root: str | None = None) -> DataFrame:
+    from commentstream.operators.windows import tumbling_agg
+
+    scored = scored_comment_stream(spark, folder, ("subreddit", "body")).withColumnRenamed("subreddit", "category")
+    report = tumbling_agg(scored, "ts", "2 minutes", ["category"],
+                          [F.count("sentiment").alias("scored"), F.avg("sentiment").alias("mean_sentiment")])
+    return complete_report(spark, "category_sentiment_by_window", report, run_root)
+
+
+def label_counts_by_window(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
+    from commentstream.operators.sentiment import sentiment_label
+    from commentstream.operators.windows import tumbling_agg
+
+    labelled = scored_comment_stream(spark, folder, ("body",)).withColumn("label", sentiment_label("sentiment"))
+    report = tumbling_agg(labelled, "ts", "2 minutes", ["label"], [F.count(F.lit(1)).alias("n")])
+    return complete_report(spark, "label_counts_by_window", report, run_root)
+
+
 # ---- sliding rankings ----------------------------------------------------
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:

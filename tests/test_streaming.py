@@ -20,6 +20,10 @@ PAIRS = [
     (jobs.watch_time_tumbling, courses.watch_time_tumbling),
     (jobs.log_levels_sliding, text.log_levels_sliding),
     (jobs.sentiment_feed_stream, sentiment.sentiment_feed),
+    (jobs.dedupe_comments_by_id, comments.dedupe_comments_by_id),
+    (jobs.distinct_comments, comments.distinct_comments),
+    (jobs.category_sentiment_by_window, sentiment.category_sentiment_by_window),
+    (jobs.label_counts_by_window, sentiment.label_counts_by_window),
 ]
 
 
@@ -113,3 +117,11 @@ def test_complete_report_resumes_from_its_checkpoint(spark, tmp_path):
     expected = windows.likes_by_category(spark, folder).toPandas()
     assert 0 < first < len(expected)
     assert normalise(resumed) == normalise(expected)
+
+
+def test_payloads_decode_with_replacement_characters(spark):
+    folder = folders()[-1]
+    raw = dict(read_table(spark, folder, "comment_messages").select("msg_id", "msg_value").collect())
+    decoded = dict(jobs.read_topic_stream(spark, folder).select("msg_id", "value").collect())
+    assert decoded == {k: (None if v is None else bytes(v).decode("utf-8", errors="replace"))
+                       for k, v in raw.items()}
