@@ -70,6 +70,11 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
             .csv(path))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files (a file, folder or glob) as one row per line, column ``line``."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
 def stream_lines(spark: SparkSession, path: str | None = None, host: str | None = None,
                  port: int | None = None) -> DataFrame:
     """A stream of text lines (column ``line``): new files under ``path``, or
