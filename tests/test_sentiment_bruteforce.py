@@ -144,3 +144,75 @@ def test_join_path_for_large_lookups_matches_brute_force(spark, folder):
         assert (scores[r.msg_id] is None) == (expected is None), r.msg_id
         if expected is not None:
             assert scores[r.msg_id] == pytest.approx(expected), r.msg_id
+
+
+def _label(score):
+    if score is None:
+        return None
+    if score > 1:
+        return "Very Positive"
+    if score > 0:
+        return "Positive"
+    if score == 0:
+        return "Neutral"
+    if score >= -1:
+        return "Negative"
+    return "Very negative"
+
+
+def comment_rows(folder: str) -> pd.DataFrame:
+    from commentstream.plans.comments import PARSE_COMMENTS_SQL
+    return duck(folder).execute(f"SELECT msg_id, ts, subreddit, author, body FROM ({PARSE_COMMENTS_SQL})").df()
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_labels_and_windowed_sentiment_match_brute_force(spark, folder):
+    brute = BruteForce(folder)
+    rows = comment_rows(folder)
+    rows["score"] = [brute.sentiment(_clean(b)) for b in rows.body]
+    labels = dict((r["msg_id"], r["label"]) for r in sentiment.sentiment_label(spark, folder).collect())
+    assert labels == {int(m): _label(_clean(s)) for m, s in zip(rows.msg_id, rows.score)}
+
+    timed = rows[rows.ts.notna()].copy()
+    timed["window_start"] = pd.to_datetime(timed.ts).dt.floor("2min")
+    counts = {}
+    for (w, lab), n in timed.assign(label=[_label(_clean(s)) for s in timed.score]) \
+            .groupby(["window_start", "label"], dropna=False).size().items():
+        counts[(w.to_pydatetime(), None if pd.isna(lab) else lab)] = n
+    got = {(r["window_start"], r["label"]): r["n"] for r in sentiment.label_counts_by_window(spark, folder).collect()}
+    assert got == counts
+
+    means = {}
+    for (w, cat), grp in timed.groupby(["window_start", "subreddit"], dropna=False):
+        scores = [s for s in grp.score if _clean(s) is not None]
+        means[(w.to_pydatetime(), None if pd.isna(cat) else cat)] = (
+            len(scores), sum(scores) / len(scores) if scores else None)
+    got = {(r["window_start"], r["category"]): (r["scored"], r["mean_sentiment"])
+           for r in sentiment.category_sentiment_by_window(spark, folder).collect()}
+    assert got.keys() == means.keys()
+    for key, (n, mean) in means.items():
+        assert got[key][0] == n
+        assert (got[key][1] is None) == (mean is None)
+        if mean is not None:
+            assert got[key][1] == pytest.approx(mean)
+
+
+@pytest.mark.parametrize("folder", folders())
+def test_feed_matches_brute_force(spark, folder):
+    brute = BruteForce(folder)
+    rows = comment_rows(folder)
+    live = rows[rows.ts.notna() & rows.author.notna() & (rows.author != "[deleted]")
+                & rows.body.notna() & (rows.body != "[deleted]")]
+    expected = set()
+    for ts, sub, body in live[["ts", "subreddit", "body"]].itertuples(index=False):
+        expected.add((pd.Timestamp(ts).to_pydatetime(), _clean(sub), body))
+    got = sentiment.sentiment_feed(spark, folder).collect()
+    assert {(r["ts"], r["subreddit"], r["body"]) for r in got} == expected
+    assert len(got) == len(expected)
+    for r in got:
+        e = brute.sentiment(r["body"])
+        assert (r["se_val"] is None) == (e is None)
+        if e is not None:
+            assert r["se_val"] == pytest.approx(e)
+    values = [r["se_val"] for r in got if r["se_val"] is not None]
+    assert values == sorted(values, reverse=True)
