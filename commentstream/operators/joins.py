@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 100 MB of short keys; far below an executor's memory.
-BROADCAST_ROW_LIMIT = 2_000_000
+# About 25 MB of short keys: small enough to ship to every executor.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def fits_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
