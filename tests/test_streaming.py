@@ -125,3 +125,24 @@ def test_payloads_decode_with_replacement_characters(spark):
     decoded = dict(jobs.read_topic_stream(spark, folder).select("msg_id", "value").collect())
     assert decoded == {k: (None if v is None else bytes(v).decode("utf-8", errors="replace"))
                        for k, v in raw.items()}
+
+
+@pytest.mark.parametrize("stream_plan,batch_plan", [
+    (jobs.top_categories, windows.top_categories),
+    (jobs.top_liked_comments, windows.top_liked_comments),
+], ids=["top_categories", "top_liked_comments"])
+def test_sliding_rankings_absorb_late_rows_across_batches(spark, tmp_path, stream_plan, batch_plan):
+    """The topic is laid out as hourly segments by broker time and read one
+    segment per micro batch, so rows whose event time lags their broker time
+    arrive after their windows were first ranked."""
+    folder = folders()[0]
+    messages = read_table(spark, folder, "comment_messages")
+    topic = tmp_path / "comment_messages.parquet"
+    hour = F.date_trunc("hour", "broker_ts")
+    hours = sorted(r[0] for r in messages.select(hour).distinct().collect())
+    for h in hours:
+        messages.where(hour == F.lit(h)).coalesce(1).write.mode("append").parquet(str(topic))
+    got = stream_plan(spark, str(tmp_path), max_files=1).toPandas()
+    expected = batch_plan(spark, folder).toPandas()
+    assert len(hours) > 1
+    assert normalise(got) == normalise(expected[list(got.columns)])
