@@ -146,3 +146,16 @@ def test_sliding_rankings_absorb_late_rows_across_batches(spark, tmp_path, strea
     expected = batch_plan(spark, folder).toPandas()
     assert len(hours) > 1
     assert normalise(got) == normalise(expected[list(got.columns)])
+
+
+def test_caller_sql_over_a_streaming_view(spark):
+    from commentstream.operators.filters import sql_over_view
+    from commentstream.operators.parsing import parse_comments
+
+    folder = folders()[0]
+    stream = parse_comments(jobs.topic_stream(spark, folder))
+    report = sql_over_view(stream, "comment_stream", comments.DOWNVOTES_SQL.replace("comment_view", "comment_stream"),
+                           {"below": 0})
+    streamed = jobs.complete_report(spark, "caller_sql", report).toPandas()
+    batch = comments.sql_over_comment_view(spark, folder).toPandas()
+    assert normalise(streamed) == normalise(batch[list(streamed.columns)])
