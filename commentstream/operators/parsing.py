@@ -41,9 +41,10 @@ def _typed(raw, name: str):
 
 
 def parse_texts(frame: DataFrame, text: str, keep: Iterable[str] = (),
-                fields: Iterable[str] | None = None) -> DataFrame:
+                fields: Iterable[str] | None = None, fail_fast: bool = False) -> DataFrame:
     """Comment records from a column of JSON text; rows that are not one JSON
-    object are left out. Each text is parsed once.
+    object are left out (or, with ``fail_fast``, stop the job with an error).
+    Each text is parsed once.
 
     ``fields`` narrows the record to the named fields; the parser then builds
     no values for the others. The event time ``ts`` is always added.
@@ -56,22 +57,29 @@ def parse_texts(frame: DataFrame, text: str, keep: Iterable[str] = (),
     parsed = frame.select(*keep, F.inline(F.array(F.struct(
         F.col(text).alias("__text"),
         parse_raw_comment(text, parsed_fields).alias("__parsed")))))
-    valid = parsed.where(json_object_parsed("__text", F.col("__parsed")))
+    ok = json_object_parsed("__text", F.col("__parsed"))
+    if fail_fast:
+        parsed = parsed.withColumn("__ok", F.when(ok, F.lit(True)).otherwise(
+            F.raise_error(F.lit("message is not one JSON object"))))
+        ok = F.col("__ok")
+    valid = parsed.where(ok)
     raw = F.col("__parsed")
     return valid.select(*keep, *[_typed(raw, name) for name in wanted],
                         epoch_seconds_ts(raw["created_utc"]).alias("ts"))
 
 
 def parse_comments(messages: DataFrame, keep: Iterable[str] = ("msg_id",),
-                   payload: str = "msg_value", fields: Iterable[str] | None = None) -> DataFrame:
+                   payload: str = "msg_value", fields: Iterable[str] | None = None,
+                   fail_fast: bool = False) -> DataFrame:
     """Valid messages decoded into the 22-field comment record with ``ts``.
 
     ``keep`` names envelope columns to carry in front of the record. Unknown
-    JSON fields are ignored; resent messages give rows again.
+    JSON fields are ignored; resent messages give rows again. Messages that
+    are not JSON objects are skipped, or stop the job with ``fail_fast``.
     """
     keep = list(keep)
     text = messages.select(*keep, F.col(payload).cast("string").alias("__payload"))
-    return parse_texts(text, "__payload", keep, fields)
+    return parse_texts(text, "__payload", keep, fields, fail_fast)
 
 
 def extract_fields(messages: DataFrame, payload: str = "msg_value") -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentstream.operators.models import score_with_model, train_classifier
+from commentstream.operators.models import score_with_function, score_with_model, train_classifier
 from commentstream.operators.sentiment import Lexicon, split_sentences
 from commentstream.plans.common import comments, table
 
 
-def model_sentence_sentiment(spark: SparkSession, folder: str,
-                             model: Transformer | None = None) -> DataFrame:
-    """``msg_id, position, sentence_score`` from ``model``.
+def model_sentence_sentiment(spark: SparkSession, folder: str, model=None) -> DataFrame:
+    """``msg_id, position, sentence_score`` from ``model``: a fitted Spark ML
+    model, or a Python function from a pandas Series of sentences to classes.
 
     Without a model, one is trained on the comment sentences themselves,
     labelled by the lexicon scorer (class = lexicon score + 2), so the
@@ -25,4 +25,8 @@ def model_sentence_sentiment(spark: SparkSession, folder: str,
         labelled = lexicon.score_sentences(sents).join(sents, ["msg_id", "position"]) \
             .withColumn("label", F.col("sentence_score") + 2)
         model = train_classifier(labelled)
-    return score_with_model(sents, model).select("msg_id", "position", "sentence_score")
+    if isinstance(model, Transformer):
+        scored = score_with_model(sents, model)
+    else:
+        scored = score_with_function(sents, model)
+    return scored.select("msg_id", "position", "sentence_score")

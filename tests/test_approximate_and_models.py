@@ -78,3 +78,33 @@ def test_watermark_drops_rows_behind_it(spark, tmp_path):
     out = {(r["window_start"], r["likes"]) for r in read_output(spark, run).collect()}
     assert (base, 1) in out
     assert all(likes != 101 for _, likes in out)
+
+
+def test_python_model_scores_through_an_arrow_batched_function(spark):
+    from commentstream.operators.models import score_with_function
+
+    # Made-up sentences and a made-up rule standing in for a trained model.
+    sents = spark.createDataFrame([(1, 1, "Great day!"), (1, 2, "awful"), (2, 1, "fine")],
+                                  "msg_id long, position int, sentence string")
+
+    def predict(batch):
+        return batch.str.contains("Great").astype(int) * 4 + batch.str.contains("fine").astype(int) * 2
+
+    got = {(r[0], r[1]): r[2] for r in score_with_function(sents, predict)
+           .select("msg_id", "position", "sentence_score").collect()}
+    assert got == {(1, 1): 2, (1, 2): -2, (2, 1): 0}
+
+
+def test_fail_fast_parse_stops_on_a_broken_message(spark):
+    from pyspark.errors import PySparkException
+
+    from commentstream.operators.parsing import parse_comments
+    from commentstream.schema import TOPIC_SCHEMA
+
+    # Made-up messages: one valid object, one truncated.
+    rows = [(1, "t", 0, 0, None, b'{"ups": 1}', dt.datetime(2024, 1, 1)),
+            (2, "t", 0, 1, None, b'{"ups": ', dt.datetime(2024, 1, 1))]
+    messages = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    assert parse_comments(messages).count() == 1
+    with pytest.raises(PySparkException):
+        parse_comments(messages, fail_fast=True).collect()
