@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from commentstream.functions.text import strip_newlines, words
 from commentstream.operators.filters import live_body, named_author, vote_bounds
 from commentstream.operators.windows import (
-    sliding_sum, sliding_top_rows, top_k_per_window, tumbling_agg)
+    flatten_window, pane_sums, pane_top_rows, sliding_sum, spread_panes, top_k_per_window, tumbling_agg)
 from commentstream.operators.words import filter_word_list
 
 TUMBLING = "2 minutes"
@@ -60,13 +60,22 @@ def rising_comments(comments: DataFrame, above: int = 50, size: str = TUMBLING)
                            strip_newlines("body").alias("message"))
 
 
-def top_categories(comments: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most commented subreddits per sliding window."""
+def category_panes(comments: DataFrame) -> DataFrame:
+    """``pane, category, part``: comments per one-minute pane and subreddit."""
     cats = comments.where(F.col("subreddit").isNotNull()).withColumnRenamed("subreddit", "category")
-    counts = sliding_sum(cats, "ts", SLIDING, SLIDE, ["category"])
+    return pane_sums(cats, "ts", SLIDE, ["category"])
+
+
+def rank_category_panes(panes: DataFrame, k: int = 10) -> DataFrame:
+    counts = spread_panes(panes, SLIDING, SLIDE, ["category"])
     return top_k_per_window(counts, [F.col("n").desc(), F.col("category").asc()], k)
 
 
+def top_categories(comments: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most commented subreddits per sliding window."""
+    return rank_category_panes(category_panes(comments), k)
+
+
 def top_authors(comments: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most active named authors per sliding window; authors whose
     name starts with ``[deleted]`` are left out."""
@@ -81,13 +90,22 @@ def body_words(comments: DataFrame) -> DataFrame:
         "ts", F.explode(words("body")).alias("word"))
 
 
-def trending_words(comments: DataFrame, word_list: DataFrame, k: int = 50) -> DataFrame:
-    """The ``k`` most used unlisted words per sliding window."""
+def word_panes(comments: DataFrame, word_list: DataFrame) -> DataFrame:
+    """``pane, word, part``: unlisted word occurrences per one-minute pane."""
     unlisted = filter_word_list(body_words(comments), word_list, keep=False)
-    counts = sliding_sum(unlisted, "ts", SLIDING, SLIDE, ["word"])
+    return pane_sums(unlisted, "ts", SLIDE, ["word"])
+
+
+def rank_word_panes(panes: DataFrame, k: int = 50) -> DataFrame:
+    counts = spread_panes(panes, SLIDING, SLIDE, ["word"])
     return top_k_per_window(counts, [F.col("n").desc(), F.col("word").asc()], k)
 
 
+def trending_words(comments: DataFrame, word_list: DataFrame, k: int = 50) -> DataFrame:
+    """The ``k`` most used unlisted words per sliding window."""
+    return rank_word_panes(word_panes(comments, word_list), k)
+
+
 def tracked_topic_words(comments: DataFrame, word_list: DataFrame) -> DataFrame:
     """Mentions of each listed word per sliding window, every word kept."""
     listed = filter_word_list(body_words(comments), word_list, keep=True)
@@ -100,7 +118,20 @@ def liked_order() -> list:
             F.col("body").asc_nulls_last(), F.col("author").asc_nulls_last()]
 
 
+LIKED_COLUMNS = ("ups", "subreddit", "body", "author")
+
+
+def liked_panes(comments: DataFrame, k: int = 50) -> DataFrame:
+    """``pane, ts, ups, subreddit, body, author``: each pane's ``k`` most liked
+    comments, the only candidates any window covering the pane can rank."""
+    return pane_top_rows(comments, "ts", SLIDE, liked_order(), k, LIKED_COLUMNS)
+
+
+def rank_liked_panes(panes: DataFrame, k: int = 50) -> DataFrame:
+    spread = panes.select(F.window("pane", SLIDING, SLIDE).alias("window"), *LIKED_COLUMNS)
+    return top_k_per_window(flatten_window(spread), liked_order(), k)
+
+
 def top_liked_comments(comments: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` most liked single comments per sliding window, unfiltered."""
-    return sliding_top_rows(comments, "ts", SLIDING, SLIDE, liked_order(), k,
-                            ["ups", "subreddit", "body", "author"])
+    return rank_liked_panes(liked_panes(comments, k), k)

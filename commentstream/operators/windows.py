@@ -37,19 +37,33 @@ def tumbling_agg(frame: DataFrame, ts: str, size: str, keys: Sequence[str],
     return flatten_window(grouped)
 
 
+def pane_sums(frame: DataFrame, ts: str, slide: str, keys: Sequence[str],
+              value: Column | None = None, name: str = "part") -> DataFrame:
+    """``pane, keys, part``: sum of ``value`` (default: count of rows) per
+    pane of length ``slide``; rows with null ``ts`` drop out."""
+    value = F.lit(1) if value is None else value
+    return (frame.where(F.col(ts).isNotNull())
+            .groupBy(F.window(ts, slide).start.alias("pane"), *keys)
+            .agg(F.sum(value).alias(name)))
+
+
+def spread_panes(panes: DataFrame, size: str, slide: str, keys: Sequence[str],
+                 part: str = "part", name: str = "n") -> DataFrame:
+    """Window sums from pane partials: each pane row is added to every window
+    that covers it. Several rows for one pane and key (from different batches
+    of a stream) simply add up."""
+    windows = (panes.groupBy(F.window("pane", size, slide).alias("window"), *keys)
+               .agg(F.sum(part).cast("bigint").alias(name)))
+    return flatten_window(windows)
+
+
 def sliding_sum(frame: DataFrame, ts: str, size: str, slide: str, keys: Sequence[str],
                 value: Column | None = None, name: str = "n") -> DataFrame:
     """Sum of ``value`` (default: count of rows) per sliding window and key.
 
     Only windows holding at least one row appear.
     """
-    value = F.lit(1) if value is None else value
-    panes = (frame.where(F.col(ts).isNotNull())
-             .groupBy(F.window(ts, slide).start.alias("pane"), *keys)
-             .agg(F.sum(value).alias("__part")))
-    windows = (panes.groupBy(F.window("pane", size, slide).alias("window"), *keys)
-               .agg(F.sum("__part").cast("bigint").alias(name)))
-    return flatten_window(windows)
+    return spread_panes(pane_sums(frame, ts, slide, keys, value), size, slide, keys, name=name)
 
 
 def top_k_per_window(frame: DataFrame, order: Sequence[Column], k: int,
@@ -73,13 +87,19 @@ def sliding_top_rows(frame: DataFrame, ts: str, size: str, slide: str,
     each pane is cut to ``k`` rows before being copied to the windows that
     cover it.
     """
-    rows = frame.where(F.col(ts).isNotNull()).select(
-        F.window(ts, slide).start.alias("pane"), *columns)
-    pane_top = top_k_per_window(rows, order, k, partition=("pane",), rank="__pane_rank")
+    pane_top = pane_top_rows(frame, ts, slide, order, k, columns)
     spread = pane_top.select(F.window("pane", size, slide).alias("window"), *columns)
     return top_k_per_window(flatten_window(spread), order, k)
 
 
+def pane_top_rows(frame: DataFrame, ts: str, slide: str, order: Sequence[Column], k: int,
+                  columns: Sequence[str]) -> DataFrame:
+    """``pane, ts, columns``: the first ``k`` rows of each pane under ``order``."""
+    rows = frame.where(F.col(ts).isNotNull()).select(
+        F.window(ts, slide).start.alias("pane"), F.col(ts), *[c for c in columns if c != ts])
+    return top_k_per_window(rows, order, k, partition=("pane",), rank="__pane_rank").drop("__pane_rank")
+
+
 def sorted_report(frame: DataFrame, order: Sequence[Column], k: int | None = None) -> DataFrame:
     """The whole result (or its first ``k`` rows) in ``order`` across all
     windows; with ``k`` Spark runs a distributed top-k instead of a sort."""

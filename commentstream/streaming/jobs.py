@@ -148,27 +148,33 @@ def label_counts_by_window(spark: SparkSession, folder: str, run_root: str | Non
 
 # ---- sliding rankings ----------------------------------------------------
 
-def top_categories(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def top_categories(spark: SparkSession, folder: str, max_files: int | None = None,
+                   run_root: str | None = None) -> DataFrame:
     """Ten most commented subreddits per sliding window, maintained as the
     topic streams in (``max_files`` files per micro batch)."""
     rows = parse_comments(topic_stream(spark, folder, max_files=max_files), fields=("subreddit",))
     return run_windowed_report(spark, "top_categories", rows.select("ts", "subreddit"),
-                               leaderboards.top_categories)
+                               leaderboards.category_panes, leaderboards.rank_category_panes,
+                               run_root=run_root)
 
 
-def top_liked_comments(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def top_liked_comments(spark: SparkSession, folder: str, max_files: int | None = None,
+                       run_root: str | None = None) -> DataFrame:
     rows = parse_comments(topic_stream(spark, folder, max_files=max_files),
                           fields=("ups", "subreddit", "body", "author"))
     return run_windowed_report(spark, "top_liked_comments",
                                rows.select("ts", "ups", "subreddit", "body", "author"),
-                               leaderboards.top_liked_comments)
+                               leaderboards.liked_panes, leaderboards.rank_liked_panes,
+                               run_root=run_root)
 
 
-def trending_words(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def trending_words(spark: SparkSession, folder: str, max_files: int | None = None,
+                   run_root: str | None = None) -> DataFrame:
     rows = parse_comments(topic_stream(spark, folder, max_files=max_files), fields=("body",))
     word_list = read_table(spark, folder, "topic_words")
     return run_windowed_report(spark, "trending_words", rows.select("ts", "body"),
-                               lambda c: leaderboards.trending_words(c, word_list))
+                               lambda batch: leaderboards.word_panes(batch, word_list),
+                               leaderboards.rank_word_panes, run_root=run_root)
 
 
 # ---- topic reading ---------------------------------------------------------

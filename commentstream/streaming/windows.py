@@ -1,13 +1,19 @@
 """Sliding-window rankings maintained incrementally over a stream.
 
 Spark cannot rank rows inside a streaming aggregation, and a complete-mode
-state of every sliding window grows without bound. This job instead keeps
-the stream's rows in a durable table, partitioned by batch and by hour of
-event time, and on each trigger re-ranks only the windows the new rows fall
-into: the rows it reads are bounded by the batch's time span plus one window
-length on each side, with hour partitions pruned by the scan. Late rows
-simply mark their old windows as changed, so the final ranking of every
-window equals the batch ranking over all rows, however late they arrive.
+state of every sliding window grows without bound. This job keeps a durable
+table of the stream in compacted form instead: each micro batch is reduced to
+pane partials (counts per one-minute pane and key, or each pane's top rows)
+before it is stored, partitioned by batch and by hour of pane. On each
+trigger only the windows whose panes the batch touched are re-ranked, from
+the stored partials of the surrounding time span, with hour partitions
+pruned by the scan.
+
+Partials of one pane from several batches combine exactly (counts add up; a
+window's top rows lie within every batch's pane top rows), so late rows only
+mark their old windows as changed, and the final ranking of every window
+equals the batch ranking over all rows, however late they arrive. Storage
+and re-reads grow with active panes and keys, not with rows.
 """
 
 from __future__ import annotations
@@ -22,25 +28,28 @@ from commentstream.streaming.runner import StreamRun, run_available
 
 
 def run_windowed_report(spark: SparkSession, job: str, rows: DataFrame,
+                        compact: Callable[[DataFrame], DataFrame],
                         report: Callable[[DataFrame], DataFrame],
-                        window: timedelta = timedelta(minutes=60), ts: str = "ts") -> DataFrame:
-    """Streams ``rows`` (with event time ``ts``) and maintains ``report``
-    (rows -> ``window_start, window_end, ...``) for every window; returns
-    the latest ranking of each window."""
-    run = StreamRun.new(spark, job)
-    kept_rows = f"{run.root}/rows"
+                        window: timedelta = timedelta(minutes=60),
+                        run_root: str | None = None) -> DataFrame:
+    """Streams ``rows``, stores ``compact(batch)`` (which has a ``pane``
+    column) and maintains ``report`` (partials -> ``window_start,
+    window_end, ...``) for every window; returns each window's latest ranking."""
+    run = StreamRun.at(spark, job, run_root)
+    partials = f"{run.root}/partials"
 
     def step(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch = batch.where(F.col(ts).isNotNull())
-        (batch.withColumn("ts_hour", F.date_trunc("hour", ts))
-         .write.mode("overwrite").partitionBy("ts_hour").parquet(f"{kept_rows}/batch_id={batch_id}"))
-        low, high = batch.agg(F.min(ts), F.max(ts)).first()
-        history = spark.read.parquet(kept_rows)
+        compacted = compact(batch)
+        (compacted.withColumn("pane_hour", F.date_trunc("hour", "pane"))
+         .write.mode("overwrite").partitionBy("pane_hour").parquet(f"{partials}/batch_id={batch_id}"))
+        stored = f"{partials}/batch_id={batch_id}"
+        low, high = spark.read.parquet(stored).agg(F.min("pane"), F.max("pane")).first()
+        history = spark.read.parquet(partials)
         if low is None:
-            return report(history.limit(0).drop("ts_hour", "batch_id"))
+            return report(history.limit(0).drop("pane_hour", "batch_id"))
         lo, hi = low - window, high + window
-        span = history.where(F.col("ts_hour").between(lo - timedelta(hours=1), hi)
-                             & F.col(ts).between(lo, hi)).drop("ts_hour", "batch_id")
+        span = history.where(F.col("pane_hour").between(lo - timedelta(hours=1), hi)
+                             & F.col("pane").between(lo, hi)).drop("pane_hour", "batch_id")
         ranked = report(span)
         return ranked.where((F.col("window_start") <= F.lit(high)) & (F.col("window_end") > F.lit(low)))
 
