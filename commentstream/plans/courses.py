@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from commentstream.operators import courses
@@ -73,22 +75,33 @@ READ_COURSE_TITLES_SQL = """
 SELECT ch.chapter_id, ch.course_id, t.title FROM chapters ch LEFT JOIN course_titles t USING (course_id)"""
 
 
-def load_viewing_figures(spark: SparkSession, folder: str) -> DataFrame:
-    """The chapter-view log with declared types (``user_id, chapter_id``).
+class ViewingTables(NamedTuple):
+    """The three inputs of course reporting, each read with declared types."""
+
+    views: DataFrame
+    chapters: DataFrame
+    titles: DataFrame
+
 
-    Chapters and titles load with their declared types alongside; see
-    ``course_view_counts`` for the report that uses all three.
-    """
-    return table(spark, folder, "chapter_views").select("user_id", "chapter_id")
+def load_viewing_tables(spark: SparkSession, folder: str) -> ViewingTables:
+    """Chapter views (every shard of the log), chapters and titles (untrimmed)."""
+    return ViewingTables(table(spark, folder, "chapter_views").select("user_id", "chapter_id"),
+                         table(spark, folder, "chapters"), table(spark, folder, "course_titles"))
+
+
+def load_viewing_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The chapter-view log (``user_id, chapter_id``), repeats and unknown
+    chapters kept; chapters and titles are loaded alongside (see
+    ``load_viewing_tables`` and ``course_view_counts``)."""
+    return load_viewing_tables(spark, folder).views
 
 
 LOAD_VIEWING_FIGURES_SQL = "SELECT user_id, chapter_id FROM chapter_views"
 
 
 def course_view_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return courses.course_view_counts(table(spark, folder, "chapter_views"),
-                                      table(spark, folder, "chapters"),
-                                      table(spark, folder, "course_titles"))
+    tables = load_viewing_tables(spark, folder)
+    return courses.course_view_counts(tables.views, tables.chapters, tables.titles)
 
 
 COURSE_VIEW_COUNTS_SQL = """

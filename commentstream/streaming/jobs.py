@@ -256,7 +256,7 @@ def archive_raw_messages(spark: SparkSession, folder: str, run_root: str | None
     run = StreamRun.at(spark, "archive_raw_messages", run_root)
     archive_job(topic_stream(spark, folder), run, f"{run.root}/quarantine")
     rejected = spark.read.parquet(f"{run.root}/quarantine").count()
-    log.info("archive_raw_messages: %d messages quarantined", rejected)
+    log.warning("archive_raw_messages: %d messages quarantined", rejected)
     return read_output(spark, run)
 
 
@@ -272,6 +272,8 @@ def archive_comment_field(spark: SparkSession, folder: str, field: str = "author
             "msg_id", json_field_text(utf8_text("msg_value"), field).alias("key"))
 
     run_available(topic_stream(spark, folder), run, "append", transform=keyed)
+    log.warning("archive_comment_field: %d messages rejected",
+                spark.read.parquet(f"{run.root}/rejected").count())
     return read_output(spark, run)
 
 
