@@ -19,7 +19,7 @@ from commentstream.functions.json import json_field_text, utf8_text
 from commentstream.functions.text import log_event_time, log_level
 from commentstream.operators import courses, leaderboards
 from commentstream.operators.filters import live_body, named_author, filter_regex
-from commentstream.operators.parsing import parse_comments, parse_texts, with_validity
+from commentstream.operators.parsing import ENVELOPE_COLUMNS, parse_comments, parse_texts, with_validity
 from commentstream.plans.common import FIELDS_SQL, with_comments
 from commentstream.sources.tables import read_table, stream_table
 from commentstream.sources.topics import decode_messages, read_topic
@@ -228,7 +228,7 @@ def count_bad_dump_lines(spark: SparkSession, folder: str) -> int:
 
 # ---- archives --------------------------------------------------------------
 
-ARCHIVE_COLUMNS = ("msg_id", "topic", "topic_partition", "msg_offset", "broker_ts")
+ARCHIVE_COLUMNS = ENVELOPE_COLUMNS
 
 
 def archive_batch(batch: DataFrame, batch_id: int, quarantine: str) -> DataFrame:

@@ -173,3 +173,29 @@ def test_typed_csv_keeps_spaces_and_text_lines_stream(spark, tmp_path):
              .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     query.awaitTermination()
     assert sorted(r[0] for r in spark.sql("SELECT line FROM lines_probe").collect()) == ["", "INFO: y", "WARN,x"]
+
+
+def test_sliding_top_rows_equal_direct_ranking(spark):
+    from pyspark.sql import Window
+
+    from commentstream.operators.windows import sliding_top_rows, sorted_report
+
+    c = comments_of(spark, EIGHT * 2 + [(3600 + 5, "dan", "news", 7, "late")])
+    order = [F.col("ups").desc_nulls_last(), F.col("author").asc_nulls_last(), F.col("body").asc_nulls_last()]
+    got = sliding_top_rows(c, "ts", "60 minutes", "1 minute", order, 3, ["ups", "author", "body"])
+    direct = (c.select(F.window("ts", "60 minutes", "1 minute").alias("w"), "ups", "author", "body")
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "ups", "author", "body")
+              .withColumn("rank", F.row_number().over(Window.partitionBy("window_start").orderBy(*order)))
+              .where("rank <= 3"))
+    assert sorted(got.collect()) == sorted(direct.select(*got.columns).collect())
+    top = sorted_report(c, [F.col("ups").desc(), F.col("msg_id").asc()], k=2).collect()
+    assert [r["ups"] for r in top] == [99, 99]
+
+
+def test_read_lines_keeps_blank_lines(spark, tmp_path):
+    from commentstream.sources.tables import read_lines
+
+    # Made-up log text.
+    (tmp_path / "log.txt").write_text("WARN: a\n\nERROR: b\n")
+    assert [r["line"] for r in read_lines(spark, str(tmp_path / "log.txt")).collect()] == ["WARN: a", "", "ERROR: b"]
