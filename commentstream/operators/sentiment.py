@@ -99,10 +99,12 @@ class SentimentModel:
     ``texts`` is the corpus whose vocabulary the correction table covers.
     """
 
-    def __init__(self, texts: DataFrame, dictionary: DataFrame, lexicon: DataFrame,
-                 text: str = "body", map_limit: int = MAP_LOOKUP_LIMIT):
-        self.speller = Speller(texts, dictionary, text, map_limit=map_limit)
-        self.lexicon = Lexicon(lexicon, map_limit)
+    def __init__(self, texts: DataFrame | None, dictionary: DataFrame, lexicon: DataFrame | Lexicon,
+                 text: str = "body", map_limit: int = MAP_LOOKUP_LIMIT,
+                 correction_table: DataFrame | None = None):
+        self.speller = Speller(texts, dictionary, text, map_limit=map_limit,
+                               correction_table=correction_table)
+        self.lexicon = lexicon if isinstance(lexicon, Lexicon) else Lexicon(lexicon, map_limit)
 
     def per_row(self) -> bool:
         return self.lexicon.small and self.speller.fits_rows()

@@ -96,11 +96,17 @@ class Speller:
     handles any size by joining token occurrences and regrouping per row key.
     """
 
-    def __init__(self, texts: DataFrame, dictionary: DataFrame, text: str = "body",
-                 max_distance: int = MAX_DISTANCE, map_limit: int = MAP_LOOKUP_LIMIT):
+    def __init__(self, texts: DataFrame | None, dictionary: DataFrame, text: str = "body",
+                 max_distance: int = MAX_DISTANCE, map_limit: int = MAP_LOOKUP_LIMIT,
+                 correction_table: DataFrame | None = None):
+        """Corrections come from ``texts`` (every unknown token in them), or
+        ready-made from ``correction_table`` (``token, correction``)."""
         self.dictionary = dictionary.select(F.lower("word").alias("word"), "freq")
-        flagged = flagged_vocabulary(texts, self.dictionary, text)
-        self.corrections = corrections(flagged, self.dictionary, max_distance)
+        if correction_table is not None:
+            self.corrections = correction_table.select("token", "correction")
+        else:
+            flagged = flagged_vocabulary(texts, self.dictionary, text)
+            self.corrections = corrections(flagged, self.dictionary, max_distance)
         self.map_limit = map_limit
         self._maps: tuple[str, str] | None = None
         self._small: bool | None = None

@@ -154,7 +154,8 @@ def top_categories(spark: SparkSession, folder: str, max_files: int | None = Non
     topic streams in (``max_files`` files per micro batch)."""
     rows = parse_comments(topic_stream(spark, folder, max_files=max_files), fields=("subreddit",))
     return run_windowed_report(spark, "top_categories", rows.select("ts", "subreddit"),
-                               leaderboards.category_panes, leaderboards.rank_category_panes,
+                               lambda batch, _: leaderboards.category_panes(batch),
+                               leaderboards.rank_category_panes,
                                run_root=run_root)
 
 
@@ -164,7 +165,8 @@ def top_liked_comments(spark: SparkSession, folder: str, max_files: int | None =
                           fields=("ups", "subreddit", "body", "author"))
     return run_windowed_report(spark, "top_liked_comments",
                                rows.select("ts", "ups", "subreddit", "body", "author"),
-                               leaderboards.liked_panes, leaderboards.rank_liked_panes,
+                               lambda batch, _: leaderboards.liked_panes(batch),
+                               leaderboards.rank_liked_panes,
                                run_root=run_root)
 
 
@@ -173,7 +175,7 @@ def trending_words(spark: SparkSession, folder: str, max_files: int | None = Non
     rows = parse_comments(topic_stream(spark, folder, max_files=max_files), fields=("body",))
     word_list = read_table(spark, folder, "topic_words")
     return run_windowed_report(spark, "trending_words", rows.select("ts", "body"),
-                               lambda batch: leaderboards.word_panes(batch, word_list),
+                               lambda batch, _: leaderboards.word_panes(batch, word_list),
                                leaderboards.rank_word_panes, run_root=run_root)
 
 

@@ -23,28 +23,36 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from commentstream.streaming.runner import StreamRun, run_available
 
 
 def run_windowed_report(spark: SparkSession, job: str, rows: DataFrame,
-                        compact: Callable[[DataFrame], DataFrame],
+                        compact: Callable[[DataFrame, int], DataFrame],
                         report: Callable[[DataFrame], DataFrame],
                         window: timedelta = timedelta(minutes=60),
                         run_root: str | None = None) -> DataFrame:
-    """Streams ``rows``, stores ``compact(batch)`` (which has a ``pane``
-    column) and maintains ``report`` (partials -> ``window_start,
-    window_end, ...``) for every window; returns each window's latest ranking."""
+    """Streams ``rows``, stores ``compact(batch, batch_id)`` (which has a
+    ``pane`` column) and maintains ``report`` (partials -> ``window_start,
+    window_end, ...``) for every window; returns each window's latest result."""
     run = StreamRun.at(spark, job, run_root)
     partials = f"{run.root}/partials"
 
     def step(batch: DataFrame, batch_id: int) -> DataFrame:
-        compacted = compact(batch)
-        (compacted.withColumn("pane_hour", F.date_trunc("hour", "pane"))
-         .write.mode("overwrite").partitionBy("pane_hour").parquet(f"{partials}/batch_id={batch_id}"))
-        stored = f"{partials}/batch_id={batch_id}"
-        low, high = spark.read.parquet(stored).agg(F.min("pane"), F.max("pane")).first()
-        history = spark.read.parquet(partials)
+        # A compaction may read the micro batch more than once.
+        batch.persist()
+        try:
+            compacted = compact(batch, batch_id).withColumn("pane_hour", F.date_trunc("hour", "pane"))
+            stored = f"{partials}/batch_id={batch_id}"
+            compacted.write.mode("overwrite").partitionBy("pane_hour").parquet(stored)
+        finally:
+            batch.unpersist()
+        # Explicit schemas keep reads working when a batch stored no rows.
+        low, high = spark.read.schema(compacted.schema).parquet(stored) \
+            .agg(F.min("pane"), F.max("pane")).first()
+        with_batch = T.StructType(list(compacted.schema.fields) + [T.StructField("batch_id", T.IntegerType())])
+        history = spark.read.schema(with_batch).parquet(partials)
         if low is None:
             return report(history.limit(0).drop("pane_hour", "batch_id"))
         lo, hi = low - window, high + window

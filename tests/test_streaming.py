@@ -159,3 +159,28 @@ def test_caller_sql_over_a_streaming_view(spark):
     streamed = jobs.complete_report(spark, "caller_sql", report).toPandas()
     batch = comments.sql_over_comment_view(spark, folder).toPandas()
     assert normalise(streamed) == normalise(batch[list(streamed.columns)])
+
+
+def _hourly_topic(spark, folder, target):
+    messages = read_table(spark, folder, "comment_messages")
+    hour = F.date_trunc("hour", "broker_ts")
+    hours = sorted(r[0] for r in messages.select(hour).distinct().collect())
+    for h in hours:
+        messages.where(hour == F.lit(h)).coalesce(1).write.mode("append").parquet(str(target))
+    return len(hours)
+
+
+@pytest.mark.parametrize("name", ["category_sentiment_by_window", "label_counts_by_window"])
+def test_stream_sentiment_with_growing_corrections_equals_batch(spark, tmp_path, name):
+    """One hourly segment per micro batch: misspellings first seen in later
+    batches are corrected as they arrive, so the streamed windows equal the
+    batch report over all comments."""
+    from commentstream.streaming import sentiment as streamed
+
+    folder = folders()[0]
+    for table_name in ("spelling_dictionary", "sentiment_lexicon"):
+        read_table(spark, folder, table_name).write.parquet(str(tmp_path / f"{table_name}.parquet"))
+    assert _hourly_topic(spark, folder, tmp_path / "comment_messages.parquet") > 1
+    got = getattr(streamed, name)(spark, str(tmp_path), max_files=1).toPandas()
+    expected = getattr(sentiment, name)(spark, folder).toPandas()
+    assert normalise(got) == normalise(expected[list(got.columns)])
