@@ -303,27 +303,11 @@ def enrich_and_store(spark: SparkSession, folder: str,
 # ---- sentiment feeds ------------------------------------------------------
 
 def sentiment_feed_stream(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
-    """The sentiment feed over both comment topics read as one stream.
+    """The sentiment feed over both comment topics read as one stream, scored
+    through the SQL function ``Sentiment`` (see ``streaming.sentiment``)."""
+    from commentstream.streaming.sentiment import sentiment_feed
 
-    ``Sentiment`` is registered as a SQL function and called from SQL over
-    the streaming view; the distinct (ts, subreddit, body) rows are kept in
-    complete mode and listed most positive first.
-    """
-    from commentstream.plans.sentiment import model_for
-
-    batch_bodies = parse_comments(read_topic(spark, folder), fields=("body",))
-    model_for(spark, folder, batch_bodies).register(spark, "Sentiment")
-    c = parse_comments(topic_stream(spark, folder, topics=COMMENT_TOPICS),
-                       fields=("subreddit", "body", "author"))
-    kept = c.where(F.col("ts").isNotNull() & named_author("exact") & live_body("exact", drop_empty=False))
-    if pattern is not None:
-        kept = filter_regex(kept, pattern)
-    view = f"feed_source_{abs(hash(pattern)) % 100000}"
-    kept.createOrReplaceTempView(view)
-    scored = spark.sql(f"SELECT ts, subreddit, body, Sentiment(body) AS se_val FROM {view} "
-                       "GROUP BY ts, subreddit, body")
-    job = "sentiment_feed" if pattern is None else "keyword_sentiment_feed"
-    return complete_report(spark, job, scored).orderBy(F.col("se_val").desc_nulls_last())
+    return sentiment_feed(spark, folder, pattern, COMMENT_TOPICS)
 
 
 def keyword_sentiment_feed(spark: SparkSession, folder: str, pattern: str = "zorvex|vantrix") -> DataFrame:

@@ -56,8 +56,15 @@ def batch_writer(output: str, transform: Callable[[DataFrame, int], DataFrame] |
     """A ``foreachBatch`` function writing each batch to its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").format(fmt).save(f"{output}/batch_id={batch_id}")
+        if transform is None:
+            batch.write.mode("overwrite").format(fmt).save(f"{output}/batch_id={batch_id}")
+            return
+        # Transforms may read the micro batch more than once; keep it for the write.
+        batch.persist()
+        try:
+            transform(batch, batch_id).write.mode("overwrite").format(fmt).save(f"{output}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     return write
 

@@ -113,3 +113,46 @@ def label_counts_by_window(spark: SparkSession, folder: str, max_files: int | No
     rows = _stream(spark, folder, ("body",), max_files)
     return run_windowed_report(spark, "label_counts_stream", rows, scored_batches(spark, folder, run),
                                report, window=TUMBLE, run_root=run.root)
+
+
+def sentiment_feed(spark: SparkSession, folder: str, pattern: str | None = None,
+                   topics=("comments.live", "comments.backfill"), max_files: int | None = None,
+                   run_root: str | None = None) -> DataFrame:
+    """Distinct live comments of both topics, scored through SQL, most
+    positive first.
+
+    Each micro batch extends the correction table, registers
+    ``Sentiment(text)`` over it and selects the batch's distinct
+    (ts, subreddit, body) rows through SQL over a view of the batch. The
+    score depends on the body alone, so the union of the batches' rows,
+    made distinct, is the feed over all comments.
+    """
+    from commentstream.operators.filters import filter_regex, live_body, named_author
+    from commentstream.sources.topics import read_topic
+    from commentstream.streaming.runner import read_output, run_available
+
+    run = StreamRun.at(spark, "sentiment_feed" if pattern is None else "keyword_sentiment_feed", run_root)
+    dictionary = read_table(spark, folder, "spelling_dictionary")
+    lexicon = Lexicon(read_table(spark, folder, "sentiment_lexicon"))
+    store = CorrectionStore(spark, f"{run.root}/corrections", dictionary)
+    spark.createDataFrame([], CORRECTION_SCHEMA).drop("batch_id") \
+        .write.mode("overwrite").parquet(f"{store.root}/batch_id=-1")
+
+    topic = read_topic(spark, folder, streaming=True, topics=topics, max_files_per_trigger=max_files)
+    c = parse_comments(topic, fields=("subreddit", "body", "author"))
+    kept = c.where(F.col("ts").isNotNull() & named_author("exact") & live_body("exact", drop_empty=False))
+    if pattern is not None:
+        kept = filter_regex(kept, pattern)
+
+    def score(batch: DataFrame, batch_id: int) -> DataFrame:
+        session = batch.sparkSession
+        rows = batch.select("ts", "subreddit", "body").distinct()
+        store.extend(rows.select("body"), batch_id)
+        model = SentimentModel(None, dictionary, lexicon, correction_table=store.table(before=batch_id + 1))
+        model.register(session, "Sentiment")
+        rows.createOrReplaceTempView("feed_batch")
+        return session.sql("SELECT ts, subreddit, body, Sentiment(body) AS se_val FROM feed_batch")
+
+    run_available(kept, run, "append", transform=score)
+    feed = read_output(spark, run).distinct()
+    return feed.orderBy(F.col("se_val").desc_nulls_last())

@@ -184,3 +184,15 @@ def test_stream_sentiment_with_growing_corrections_equals_batch(spark, tmp_path,
     got = getattr(streamed, name)(spark, str(tmp_path), max_files=1).toPandas()
     expected = getattr(sentiment, name)(spark, folder).toPandas()
     assert normalise(got) == normalise(expected[list(got.columns)])
+
+
+def test_stream_feed_with_growing_corrections_equals_batch(spark, tmp_path):
+    from commentstream.streaming import sentiment as streamed
+
+    folder = folders()[0]
+    for table_name in ("spelling_dictionary", "sentiment_lexicon"):
+        read_table(spark, folder, table_name).write.parquet(str(tmp_path / f"{table_name}.parquet"))
+    assert _hourly_topic(spark, folder, tmp_path / "comment_messages.parquet") > 1
+    got = streamed.sentiment_feed(spark, str(tmp_path), max_files=1).toPandas()
+    expected = sentiment.sentiment_feed(spark, folder).toPandas()
+    assert normalise(got) == normalise(expected[list(got.columns)])
