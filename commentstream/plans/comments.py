@@ -273,3 +273,8 @@ occurrences AS (
     FROM comments WHERE body IS NOT NULL
 ),
 counted AS (SELECT word, count(*) AS n FROM occurrences WHERE word <> '' GROUP BY word)""")
+
+
+SQL_OVER_COMMENT_VIEW_SQL = with_comments("""
+SELECT subreddit AS category, count(*) AS n, CAST(sum(ups) AS BIGINT) AS likes
+FROM comments WHERE ups < 0 GROUP BY subreddit""")

@@ -16,7 +16,8 @@ from commentstream.operators import courses
 from commentstream.operators.parsing import parse_texts
 from commentstream.operators.sentiment import sentiment_label
 from commentstream.plans.common import table
-from commentstream.plans.sentiment import model_for
+from commentstream.plans.common import with_comments
+from commentstream.plans.sentiment import LABEL_SQL, SCORES_CTE, model_for
 from commentstream.session import run_folder
 from commentstream.sources.documents import read_documents, write_documents
 from commentstream.sources.topics import publish
@@ -93,3 +94,9 @@ PUBLISH_COMMENT_DUMP_SQL = "SELECT CAST(NULL AS BLOB) AS msg_key, line AS msg_va
 PUBLISH_COURSE_VIEWS_SQL = """
 SELECT v.view_id, c.course_name FROM course_views v LEFT JOIN courses c ON v.course_key = c.course_key"""
 STORE_DOCUMENTS_SQL = "SELECT course_id, title FROM course_titles"
+
+
+ENRICH_AND_STORE_SQL = with_comments(f"""
+SELECT msg_id, '2026-05-04T12:00:00Z' AS current_timestamp, {LABEL_SQL} AS sentiment_value,
+       sentiment AS sentiment_value_num
+FROM scores""", SCORES_CTE)
