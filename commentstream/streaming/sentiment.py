@@ -61,9 +61,10 @@ class CorrectionStore:
         corrections(new, self.dictionary).write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
 
-def scored_batches(spark: SparkSession, folder: str, run: StreamRun):
+def scored_batches(spark: SparkSession, folder: str, run: StreamRun, keep=()):
     """A batch function scoring each micro batch of parsed comments, with the
-    correction table extended by the batch first."""
+    correction table extended by the batch first; it returns only ``pane``,
+    ``ts``, the ``keep`` columns and ``sentiment``, so bodies are not stored."""
     dictionary = read_table(spark, folder, "spelling_dictionary")
     lexicon = Lexicon(read_table(spark, folder, "sentiment_lexicon"))
     store = CorrectionStore(spark, f"{run.root}/corrections", dictionary)
@@ -74,7 +75,7 @@ def scored_batches(spark: SparkSession, folder: str, run: StreamRun):
         store.extend(batch.select("body"), batch_id)
         model = SentimentModel(None, dictionary, lexicon, correction_table=store.table(before=batch_id + 1))
         scored = model.score_frame(batch)
-        return scored.withColumn("pane", F.window("ts", "2 minutes").start)
+        return scored.select(F.window("ts", "2 minutes").start.alias("pane"), "ts", *keep, "sentiment")
 
     return score
 
@@ -97,7 +98,8 @@ def category_sentiment_by_window(spark: SparkSession, folder: str, max_files: in
                             [F.count("sentiment").alias("scored"), F.avg("sentiment").alias("mean_sentiment")])
 
     rows = _stream(spark, folder, ("subreddit", "body"), max_files)
-    return run_windowed_report(spark, "category_sentiment_stream", rows, scored_batches(spark, folder, run),
+    return run_windowed_report(spark, "category_sentiment_stream", rows,
+                               scored_batches(spark, folder, run, keep=("subreddit",)),
                                report, window=TUMBLE, run_root=run.root)
 
 
