@@ -33,33 +33,37 @@ def utf8_text(payload: Column | str) -> Column:
     return F.make_valid_utf8(_col(payload).cast("string"))
 
 
-# Name of the extra struct field that holds text that failed to parse.
-CORRUPT_FIELD = "_unparsed_json"
-
-
 def parse_json_object(text: Column | str, schema: T.StructType) -> Column:
-    """Struct of the schema's fields plus ``CORRUPT_FIELD``, set when the text
-    is not one JSON object. Text fields keep any JSON value as text."""
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": CORRUPT_FIELD}
-    return F.from_json(_col(text), with_corrupt, options)
+    """The text parsed as the only element of a JSON array of ``schema``
+    structs: ``[`` + text + ``]``. Wrapping makes the parser read to the end,
+    so text after the first object (a second object, a stray brace) fails
+    the parse instead of being ignored. Text fields keep any JSON value as
+    text."""
+    fields = schema.fields or [T.StructField("_", T.StringType())]
+    wrapped = F.concat(F.lit("["), _col(text), F.lit("]"))
+    return F.from_json(wrapped, T.ArrayType(T.StructType(fields)), STRICT_JSON)
 
 
 def json_object_parsed(text: Column | str, parsed: Column) -> Column:
     """True when ``text`` is valid UTF-8 framed by braces (white space
-    allowed around them) and ``parsed`` (from ``parse_json_object``) holds no
-    parse failure. Never null."""
+    allowed around them) and ``parsed`` (from ``parse_json_object``) holds
+    exactly one object. Never null."""
     text = _col(text)
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
     return F.coalesce(
         F.is_valid_utf8(text)
         & trimmed.startswith("{")
         & trimmed.endswith("}")
-        & parsed.isNotNull()
-        & parsed[CORRUPT_FIELD].isNull(),
+        & (F.size(parsed) == 1)
+        & parsed[0].isNotNull(),
         F.lit(False))
 
 
+def json_object(parsed: Column) -> Column:
+    """The parsed object of ``parse_json_object``."""
+    return parsed[0]
+
+
 def is_json_object(payload: Column | str) -> Column:
     """True when a binary or text payload is valid UTF-8 holding one JSON object.
 
@@ -72,9 +76,9 @@ def is_json_object(payload: Column | str) -> Column:
 
 
 def parse_raw_comment(text: Column | str, fields=None) -> Column:
-    """Struct of comment fields (all, or the named ones) as text: strings
-    decoded, other JSON values as their compact JSON text, missing fields and
-    JSON null as null."""
+    """Comment fields (all, or the named ones) as text, parsed as in
+    ``parse_json_object``: strings decoded, other JSON values as their
+    compact JSON text, missing fields and JSON null as null."""
     schema = RAW_COMMENT_SCHEMA
     if fields is not None:
         schema = T.StructType([f for f in RAW_COMMENT_SCHEMA.fields if f.name in set(fields)])

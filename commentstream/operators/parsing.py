@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commentstream.functions.json import (
-    epoch_seconds_ts, is_json_object, json_object_parsed, parse_raw_comment, strict_int,
-    utf8_text)
+    epoch_seconds_ts, is_json_object, json_object, json_object_parsed, parse_raw_comment,
+    strict_int, utf8_text)
 from commentstream.schema import COMMENT_FIELDS, INT_FIELDS
 
 ENVELOPE_COLUMNS = ("msg_id", "topic", "topic_partition", "msg_offset", "broker_ts")
@@ -63,7 +63,7 @@ def parse_texts(frame: DataFrame, text: str, keep: Iterable[str] = (),
             F.raise_error(F.lit("message is not one JSON object"))))
         ok = F.col("__ok")
     valid = parsed.where(ok)
-    raw = F.col("__parsed")
+    raw = json_object(F.col("__parsed"))
     return valid.select(*keep, *[_typed(raw, name) for name in wanted],
                         epoch_seconds_ts(raw["created_utc"]).alias("ts"))
 

@@ -29,9 +29,11 @@ def messages(spark, payloads):
 
 def test_json_validity(spark):
     payloads = [b"{}", b'  {"a":1}\n', b"{bad", b"", b"null", b"[1]", b'"s"', b"12", b'{"a":1} x',
-                b"{'a':1}", b"\xff\xfe{}", None, b'{"a":"\xc3\xa9"}']
+                b"{'a':1}", b"\xff\xfe{}", None, b'{"a":"\xc3\xa9"}', b'{"a":1}}', b'{"a":1}{"b":2}',
+                b'{"a":1},{"b":2}', b'{"a":1}]', b'{"a":{"b":[1,{}]}}']
     got = [r[0] for r in messages(spark, payloads).select(is_json_object("msg_value")).collect()]
-    assert got == [True, True, False, False, False, False, False, False, False, False, False, False, True]
+    assert got == [True, True, False, False, False, False, False, False, False, False, False, False, True,
+                   False, False, False, False, True]
 
 
 def test_parse_rules(spark):
