@@ -47,14 +47,69 @@ def pane_sums(frame: DataFrame, ts: str, slide: str, keys: Sequence[str],
             .agg(F.sum(value).alias(name)))
 
 
+def _seconds(duration: str) -> int:
+    amount, unit = duration.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(amount) * scale
+
+
+def _join_carry(deltas: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Adds each bucket's carried count to its events; keys match null-safely,
+    since a null key is a group of its own."""
+    c = carried.select(*[F.col(k).alias(f"__c_{k}") for k in keys], F.col("b").alias("__c_b"), "carry")
+    cond = [deltas[k].eqNullSafe(c[f"__c_{k}"]) for k in keys] + [deltas["b"] == c["__c_b"]]
+    return deltas.join(c, cond).drop(*[f"__c_{k}" for k in keys], "__c_b")
+
+
 def spread_panes(panes: DataFrame, size: str, slide: str, keys: Sequence[str],
-                 part: str = "part", name: str = "n") -> DataFrame:
-    """Window sums from pane partials: each pane row is added to every window
-    that covers it. Several rows for one pane and key (from different batches
-    of a stream) simply add up."""
-    windows = (panes.groupBy(F.window("pane", size, slide).alias("window"), *keys)
-               .agg(F.sum(part).cast("bigint").alias(name)))
-    return flatten_window(windows)
+                 part: str = "part", name: str = "n", bucket: str = "1 day") -> DataFrame:
+    """Window sums from pane partials; several rows for one pane and key
+    (from different batches of a stream) simply add up.
+
+    Each pane adds its partial to the windows starting from ``size - slide``
+    before it up to its own start. Instead of copying the pane into each of
+    those windows, it emits two events per key: ``+part`` where its first
+    window starts and ``-part`` one slide after its last. A running sum over
+    a key's events, in time order, gives the count of every window between
+    two events, and only windows with a positive count are written out, so a
+    key active in every pane yields one row per window, not one per window
+    and covering pane.
+
+    The running sum is computed in two levels so that no key's whole
+    timeline lands in one task: events are cut into ``bucket``-long time
+    buckets, each bucket starts from the sum of all earlier buckets of its
+    key (a short ordered pass over bucket totals), and the ordered pass over
+    events runs per key and bucket.
+    """
+    size_s, slide_s, bucket_s = _seconds(size), _seconds(slide), _seconds(bucket)
+    if size_s % slide_s or bucket_s % slide_s or bucket_s < size_s:
+        raise ValueError("size and bucket must be whole numbers of slides, and bucket at least size")
+    start = F.unix_seconds(F.col("pane").cast("timestamp"))
+    value = F.col(part).cast("bigint")
+    events = panes.select(*keys, F.explode(F.array(
+        F.struct((start - (size_s - slide_s)).alias("t"), value.alias("d")),
+        F.struct((start + slide_s).alias("t"), (-value).alias("d")))).alias("e"))
+    deltas = (events.groupBy(*keys, F.col("e.t").alias("t")).agg(F.sum("e.d").alias("d"))
+              .withColumn("b", F.floor(F.col("t") / bucket_s)))
+    # Sum of every earlier bucket of the key: the count in force as a bucket opens.
+    totals = deltas.groupBy(*keys, "b").agg(F.sum("d").alias("total"), F.min("t").alias("first"))
+    by_bucket = Window.partitionBy(*keys).orderBy("b")
+    carried = totals.withColumn("carry", F.coalesce(
+        F.sum("total").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    # Windows from the bucket's start up to its first event keep the carried count.
+    opening = carried.where((F.col("carry") > 0) & (F.col("first") > F.col("b") * bucket_s)).select(
+        *keys, (F.col("b") * bucket_s).alias("t"), F.col("first").alias("next"), F.col("carry").alias(name))
+    in_bucket = Window.partitionBy(*keys, "b").orderBy("t")
+    running = _join_carry(deltas, carried, keys)
+    segments = running.select(
+        *keys, "t",
+        F.coalesce(F.lead("t").over(in_bucket), (F.col("b") + 1) * bucket_s).alias("next"),
+        (F.col("carry") + F.sum("d").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))).alias(name))
+    positive = segments.unionByName(opening).where(F.col(name) > 0)
+    starts = positive.select(*keys, name, F.explode(
+        F.sequence("t", F.col("next") - slide_s, F.lit(slide_s))).alias("s"))
+    return starts.select(F.timestamp_seconds("s").alias("window_start"),
+                         F.timestamp_seconds(F.col("s") + size_s).alias("window_end"), *keys, name)
 
 
 def sliding_sum(frame: DataFrame, ts: str, size: str, slide: str, keys: Sequence[str],

@@ -201,3 +201,27 @@ def test_read_lines_keeps_blank_lines(spark, tmp_path):
     # Made-up log text.
     (tmp_path / "log.txt").write_text("WARN: a\n\nERROR: b\n")
     assert [r["line"] for r in read_lines(spark, str(tmp_path / "log.txt")).collect()] == ["WARN: a", "", "ERROR: b"]
+
+
+@pytest.mark.parametrize("bucket", ["1 hour", "2 hours", "1 day"])
+def test_event_sums_equal_direct_windows_across_buckets(spark, bucket):
+    """Random made-up events over three days, with gaps, a null key and
+    several partials for one pane, against direct sliding-window counts."""
+    import random
+
+    from commentstream.operators.windows import pane_sums, spread_panes
+
+    rng = random.Random(5)
+    rows = []
+    for _ in range(600):
+        day = rng.choice([0, 0, 1, 2])
+        rows.append((BASE + dt.timedelta(days=day, seconds=rng.randrange(0, 86400 if day else 20000)),
+                     rng.choice(["a", "b", None])))
+    frame = spark.createDataFrame(rows, "ts timestamp, k string")
+    panes = pane_sums(frame, "ts", "1 minute", ["k"])
+    doubled = panes.unionByName(panes.withColumn("part", F.lit(0).cast("bigint")))
+    got = spread_panes(doubled, "60 minutes", "1 minute", ["k"], bucket=bucket)
+    direct = (frame.groupBy(F.window("ts", "60 minutes", "1 minute").alias("w"), "k")
+              .agg(F.count(F.lit(1)).alias("n"))
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "k", "n"))
+    assert sorted(got.collect(), key=repr) == sorted(direct.collect(), key=repr)
