@@ -55,13 +55,14 @@ def json_object_parsed(text: Column | str, parsed: Column) -> Column:
         & trimmed.startswith("{")
         & trimmed.endswith("}")
         & (F.size(parsed) == 1)
-        & parsed[0].isNotNull(),
+        & json_object(parsed).isNotNull(),
         F.lit(False))
 
 
 def json_object(parsed: Column) -> Column:
-    """The parsed object of ``parse_json_object``."""
-    return parsed[0]
+    """The parsed object of ``parse_json_object`` (null, never an error, when
+    the text held no object)."""
+    return F.try_element_at(parsed, F.lit(1))
 
 
 def is_json_object(payload: Column | str) -> Column:
