@@ -60,11 +60,13 @@ def approx_distinct(frame: DataFrame, keys: Sequence[str], column: str, name: st
 
 def approx_quantiles(frame: DataFrame, keys: Sequence[str], column: str,
                      quantiles: Sequence[float], names: Sequence[str],
-                     accuracy: int = 10000) -> DataFrame:
+                     accuracy: int = 1000) -> DataFrame:
     """Exact count ``n`` and approximate quantiles of ``column`` per group.
 
     Each quantile is a value of the group whose rank is within ``n /
-    accuracy`` of the requested rank; digests merge map-side.
+    accuracy`` of the requested rank (0.1% by default, ten times inside a 1%
+    tolerance); digests merge map-side and their size grows with
+    ``accuracy``, so it is kept no larger than needed.
     """
     q = F.percentile_approx(column, list(quantiles), accuracy)
     agg = (frame.where(F.col(column).isNotNull()).groupBy(*keys)
