@@ -98,8 +98,3 @@ def epoch_seconds_ts(text: Column | str) -> Column:
     seconds = strict_int(text, "bigint")
     in_range = seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
     return F.when(in_range, F.timestamp_seconds(seconds))
-
-
-def json_field_text(text: Column | str, field: str) -> Column:
-    """One top-level field of a JSON object as text (see ``parse_raw_comment``)."""
-    return F.from_json(_col(text), f"`{field}` string", STRICT_JSON)[field]

@@ -14,8 +14,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from commentstream.functions.json import json_field_text, utf8_text
+from commentstream.functions.json import json_object, json_object_parsed, parse_json_object, utf8_text
 from commentstream.functions.text import log_event_time, log_level
 from commentstream.operators import courses, leaderboards
 from commentstream.operators.filters import live_body, named_author, filter_regex
@@ -267,11 +268,15 @@ def archive_comment_field(spark: SparkSession, folder: str, field: str = "author
     run = StreamRun.new(spark, "archive_comment_field")
 
     def keyed(batch: DataFrame, batch_id: int) -> DataFrame:
-        judged = with_validity(batch)
+        # One parse per message gives both the verdict and the chosen field.
+        text = F.col("msg_value").cast("string")
+        parsed = parse_json_object(text, T.StructType([T.StructField(field, T.StringType())]))
+        judged = batch.select("msg_id", "topic", "topic_partition", "msg_offset", F.inline(F.array(
+            F.struct(json_object_parsed(text, parsed).alias("valid"),
+                     json_object(parsed)[field].alias("key")))))
         bad = judged.where(~F.col("valid")).select("msg_id", "topic", "topic_partition", "msg_offset")
         bad.write.mode("overwrite").parquet(f"{run.root}/rejected/batch_id={batch_id}")
-        return judged.where("valid").select(
-            "msg_id", json_field_text(utf8_text("msg_value"), field).alias("key"))
+        return judged.where("valid").select("msg_id", "key")
 
     run_available(topic_stream(spark, folder), run, "append", transform=keyed)
     log.warning("archive_comment_field: %d messages rejected",
