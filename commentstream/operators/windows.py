@@ -89,8 +89,11 @@ def spread_panes(panes: DataFrame, size: str, slide: str, keys: Sequence[str],
     events = panes.select(*keys, F.explode(F.array(
         F.struct((start - (size_s - slide_s)).alias("t"), value.alias("d")),
         F.struct((start + slide_s).alias("t"), (-value).alias("d")))).alias("e"))
-    deltas = (events.groupBy(*keys, F.col("e.t").alias("t")).agg(F.sum("e.d").alias("d"))
-              .withColumn("b", F.floor(F.col("t") / bucket_s)))
+    # One exchange by (key, bucket) serves the delta sums, the bucket totals,
+    # the carry join and the ordered pass within each bucket.
+    timed = events.select(*keys, F.col("e.t").alias("t"), F.col("e.d").alias("d"),
+                          F.floor(F.col("e.t") / bucket_s).alias("b"))
+    deltas = timed.repartition(*keys, "b").groupBy(*keys, "b", "t").agg(F.sum("d").alias("d"))
     # Sum of every earlier bucket of the key: the count in force as a bucket opens.
     totals = deltas.groupBy(*keys, "b").agg(F.sum("d").alias("total"), F.min("t").alias("first"))
     by_bucket = Window.partitionBy(*keys).orderBy("b")
