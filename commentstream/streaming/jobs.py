@@ -73,16 +73,22 @@ def watch_time_tumbling(spark: SparkSession, folder: str, run_root: str | None =
     return complete_report(spark, "watch_time_tumbling", courses.watch_time_tumbling(named), run_root)
 
 
-def log_levels_sliding(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
-    """Lines per level over 2-minute windows sliding every 2 seconds."""
-    lines = stream_table(spark, folder, "server_log")
+def log_levels_sliding(spark: SparkSession, folder: str, max_files: int | None = None,
+                       run_root: str | None = None) -> DataFrame:
+    """Lines per level over 2-minute windows sliding every 2 seconds, kept
+    incrementally: each batch stores its 2-second pane counts and only the
+    windows it touched are recounted (see ``streaming.windows``)."""
+    from datetime import timedelta
+
+    from commentstream.operators.windows import pane_sums, spread_panes
+
+    lines = stream_table(spark, folder, "server_log", max_files_per_trigger=max_files)
     timed = lines.select(log_level("line").alias("level"), log_event_time("line").alias("ts"))
-    counts = (timed.where(F.col("ts").isNotNull())
-              .groupBy(F.window("ts", "2 minutes", "2 seconds").alias("w"), "level")
-              .agg(F.count(F.lit(1)).alias("n")))
-    report = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "level", "n")
-    return complete_report(spark, "log_levels_sliding", report, run_root)
+    return run_windowed_report(
+        spark, "log_levels_sliding", timed,
+        lambda batch, _: pane_sums(batch, "ts", "2 seconds", ["level"]),
+        lambda panes: spread_panes(panes, "2 minutes", "2 seconds", ["level"]),
+        window=timedelta(minutes=2), run_root=run_root)
 
 
 def likes_by_category_watermarked(spark: SparkSession, folder: str,

@@ -196,3 +196,19 @@ def test_stream_feed_with_growing_corrections_equals_batch(spark, tmp_path):
     got = streamed.sentiment_feed(spark, str(tmp_path), max_files=1).toPandas()
     expected = sentiment.sentiment_feed(spark, folder).toPandas()
     assert normalise(got) == normalise(expected[list(got.columns)])
+
+
+def test_log_levels_stream_in_arrival_order_equals_batch(spark, tmp_path):
+    """The log arrives in four parts in line order; lines stamped earlier
+    than lines already seen update their old windows."""
+    folder = folders()[0]
+    lines = read_table(spark, folder, "server_log")
+    bounds = lines.approxQuantile("line_id", [0.25, 0.5, 0.75], 0.0)
+    edges = [float("-inf"), *bounds, float("inf")]
+    target = tmp_path / "server_log.parquet"
+    for lo, hi in zip(edges, edges[1:]):
+        lines.where((F.col("line_id") > lo) & (F.col("line_id") <= hi)).coalesce(1) \
+            .write.mode("append").parquet(str(target))
+    got = jobs.log_levels_sliding(spark, str(tmp_path), max_files=1).toPandas()
+    expected = text.log_levels_sliding(spark, folder).toPandas()
+    assert normalise(got) == normalise(expected[list(got.columns)])
