@@ -225,3 +225,64 @@ def test_event_sums_equal_direct_windows_across_buckets(spark, bucket):
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "k", "n"))
     assert sorted(got.collect(), key=repr) == sorted(direct.collect(), key=repr)
+
+
+def test_random_texts_correct_like_brute_force(spark):
+    """Made-up texts built from dictionary words, typos, apostrophes, accents,
+    digits and punctuation, corrected by Spark and by a plain loop."""
+    import random
+    import re
+
+    words = {"great": 9, "day": 7, "grate": 7, "dog": 5, "don't": 4, "a": 20, "the": 30, "sad": 3}
+    rng = random.Random(3)
+    alphabet = "abcdefghijklmnopqrstuvwxyz'"
+
+    def typo(w):
+        i = rng.randrange(len(w))
+        return w[:i] + rng.choice(alphabet) + w[i + 1:] if rng.random() < 0.5 else w[:i] + w[i + 1:]
+
+    pieces = list(words) + ["zzzzqq", "café", "Éa", "42", "Great", "DOG", "x"]
+    texts = []
+    for _ in range(300):
+        out = []
+        for _ in range(rng.randrange(1, 8)):
+            w = rng.choice(pieces)
+            w = typo(w) if rng.random() < 0.4 and len(w) > 1 else w
+            w = w.capitalize() if rng.random() < 0.2 else w
+            out.append(w + rng.choice(["", " ", ", ", ". ", "!\n", "  "]))
+        texts.append("".join(out))
+
+    def lev(a, b):
+        prev = list(range(len(b) + 1))
+        for i, ca in enumerate(a, 1):
+            cur = [i]
+            for j, cb in enumerate(b, 1):
+                cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+            prev = cur
+        return prev[-1]
+
+    def brute(text):
+        out, missing, pos = [], False, 0
+        for m in re.finditer(r"[A-Za-z']+", text):
+            out.append(text[pos:m.start()])
+            tok, low = m.group(0), m.group(0).lower()
+            if low in words:
+                out.append(tok)
+            else:
+                best = min(((lev(low, w), -f, w) for w, f in words.items()), default=None)
+                if best is None or best[0] > 2:
+                    missing = True
+                    out.append(tok)
+                else:
+                    fix = best[2]
+                    out.append(fix[0].upper() + fix[1:] if "A" <= tok[0] <= "Z" else fix)
+            pos = m.end()
+        out.append(text[pos:])
+        return text if missing else "".join(out)
+
+    frame = spark.createDataFrame(list(enumerate(texts)), "msg_id long, body string")
+    dictionary = spark.createDataFrame(list(words.items()), "word string, freq long")
+    for limit in (5000, 1):
+        speller = Speller(frame, dictionary, map_limit=limit)
+        got = dict(speller.apply_frame(frame, "msg_id", "body", "fixed").select("msg_id", "fixed").collect())
+        assert got == {i: brute(t) for i, t in enumerate(texts)}, limit
