@@ -286,3 +286,34 @@ def test_random_texts_correct_like_brute_force(spark):
         speller = Speller(frame, dictionary, map_limit=limit)
         got = dict(speller.apply_frame(frame, "msg_id", "body", "fixed").select("msg_id", "fixed").collect())
         assert got == {i: brute(t) for i, t in enumerate(texts)}, limit
+
+
+def test_random_sentences_score_like_brute_force(spark):
+    """Made-up sentences from a small lexicon with negators, scored by both
+    lookup paths and by a plain loop."""
+    import random
+    import re
+
+    lexicon = {"good": (1, False), "great": (2, False), "bad": (-1, False), "awful": (-2, False),
+               "not": (0, True), "never": (0, True), "don't": (0, True)}
+    rng = random.Random(9)
+    vocab = list(lexicon) + ["day", "the", "Good", "NOT", "café", "x1", "it's"]
+    sentences = [" ".join(rng.choice(vocab) for _ in range(rng.randrange(0, 9))) + rng.choice(["", "!", "?"])
+                 for _ in range(300)]
+
+    def brute(sentence):
+        total, neg = 0, False
+        for tok in re.findall(r"[a-z']+", sentence.lower()):
+            w, n = lexicon.get(tok, (0, False))
+            total += -w if neg else w
+            neg = n
+        return max(-2, min(2, total))
+
+    sents = spark.createDataFrame([(i, 1, s) for i, s in enumerate(sentences)],
+                                  "msg_id long, position int, sentence string")
+    table = spark.createDataFrame([(w, x, n) for w, (x, n) in lexicon.items()],
+                                  "word string, weight int, negates boolean")
+    expected = {i: brute(s) for i, s in enumerate(sentences)}
+    for limit in (5000, 1):
+        scored = Lexicon(table, map_limit=limit).score_sentences(sents)
+        assert dict((r["msg_id"], r["sentence_score"]) for r in scored.collect()) == expected, limit
