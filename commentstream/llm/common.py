@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from commentstream.session import run_folder
 
@@ -34,9 +35,11 @@ def with_columns(frame: DataFrame, schema: str, compute: Compute) -> DataFrame:
 
     ``compute`` gets a batch and returns an array per new column. Batches are
     bounded by Spark's Arrow settings, so memory does not grow with partitions.
+    New columns replace existing ones of the same name.
     """
     added = frame.sparkSession.createDataFrame([], schema).schema
-    names = [field.name for field in added]
+    names = added.names
+    frame = frame.drop(*names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,10 +47,7 @@ def with_columns(frame: DataFrame, schema: str, compute: Compute) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(new[name] for name in names)], [*batch.schema.names, *names])
 
-    out = frame.schema
-    for field in added:
-        out = out.add(field)
-    return frame.mapInArrow(run, out)
+    return frame.mapInArrow(run, StructType([*frame.schema.fields, *added.fields]))
 
 
 def text_or_empty(column: str):

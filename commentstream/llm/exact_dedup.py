@@ -77,10 +77,13 @@ def _winners(rows: DataFrame) -> DataFrame:
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row as ``doc`` with ``keep_id``, ``group_size`` and ``kept``."""
-    rows = refine(docs, id_col, text_col)
+    rows = refine(docs, id_col, text_col).withColumn("join_key", F.unhex("text_key"))
+    # A key of its own gives both join sides their own shuffle, so that adaptive
+    # execution can split the copies of one very frequent text over many tasks.
+    winners = _winners(rows).select(F.unhex("text_key").alias("join_key"), "keep_id", "group_size")
     unique = rows.where("text_key is null").select(
         "doc", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
-    shared = rows.where("text_key is not null").join(_winners(rows), "text_key", "left").select(
+    shared = rows.where("text_key is not null").join(winners, "join_key", "left").select(
         "doc", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"))
     return unique.unionByName(shared)
 

@@ -6,10 +6,12 @@ returns one digest row for each input row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentstream.llm import exact_dedup, licenses, url_filter
+from commentstream.llm import exact_dedup, language, licenses, packing, url_filter
 from commentstream.llm.common import read_table
 
 URL_RULES = [  # host, path, verdict
@@ -21,6 +23,11 @@ URL_RULES = [  # host, path, verdict
 ]
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which copy of each text stays, for every document."""
     docs = read_table(spark, folder, "documents").select(
@@ -44,3 +51,17 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         "doc.doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document stands in the packed training sequences."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labelled documents outside the held-out quarter."""
+    docs = read_table(spark, folder, "documents")
+    prototypes = language.fit_prototypes(docs.where(~language.held_out()))
+    return language.identify(docs.select("doc_id", "text"), prototypes).select(
+        "doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
