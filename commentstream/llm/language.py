@@ -153,7 +153,3 @@ def held_out(id_col: str = "doc_id") -> Column:
     """A fixed quarter of all ids, kept from training so that accuracy can be measured on it."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
-
-def distinct_from_noise(score: Column) -> Column:
-    """Whether a cosine lies beyond what unrelated random vectors reach (four standard deviations)."""
-    return score >= 4 / DIMENSIONS**0.5

@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentstream.llm import exact_dedup, language, licenses, packing, url_filter
+from commentstream.llm import (
+    bpe,
+    exact_dedup,
+    language,
+    licenses,
+    packing,
+    personal_data,
+    repeated_lines,
+    url_filter,
+)
 from commentstream.llm.common import read_table
 
 URL_RULES = [  # host, path, verdict
@@ -65,3 +74,31 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     prototypes = language.fit_prototypes(docs.where(~language.held_out()))
     return language.identify(docs.select("doc_id", "text"), prototypes).select(
         "doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the plain spans, and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs)
+
+    def joined(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("plain", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS),
+                        F.sha2(joined("plain"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of ids and decoded text for every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.round_trip_digests(docs, tokenizer_file("word_bpe_49k.json")).drop("text")
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that at least ten documents share."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_lines.drop_repeated_lines(docs).select(
+        "doc.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
