@@ -22,31 +22,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentstream.llm.common import stored
+from commentstream.llm.bitmaps import BITMAP_BITS, key_bitmap, mark
 
-BITMAP_BITS = 1 << 25  # 4 MB to broadcast, whatever the input
 PREFIX_CHARS = 128
 
 
 def _repeated(rows: DataFrame, key: Column, bits: int) -> DataFrame:
-    """A bitmap of ``bits`` bits with the hashes of keys found in more than one row."""
-    slot = F.pmod(F.xxhash64("key"), F.lit(bits))
-    repeated = rows.select(key.alias("key")).groupBy("key").count().where("count > 1")
-    return stored(
-        repeated.select(F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit"))
-        .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bitmap")), "repeated_keys")
-
-
-def _mark(rows: DataFrame, key: Column, bitmap: DataFrame, flag: str, bits: int) -> DataFrame:
-    """``rows`` with ``flag``: whether the bitmap holds the row's key."""
-    slot = F.pmod(F.xxhash64(key), F.lit(bits))
-    position = F.bitmap_bit_position(slot)
-    byte = F.substring("bitmap", (position / 8).cast("int") + 1, F.lit(1))
-    value = F.conv(F.hex(byte), 16, 10).cast("int")
-    is_set = F.coalesce(F.getbit(value, (position % 8).cast("int")) == 1, F.lit(False))
-    return (rows.withColumn("bucket", F.bitmap_bucket_number(slot))
-            .join(F.broadcast(bitmap), "bucket", "left")
-            .withColumn(flag, is_set).drop("bucket", "bitmap"))
+    """The bitmap of keys found in more than one row."""
+    return key_bitmap(rows.select(key.alias("key")).groupBy("key").count().where("count > 1"), bits)
 
 
 def refine(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -62,9 +45,9 @@ def refine(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     prefix = F.struct(length, F.xxhash64(F.substring("body", 1, PREFIX_CHARS)))
 
     lengths = _repeated(rows, length, bits)
-    same_length = _mark(rows, length, lengths, "shared", bits)
+    same_length = mark(rows, length, lengths, "shared", bits)
     prefixes = _repeated(same_length.where("shared"), prefix, bits)
-    same_prefix = _mark(same_length, F.when(F.col("shared"), prefix), prefixes, "suspect", bits)
+    same_prefix = mark(same_length, F.when(F.col("shared"), prefix), prefixes, "suspect", bits)
     return same_prefix.select(
         "doc", "id", F.when(F.col("shared") & F.col("suspect"), F.sha2("body", 256)).alias("text_key"))
 

@@ -16,6 +16,8 @@ from commentstream.llm import (
     exact_dedup,
     language,
     licenses,
+    near_duplicates,
+    near_vectors,
     packing,
     personal_data,
     repeated_lines,
@@ -102,3 +104,15 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return repeated_lines.drop_repeated_lines(docs).select(
         "doc.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every document, at a similarity of 85 per cent."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs, percent=85).withColumnRenamed("id", "doc_id")
+
+
+def near_vector_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and component of every embedding."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return near_vectors.near_vectors(vectors).withColumnRenamed("id", "vec_id")

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commentstream.llm.bitmaps import key_bitmap, mark
 from commentstream.llm.common import stored, with_columns
 
 FILTER_BITS = 1 << 24  # 2 MB for each filter
@@ -110,8 +111,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     repeated = (suspects.groupBy("line").agg(F.count("*").alias("documents"), F.min("id").alias("first_id"))
                 .where(F.col("documents") >= min_documents).select("line", "first_id"))
     # Copies of a text share their list; its length is bounded by the lines of one text.
-    dropped = (suspects.select("text_key", "line").distinct().join(repeated, "line")
-               .groupBy("text_key").agg(F.collect_list(F.struct("line", "first_id")).alias("dropped")))
+    hot_key = F.hex("line").alias("hot_key")
+    dropped = stored(
+        suspects.select("text_key", "line", hot_key).distinct()
+        .join(repeated.select(hot_key, "first_id"), "hot_key").groupBy("text_key").agg(F.collect_list(F.struct("line", "first_id")).alias("dropped")), "dropped_lines")
 
     def rewrite(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         texts, n_lines, n_dropped = [], [], []
@@ -133,9 +136,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return {"kept_text": pa.array(texts, pa.string()), "n_lines": pa.array(n_lines, pa.int64()),
                 "n_dropped": pa.array(n_dropped, pa.int64())}
 
-    # The recoded key gives the small side a shuffle of its own, so that adaptive execution can split a hot text.
+    # Texts that surely have nothing to drop stay where they are. For the rest, the recoded key gives the
+    # small side a shuffle of its own, so that adaptive execution can split a hot text over many tasks.
+    marked = mark(rows.withColumn("text_key", text_key), F.col("text_key"),
+                  key_bitmap(dropped.select("text_key")), "maybe")
     key = F.unhex("text_key").alias("key")
-    joined = rows.withColumn("text_key", text_key).select("doc", "id", "body", key).join(
+    shared = marked.where("maybe").select("doc", "id", "body", key).join(
         dropped.select(key, "dropped"), "key", "left").drop("key")
-    return with_columns(joined, "kept_text string, n_lines long, n_dropped long", rewrite).select(
-        "doc", "kept_text", "n_lines", "n_dropped")
+    unshared = marked.where("not maybe").select("doc", "id", "body", F.lit(None).cast(
+        dropped.schema["dropped"].dataType).alias("dropped"))
+    return with_columns(unshared.unionByName(shared), "kept_text string, n_lines long, n_dropped long",
+                        rewrite).select("doc", "kept_text", "n_lines", "n_dropped")
