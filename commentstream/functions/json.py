@@ -19,6 +19,8 @@ JSON_WHITESPACE = " \t\n\r"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                "allowUnquotedControlChars": "false", "mode": "PERMISSIVE"}
 
+CHECK_FIELD = "__text_hash"
+
 # Epoch seconds that map to years 1 to 9999, the range a timestamp holds.
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
@@ -34,14 +36,23 @@ def utf8_text(payload: Column | str) -> Column:
 
 
 def parse_json_object(text: Column | str, schema: T.StructType) -> Column:
-    """The text parsed as the only element of a JSON array of ``schema``
-    structs: ``[`` + text + ``]``. Wrapping makes the parser read to the end,
-    so text after the first object (a second object, a stray brace) fails
-    the parse instead of being ignored. Text fields keep any JSON value as
-    text."""
-    fields = schema.fields or [T.StructField("_", T.StringType())]
-    wrapped = F.concat(F.lit("["), _col(text), F.lit("]"))
-    return F.from_json(wrapped, T.ArrayType(T.StructType(fields)), STRICT_JSON)
+    """The text parsed as the first element of a JSON array of ``schema``
+    structs, followed by an element that holds a hash of the text. Text after
+    the first object either fails the parse, adds elements, or closes the
+    array before that hash, which ``json_object_parsed`` notices. Text fields
+    keep any JSON value as text."""
+    fields = [*schema.fields, T.StructField(CHECK_FIELD, T.StringType())]
+    return F.from_json(with_check(text), T.ArrayType(T.StructType(fields)), STRICT_JSON)
+
+
+def _text_hash(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def with_check(text: Column | str) -> Column:
+    """A JSON array of the text and an object with its hash."""
+    text = _col(text)
+    return F.concat(F.lit("["), text, F.lit(f',{{"{CHECK_FIELD}":"'), _text_hash(text), F.lit('"}]'))
 
 
 def json_object_parsed(text: Column | str, parsed: Column) -> Column:
@@ -54,7 +65,8 @@ def json_object_parsed(text: Column | str, parsed: Column) -> Column:
         F.is_valid_utf8(text)
         & trimmed.startswith("{")
         & trimmed.endswith("}")
-        & (F.size(parsed) == 1)
+        & (F.size(parsed) == 2)
+        & (F.try_element_at(parsed, F.lit(2))[CHECK_FIELD] == _text_hash(text))
         & json_object(parsed).isNotNull(),
         F.lit(False))
 

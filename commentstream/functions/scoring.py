@@ -8,6 +8,7 @@ checked (see ``operators.spelling`` and ``operators.sentiment``).
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable
 
 from commentstream.functions.text import SCORING_TOKEN, SENTENCE, SPELLING_TOKEN
@@ -21,20 +22,33 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+LOOKUP_BUCKETS = 64  # a map is searched entry by entry, so each table is split by a hash of its keys
+
+
+def _bucketed(entries: Iterable[tuple[str, str]], value_type: str) -> str:
+    """An array of typed map literals; ``lookup_sql`` finds the one that may hold a key."""
+    buckets: list[list[str]] = [[] for _ in range(LOOKUP_BUCKETS)]
+    for key, rendered in entries:
+        buckets[zlib.crc32(key.encode()) % LOOKUP_BUCKETS].append(f"{sql_string(key)}, {rendered}")
+    maps = ", ".join(f"cast(map({', '.join(parts)}) as map<string,{value_type}>)" for parts in buckets)
+    return f"array({maps})"
+
+
+def lookup_sql(table: str, key: str) -> str:
+    """The value of ``key`` in a table built by ``sql_map`` or ``lexicon_map``; null if absent."""
+    return f"element_at(element_at({table}, cast(crc32(cast({key} as binary)) % {LOOKUP_BUCKETS} as int) + 1), {key})"
+
+
 def sql_map(entries: Iterable[tuple[str, object]], value_type: str) -> str:
-    """A typed map literal from (text key, value) pairs."""
-    parts = []
-    for key, value in entries:
+    """A typed lookup table from (text key, value) pairs."""
+    def rendered(value: object) -> str:
         if value is None:
-            rendered = "NULL"
-        elif isinstance(value, bool):
-            rendered = "true" if value else "false"
-        elif isinstance(value, str):
-            rendered = sql_string(value)
-        else:
-            rendered = str(int(value))
-        parts.append(f"{sql_string(key)}, {rendered}")
-    return f"cast(map({', '.join(parts)}) as map<string,{value_type}>)"
+            return "NULL"
+        if isinstance(value, bool):
+            return "true" if value else "false"
+        return sql_string(value) if isinstance(value, str) else str(int(value))
+
+    return _bucketed(((key, rendered(value)) for key, value in entries), value_type)
 
 
 def _once(value: str, var: str, body: str) -> str:
@@ -60,8 +74,8 @@ def corrected_sql(text: str, known: str, fixes: str, strict: bool = True) -> str
     cased = ("CASE WHEN ascii(s) BETWEEN 65 AND 90 "
              "THEN concat(upper(substring(f, 1, 1)), substring(f, 2)) ELSE f END")
     fixed = (f"transform({segs}, s -> CASE WHEN {_is_token_start('s')} "
-             f"AND NOT coalesce(element_at({known}, lower(s)), false) "
-             f"THEN {_once(f'element_at({fixes}, lower(s))', 'f', cased)} ELSE s END)")
+             f"AND NOT coalesce({lookup_sql(known, 'lower(s)')}, false) "
+             f"THEN {_once(lookup_sql(fixes, 'lower(s)'), 'f', cased)} ELSE s END)")
     if strict:
         rebuilt = _once(fixed, "fx", f"CASE WHEN exists(fx, x -> x IS NULL) THEN {text} "
                                      "ELSE array_join(fx, '') END")
@@ -84,7 +98,7 @@ def sentence_score_sql(sentence: str, lexicon: str) -> str:
     whether the token just seen negates the next one.
     """
     tokens = f"regexp_extract_all(lower({sentence}), {sql_string(SCORING_TOKEN)}, 0)"
-    looked = f"transform({tokens}, t -> element_at({lexicon}, t))"
+    looked = f"transform({tokens}, t -> {lookup_sql(lexicon, 't')})"
     weight = "coalesce(e.w, 0)"
     step = (f"(acc, e) -> named_struct('total', acc.total + CASE WHEN acc.neg THEN -{weight} "
             f"ELSE {weight} END, 'neg', coalesce(e.n, false))")
@@ -104,7 +118,6 @@ def mean_score_sql(text: str, lexicon: str) -> str:
 
 
 def lexicon_map(rows: Iterable[tuple[str, int, bool]]) -> str:
-    """Map literal word -> named_struct('w', weight, 'n', negates)."""
-    parts = [f"{sql_string(w)}, named_struct('w', {int(x)}, 'n', {'true' if n else 'false'})"
-             for w, x, n in rows]
-    return f"cast(map({', '.join(parts)}) as map<string,struct<w:int,n:boolean>>)"
+    """Lookup table word -> named_struct('w', weight, 'n', negates)."""
+    return _bucketed(((w, f"named_struct('w', {int(x)}, 'n', {'true' if n else 'false'})") for w, x, n in rows),
+                     "struct<w:int,n:boolean>")

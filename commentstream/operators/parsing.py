@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from commentstream.functions.json import (
     STRICT_JSON, epoch_seconds_ts, is_json_object, json_object, json_object_parsed,
-    parse_raw_comment, strict_int)
+    parse_raw_comment, strict_int, with_check)
 from commentstream.schema import COMMENT_FIELDS, INT_FIELDS
 
 ENVELOPE_COLUMNS = ("msg_id", "topic", "topic_partition", "msg_offset", "broker_ts")
@@ -98,12 +98,11 @@ def explode_fields(messages: DataFrame, names: Iterable[str],
     """
     names = sorted(set(names))
     text = F.col(payload).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
     # One parse gives both the verdict and the fields; the generator keeps the
     # validity filter from being pushed below it and parsing again.
     parsed = messages.select("msg_id", F.inline(F.array(F.struct(
         text.alias("__text"),
-        F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON).alias("__parsed")))))
+        F.from_json(with_check(text), "array<map<string,string>>", STRICT_JSON).alias("__parsed")))))
     valid = parsed.where(json_object_parsed("__text", F.col("__parsed")))
     return (valid.select("msg_id", F.explode(json_object(F.col("__parsed"))).alias("field", "value"))
             .where(F.col("field").isin(*names)))

@@ -28,12 +28,15 @@ def reply_depth(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_
     """``id, depth`` for nodes with unique ids and their parent links."""
     spark = nodes.sparkSession
     checkpoint_root(spark)
+    # Read once; the join with itself and every round start from this table.
+    nodes = nodes.select(id_col, parent_col).checkpoint()
+    partitions = nodes.rdd.getNumPartitions()
     parent = F.col(parent_col)
     state = nodes.select(
         F.col(id_col).alias("id"),
-        F.when(parent.startswith("t1_"), F.substring(parent, 4, 1 << 20)).alias("ptr"),
-        F.when(parent.startswith("t3_"), F.lit(0)).alias("depth"),
-        F.lit(1).alias("dist"),
+        F.when(parent.startswith("t1_"), F.substring(parent, F.lit(4), F.length(parent))).alias("ptr"),
+        F.when(parent.startswith("t3_"), F.lit(0).cast("long")).alias("depth"),
+        F.lit(1).cast("long").alias("dist"),
     )
     # A pointer to an id that is not present resolves to null at once.
     present = nodes.select(F.col(id_col).alias("ptr"))
@@ -54,5 +57,5 @@ def reply_depth(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_
             (F.col("dist") + F.col("t_depth")).alias("depth"),
             (F.col("dist") + F.col("t_dist")).alias("dist"))
         done = state.where(F.col("ptr").isNull() | F.col("depth").isNotNull())
-        state = done.unionByName(stepped).checkpoint()
+        state = done.unionByName(stepped).coalesce(partitions).checkpoint()
     return state.select("id", F.when(F.col("ptr").isNull(), F.col("depth")).cast("int").alias("depth"))

@@ -131,9 +131,17 @@ class Speller:
         return bool(self._small)
 
     def maps(self) -> tuple[str, str]:
-        """(known words, corrections) as SQL map literals; sizes are checked."""
-        if not self.fits_rows():
-            raise ValueError("lookups exceed the per-row size bound; use apply_frame")
+        """(known words, corrections) as SQL lookup tables, complete at any size.
+
+        Streams and the SQL function have no other way to look tokens up, so
+        larger tables also travel in the expression; batch callers ask
+        ``fits_rows`` first and join instead.
+        """
+        if not self.fits_rows() and self._maps is None:
+            words = self.dictionary.select("word").distinct().collect()
+            fixes = self.corrections.where(F.col("correction").isNotNull()).collect()
+            self._maps = (sql_map(((r["word"], True) for r in words), "boolean"),
+                          sql_map(((r["token"], r["correction"]) for r in fixes), "string"))
         return self._maps
 
     def expression(self, text: str, strict: bool = True) -> str:

@@ -50,9 +50,10 @@ def complete_report(spark: SparkSession, job: str, report: DataFrame,
 
 
 def likes_by_category(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
-    """Likes per subreddit in 2-minute windows, streamed in complete mode."""
+    """Likes per subreddit in 2-minute windows, most liked first, streamed in complete mode."""
     c = parse_comments(topic_stream(spark, folder), fields=("subreddit", "ups"))
-    return complete_report(spark, "likes_by_category", leaderboards.likes_by_category(c), run_root)
+    return complete_report(spark, "likes_by_category", leaderboards.likes_by_category(c), run_root) \
+        .orderBy(F.col("likes").desc())
 
 
 def downvoted_authors(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
