@@ -8,6 +8,11 @@ bucket size to choose. Neighbours whose one-bit sketches agree are candidates,
 and the full shingle sets confirm every link. Documents with equal sets are one
 class throughout, so copies never multiply the work.
 
+Candidates are confirmed in two passes: first the closest few of each document,
+then all others whose two documents the first pass has not joined already. The
+components are those of all candidates, yet a crowded region of similar texts
+costs little more than a chain through it.
+
 Defined results for odd input: a null or blank text has no shingles and is
 linked with nothing; a text of fewer than five words is one shingle; rows
 without an id are linked with nothing and stay; rows that share an id share its
@@ -32,7 +37,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 TREES, DEPTH = 10, 8
 WINDOW = 8  # neighbours looked at on each side
-PARTNERS = 2  # candidates taken from them in one order; the other orders bring others
+CLOSEST = 2  # candidates of one order that the first pass confirms; the second takes the rest
 AGREEMENT = 0.7  # share of equal sketch bits; at 80 % similarity 90 % are expected, at none half
 
 _RANDOM = np.random.default_rng(11)
@@ -75,7 +80,7 @@ def _describe(batch: pa.RecordBatch) -> dict[str, pa.Array]:
             "signature": pa.array(signatures, pa.binary())}
 
 
-PAIRS = "a long, b long, tree int, prefix binary, sketch binary"
+PAIRS = "a long, b long, closest boolean, tree int, prefix binary, sketch binary"
 
 
 def _neighbours(borders: bool):
@@ -83,21 +88,21 @@ def _neighbours(borders: bool):
 
     A pair row has both ids; a border row has one id and its sort keys.
     """
-    names = ["a", "b", "tree", "prefix", "sketch"]
+    names = ["a", "b", "closest", "tree", "prefix", "sketch"]
 
-    def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, tree = rows["id"].to_numpy(), rows["tree"].to_numpy()
         first = np.array([prefix[:4] for prefix in rows["prefix"].to_pylist()])
         bits = np.unpackbits(np.array([list(sketch) for sketch in rows["sketch"].to_pylist()], np.uint8), axis=1)
-        taken, found = np.zeros(len(ids), int), []
+        taken, found, closest = np.zeros(len(ids), int), [], []
         for step in range(1, min(WINDOW, len(ids) - 1) + 1):
-            same = (first[step:] == first[:-step]) & (tree[step:] == tree[:-step]) & (taken[:-step] < PARTNERS)
-            at = np.flatnonzero(same)
+            at = np.flatnonzero((first[step:] == first[:-step]) & (tree[step:] == tree[:-step]))
             at = at[(bits[at] == bits[at + step]).mean(axis=1) >= AGREEMENT]
+            closest.append(taken[at] < CLOSEST)
             taken[at] += 1
             found.append(np.stack([ids[at], ids[at + step]]))
         pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), ids.dtype)
-        return pairs.min(axis=0), pairs.max(axis=0)
+        return pairs.min(axis=0), pairs.max(axis=0), np.concatenate([np.zeros(0, bool), *closest])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail, edge = None, []
@@ -106,22 +111,26 @@ def _neighbours(borders: bool):
             if tail is None:
                 edge.append(rows.slice(0, WINDOW))
             rows = pa.concat_tables([tail, rows]) if tail is not None else rows
-            a, b = compare(rows)
+            a, b, closest = compare(rows)
             none = pa.nulls(len(a), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.nulls(len(a), pa.int32()), none, none], names)
+                [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(closest, pa.bool_()),
+                 pa.nulls(len(a), pa.int32()), none, none], names)
             tail = rows.slice(max(0, len(rows) - WINDOW))
         for rows in [*edge, tail] if borders and tail is not None else []:
             for batch in rows.combine_chunks().to_batches():
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"], pa.nulls(len(batch), pa.int64()), batch["tree"], batch["prefix"], batch["sketch"]],
-                    names)
+                    [batch["id"], pa.nulls(len(batch), pa.int64()), pa.nulls(len(batch), pa.bool_()),
+                     batch["tree"], batch["prefix"], batch["sketch"]], names)
 
     return run
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Distinct pairs of neighbours over all sorted orders of ``id`` and ``signature``."""
+    """Distinct pairs of neighbours over all sorted orders of ``id`` and ``signature``.
+
+    ``closest`` marks those among the closest candidates of a document in any order.
+    """
     size = 4 * DEPTH
     prefixes = F.array(*(F.substring("signature", 1 + size * tree, size) for tree in range(TREES)))
 
@@ -138,7 +147,8 @@ def _candidates(classes: DataFrame) -> DataFrame:
     borders = found.where("b is null").select(F.col("a").alias("id"), "sketch", "tree", "prefix")
     across = borders.distinct().repartition(1).sortWithinPartitions("tree", "prefix", "id").mapInArrow(
         _neighbours(borders=False), PAIRS)
-    return found.where("b is not null").unionByName(across).select("a", "b").where("a <> b").distinct()
+    return found.where("b is not null").unionByName(across).where("a <> b").groupBy("a", "b").agg(
+        F.max("closest").alias("closest"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -162,6 +172,17 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         "similar").select("a", "b")
 
 
+def _joined(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` over all candidate pairs that are similar enough."""
+    first = stored(components(_confirmed(pairs.where("closest").select("a", "b"), texts, percent)), "components")
+    left = first.select(F.col("node").alias("a"), F.col("component").alias("of_a"))
+    right = first.select(F.col("node").alias("b"), F.col("component").alias("of_b"))
+    apart = pairs.where("not closest").join(left, "a", "left").join(right, "b", "left").where(
+        F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+    further = _confirmed(stored(apart, "further_candidates"), texts, percent)
+    return components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(further))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
@@ -178,7 +199,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .select("set_key", "first.*"), "classes")
 
     pairs = stored(_candidates(classes.select("id", "signature")), "candidates")
-    linked = components(_confirmed(pairs, texts, percent))
+    linked = _joined(pairs, texts, percent)
     # The recoded key lets adaptive execution split a class that very many documents share.
     key = F.hex("set_key").alias("key")
     component = classes.join(linked, F.col("id") == F.col("node"), "left").select(
