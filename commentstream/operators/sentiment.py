@@ -11,13 +11,13 @@ are spell-corrected first (see ``spelling``).
 
 When the lexicon and correction tables are proven small they travel inside
 the plan as map literals: scoring is then a per-row expression, with no
-shuffle, that runs in batch, on streams and as the SQL function
-``Sentiment(text)``. Larger tables are joined per token instead.
+shuffle. Larger tables are joined per token instead. Streams and SQL callers use
+``functions.text_sentiment``, which gives the same scores.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentstream.functions.scoring import (
@@ -126,12 +126,3 @@ class SentimentModel:
         means = (self.lexicon.score_sentences(sents, key).groupBy(key)
                  .agg(F.avg(F.col("sentence_score").cast("double")).alias(out)))
         return frame.join(means, key, "left")
-
-    def register(self, spark: SparkSession, name: str = "Sentiment") -> None:
-        """Makes ``name(text)`` callable from SQL, in batch and on streams.
-
-        The function body is a SQL expression over the lookup maps, so it runs
-        inside code generation instead of calling back into Python.
-        """
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(text STRING) RETURNS DOUBLE "
-                  f"RETURN {self.expression('text')}")

@@ -17,7 +17,7 @@ from commentstream.operators.parsing import parse_texts
 from commentstream.operators.sentiment import sentiment_label
 from commentstream.plans.common import table
 from commentstream.plans.common import with_comments
-from commentstream.plans.sentiment import LABEL_SQL, SCORES_CTE, model_for
+from commentstream.plans.sentiment import LABEL_SQL, SCORES_CTE, register_sentiment_function
 from commentstream.session import run_folder
 from commentstream.sources.documents import read_documents, write_documents
 from commentstream.sources.topics import publish
@@ -80,8 +80,8 @@ def enrich_and_store(spark: SparkSession, folder: str,
                      analysed_at: str = "2026-05-04T12:00:00Z") -> DataFrame:
     """Enriched documents stored in a collection, then their added fields read back."""
     messages = table(spark, folder, "comment_messages")
-    model = model_for(spark, folder)
-    docs = enrich_documents(messages, model.expression("`body`"), analysed_at)
+    register_sentiment_function(spark, folder)
+    docs = enrich_documents(messages, "Sentiment(body)", analysed_at)
     target = run_folder(spark, "enrich_and_store")
     write_documents(docs, target, "comments", "parquet")
     stored = spark.read.parquet(f"{target}/comments")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentstream.functions.text_sentiment import register_sentiment
 from commentstream.operators import filters
 from commentstream.operators.aggregates import distinct_rows
 from commentstream.operators.sentiment import (
@@ -28,6 +29,11 @@ def model_for(spark: SparkSession, folder: str, texts: DataFrame | None = None)
                           table(spark, folder, "sentiment_lexicon"))
 
 
+def register_sentiment_function(spark: SparkSession, folder: str) -> None:
+    """``Sentiment(text)`` for SQL, over the folder's dictionary and lexicon."""
+    register_sentiment(spark, table(spark, folder, "spelling_dictionary"), table(spark, folder, "sentiment_lexicon"))
+
+
 def correct_spelling(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
     bodies = comments(spark, folder, fields=("body",))
     speller = Speller(bodies.select("body"), table(spark, folder, "spelling_dictionary"))
@@ -55,9 +61,8 @@ def sentiment_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_sql_function(spark: SparkSession, folder: str) -> DataFrame:
     """``Sentiment(body)`` selected through SQL over a view of the comments."""
-    bodies = comments(spark, folder, fields=("body",))
-    model_for(spark, folder, bodies).register(spark, "Sentiment")
-    bodies.createOrReplaceTempView("comment_bodies")
+    register_sentiment_function(spark, folder)
+    comments(spark, folder, fields=("body",)).createOrReplaceTempView("comment_bodies")
     return spark.sql("SELECT msg_id, Sentiment(body) AS se_val FROM comment_bodies")
 
 

@@ -125,35 +125,6 @@ def distinct_comments(spark: SparkSession, folder: str, run_root: str | None = N
     return complete_report(spark, "distinct_comments", distinct_rows(c, keys), run_root)
 
 
-def scored_comment_stream(spark: SparkSession, folder: str, fields) -> DataFrame:
-    """The topic stream parsed, with ``sentiment`` from a per-row expression
-    whose correction table is built once, in batch, from the topic's bodies."""
-    from commentstream.plans.sentiment import model_for
-
-    expression = model_for(spark, folder).expression("`body`")
-    c = parse_comments(topic_stream(spark, folder), fields=fields)
-    return c.withColumn("sentiment", F.expr(expression))
-
-
-def category_sentiment_by_window(spark: SparkSession, folder: str,
-                                 run_root: str | None = None) -> DataFrame:
-    from commentstream.operators.windows import tumbling_agg
-
-    scored = scored_comment_stream(spark, folder, ("subreddit", "body")).withColumnRenamed("subreddit", "category")
-    report = tumbling_agg(scored, "ts", "2 minutes", ["category"],
-                          [F.count("sentiment").alias("scored"), F.avg("sentiment").alias("mean_sentiment")])
-    return complete_report(spark, "category_sentiment_by_window", report, run_root)
-
-
-def label_counts_by_window(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
-    from commentstream.operators.sentiment import sentiment_label
-    from commentstream.operators.windows import tumbling_agg
-
-    labelled = scored_comment_stream(spark, folder, ("body",)).withColumn("label", sentiment_label("sentiment"))
-    report = tumbling_agg(labelled, "ts", "2 minutes", ["label"], [F.count(F.lit(1)).alias("n")])
-    return complete_report(spark, "label_counts_by_window", report, run_root)
-
-
 # ---- sliding rankings ----------------------------------------------------
 
 def top_categories(spark: SparkSession, folder: str, max_files: int | None = None,
@@ -301,11 +272,11 @@ def enrich_and_store(spark: SparkSession, folder: str,
     nor doubles documents. Returns the added fields read back per msg_id.
     """
     from commentstream.plans.io import ENRICHED_SCHEMA, enrich_documents
-    from commentstream.plans.sentiment import model_for
+    from commentstream.plans.sentiment import register_sentiment_function
 
-    expression = model_for(spark, folder).expression("`body`")
+    register_sentiment_function(spark, folder)
     run = StreamRun.at(spark, "enrich_and_store", run_root)
-    run_available(enrich_documents(topic_stream(spark, folder), expression, analysed_at), run, "append")
+    run_available(enrich_documents(topic_stream(spark, folder), "Sentiment(body)", analysed_at), run, "append")
     stored = read_output(spark, run)
     fields = F.from_json("document", ENRICHED_SCHEMA)
     return stored.select("msg_id", fields.alias("f")).select(

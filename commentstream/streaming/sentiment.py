@@ -1,16 +1,13 @@
 """Sentiment of a live comment stream.
 
-Spelling corrections depend on the vocabulary, and a live stream keeps
-bringing new misspellings. ``CorrectionStore`` is a durable correction table
-that grows with the stream: each micro batch looks up its own unknown tokens,
-and only those not corrected before go through the symmetric-deletion join
-with the dictionary. Each batch's comments are then scored with the table as
-it stands, so every comment is scored exactly as a batch job over all
-comments would score it.
-
-Scored comments are kept per batch, partitioned by their 2-minute window;
-windowed sentiment reports re-aggregate only the windows a batch touched
-(see ``streaming.windows``), so late comments update their old windows.
+Every comment is scored as it arrives by the SQL function ``Sentiment(text)``,
+which corrects words it has never seen from the dictionary alone. A comment's
+score therefore does not depend on what came before it, and equals the score a
+batch job over all comments gives.
+
+Windowed reports keep each batch's scores by 2-minute window and re-aggregate
+only the windows a batch touched (see ``streaming.windows``), so late comments
+update their old windows.
 """
 
 from __future__ import annotations
@@ -19,127 +16,65 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from commentstream.operators.filters import filter_regex, live_body, named_author
 from commentstream.operators.parsing import parse_comments
-from commentstream.operators.sentiment import Lexicon, SentimentModel, sentiment_label
-from commentstream.operators.spelling import corrections, flagged_vocabulary
+from commentstream.operators.sentiment import sentiment_label
 from commentstream.operators.windows import tumbling_agg
-from commentstream.sources.tables import read_table
-from commentstream.streaming.runner import StreamRun
+from commentstream.plans.sentiment import register_sentiment_function
+from commentstream.sources.topics import read_topic
+from commentstream.streaming.runner import StreamRun, read_output, run_available
 from commentstream.streaming.windows import run_windowed_report
 
-CORRECTION_SCHEMA = T.StructType([T.StructField("token", T.StringType()),
-                                  T.StructField("correction", T.StringType()),
-                                  T.StructField("batch_id", T.LongType())])
 TUMBLE = timedelta(minutes=2)
 
 
-class CorrectionStore:
-    """A correction table under ``root``, one folder per micro batch."""
-
-    def __init__(self, spark: SparkSession, root: str, dictionary: DataFrame):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.dictionary = dictionary.select(F.lower("word").alias("word"), "freq")
-
-    def table(self, before: int | None = None) -> DataFrame:
-        """``token, correction`` of all batches (or those before ``before``)."""
-        stored = self.spark.read.schema(CORRECTION_SCHEMA).parquet(self.root)
-        if before is not None:
-            stored = stored.where(F.col("batch_id") < before)
-        return stored.select("token", "correction")
-
-    def extend(self, texts: DataFrame, batch_id: int, text: str = "body") -> None:
-        """Adds corrections for the batch's unknown tokens not seen before.
-
-        Earlier batches only are consulted, so a replayed batch rewrites the
-        same folder with the same rows.
-        """
-        new = flagged_vocabulary(texts, self.dictionary, text).join(
-            self.table(before=batch_id).select("token"), "token", "left_anti")
-        corrections(new, self.dictionary).write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
-
-
-def scored_batches(spark: SparkSession, folder: str, run: StreamRun, keep=()):
-    """A batch function scoring each micro batch of parsed comments, with the
-    correction table extended by the batch first; it returns only ``pane``,
-    ``ts``, the ``keep`` columns and ``sentiment``, so bodies are not stored."""
-    dictionary = read_table(spark, folder, "spelling_dictionary")
-    lexicon = Lexicon(read_table(spark, folder, "sentiment_lexicon"))
-    store = CorrectionStore(spark, f"{run.root}/corrections", dictionary)
-    spark.createDataFrame([], CORRECTION_SCHEMA).drop("batch_id") \
-        .write.mode("overwrite").parquet(f"{store.root}/batch_id=-1")
-
-    def score(batch: DataFrame, batch_id: int) -> DataFrame:
-        store.extend(batch.select("body"), batch_id)
-        model = SentimentModel(None, dictionary, lexicon, correction_table=store.table(before=batch_id + 1))
-        scored = model.score_frame(batch)
-        return scored.select(F.window("ts", "2 minutes").start.alias("pane"), "ts", *keep, "sentiment")
-
-    return score
-
+def _scored(spark: SparkSession, folder: str, keep: list[str], max_files: int | None) -> DataFrame:
+    """``ts``, the ``keep`` fields and ``sentiment`` of every comment with a time."""
+    register_sentiment_function(spark, folder)
+    topic = read_topic(spark, folder, streaming=True, max_files_per_trigger=max_files)
+    c = parse_comments(topic, fields=(*keep, "body")).where(F.col("ts").isNotNull())
+    return c.select("ts", *keep, F.expr("Sentiment(body)").alias("sentiment"))
 
-def _stream(spark: SparkSession, folder: str, fields, max_files: int | None) -> DataFrame:
-    from commentstream.sources.topics import read_topic
 
-    topic = read_topic(spark, folder, streaming=True, max_files_per_trigger=max_files)
-    return parse_comments(topic, fields=fields).where(F.col("ts").isNotNull())
+def _by_window(batch: DataFrame, batch_id: int) -> DataFrame:
+    return batch.withColumn("pane", F.window("ts", "2 minutes").start)
 
 
 def category_sentiment_by_window(spark: SparkSession, folder: str, max_files: int | None = None,
                                  run_root: str | None = None) -> DataFrame:
     """Mean comment sentiment per subreddit in 2-minute windows of a stream."""
-    run = StreamRun.at(spark, "category_sentiment_stream", run_root)
-
     def report(scored: DataFrame) -> DataFrame:
         cats = scored.withColumnRenamed("subreddit", "category")
         return tumbling_agg(cats, "ts", "2 minutes", ["category"],
                             [F.count("sentiment").alias("scored"), F.avg("sentiment").alias("mean_sentiment")])
 
-    rows = _stream(spark, folder, ("subreddit", "body"), max_files)
-    return run_windowed_report(spark, "category_sentiment_stream", rows,
-                               scored_batches(spark, folder, run, keep=("subreddit",)),
-                               report, window=TUMBLE, run_root=run.root)
+    return run_windowed_report(spark, "category_sentiment_stream", _scored(spark, folder, ["subreddit"], max_files),
+                               _by_window, report, window=TUMBLE, run_root=run_root)
 
 
 def label_counts_by_window(spark: SparkSession, folder: str, max_files: int | None = None,
                            run_root: str | None = None) -> DataFrame:
     """Comments per sentiment label in 2-minute windows of a stream."""
-    run = StreamRun.at(spark, "label_counts_stream", run_root)
-
     def report(scored: DataFrame) -> DataFrame:
         labelled = scored.withColumn("label", sentiment_label("sentiment"))
         return tumbling_agg(labelled, "ts", "2 minutes", ["label"], [F.count(F.lit(1)).alias("n")])
 
-    rows = _stream(spark, folder, ("body",), max_files)
-    return run_windowed_report(spark, "label_counts_stream", rows, scored_batches(spark, folder, run),
-                               report, window=TUMBLE, run_root=run.root)
+    return run_windowed_report(spark, "label_counts_stream", _scored(spark, folder, [], max_files),
+                               _by_window, report, window=TUMBLE, run_root=run_root)
 
 
 def sentiment_feed(spark: SparkSession, folder: str, pattern: str | None = None,
                    topics=("comments.live", "comments.backfill"), max_files: int | None = None,
                    run_root: str | None = None) -> DataFrame:
-    """Distinct live comments of both topics, scored through SQL, most
-    positive first.
-
-    Each micro batch extends the correction table, registers
-    ``Sentiment(text)`` over it and selects the batch's distinct
-    (ts, subreddit, body) rows through SQL over a view of the batch. The
-    score depends on the body alone, so the union of the batches' rows,
-    made distinct, is the feed over all comments.
-    """
-    from commentstream.operators.filters import filter_regex, live_body, named_author
-    from commentstream.sources.topics import read_topic
-    from commentstream.streaming.runner import read_output, run_available
+    """Distinct live comments of both topics with their score, most positive first.
 
+    Each micro batch stores its distinct (ts, subreddit, body) rows; the score
+    depends on the body alone, so the distinct rows of all batches are the feed
+    over all comments.
+    """
     run = StreamRun.at(spark, "sentiment_feed" if pattern is None else "keyword_sentiment_feed", run_root)
-    dictionary = read_table(spark, folder, "spelling_dictionary")
-    lexicon = Lexicon(read_table(spark, folder, "sentiment_lexicon"))
-    store = CorrectionStore(spark, f"{run.root}/corrections", dictionary)
-    spark.createDataFrame([], CORRECTION_SCHEMA).drop("batch_id") \
-        .write.mode("overwrite").parquet(f"{store.root}/batch_id=-1")
-
+    register_sentiment_function(spark, folder)
     topic = read_topic(spark, folder, streaming=True, topics=topics, max_files_per_trigger=max_files)
     c = parse_comments(topic, fields=("subreddit", "body", "author"))
     kept = c.where(F.col("ts").isNotNull() & named_author("exact") & live_body("exact", drop_empty=False))
@@ -147,14 +82,8 @@ def sentiment_feed(spark: SparkSession, folder: str, pattern: str | None = None,
         kept = filter_regex(kept, pattern)
 
     def score(batch: DataFrame, batch_id: int) -> DataFrame:
-        session = batch.sparkSession
-        rows = batch.select("ts", "subreddit", "body").distinct()
-        store.extend(rows.select("body"), batch_id)
-        model = SentimentModel(None, dictionary, lexicon, correction_table=store.table(before=batch_id + 1))
-        model.register(session, "Sentiment")
-        rows.createOrReplaceTempView("feed_batch")
-        return session.sql("SELECT ts, subreddit, body, Sentiment(body) AS se_val FROM feed_batch")
+        batch.select("ts", "subreddit", "body").distinct().createOrReplaceTempView("feed_batch")
+        return batch.sparkSession.sql("SELECT ts, subreddit, body, Sentiment(body) AS se_val FROM feed_batch")
 
     run_available(kept, run, "append", transform=score)
-    feed = read_output(spark, run).distinct()
-    return feed.orderBy(F.col("se_val").desc_nulls_last())
+    return read_output(spark, run).distinct().orderBy(F.col("se_val").desc_nulls_last())

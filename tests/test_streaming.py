@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from commentstream.plans import comments, courses, io, sentiment, text, windows
 from commentstream.sources.tables import read_table
 from commentstream.streaming import jobs
+from commentstream.streaming import sentiment as streamed_sentiment
 from conftest import folders, normalise
 
 PAIRS = [
@@ -22,8 +23,8 @@ PAIRS = [
     (jobs.sentiment_feed_stream, sentiment.sentiment_feed),
     (jobs.dedupe_comments_by_id, comments.dedupe_comments_by_id),
     (jobs.distinct_comments, comments.distinct_comments),
-    (jobs.category_sentiment_by_window, sentiment.category_sentiment_by_window),
-    (jobs.label_counts_by_window, sentiment.label_counts_by_window),
+    (streamed_sentiment.category_sentiment_by_window, sentiment.category_sentiment_by_window),
+    (streamed_sentiment.label_counts_by_window, sentiment.label_counts_by_window),
 ]
 
 
