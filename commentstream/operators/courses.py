@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentstream.operators.joins import join_lookup
-from commentstream.operators.windows import sliding_sum, top_k_per_window, tumbling_agg
+from commentstream.operators.windows import pane_sums, spread_panes, top_k_per_window, tumbling_agg
 
 SECONDS_PER_VIEW = 5
 
@@ -46,8 +46,18 @@ def watch_time_sliding(named_views: DataFrame, ts: str = "viewed_at", k: int = 5
                        size: str = "60 minutes", slide: str = "1 minute",
                        seconds: int = SECONDS_PER_VIEW) -> DataFrame:
     """Courses ranked by seconds watched in each sliding window."""
-    sums = sliding_sum(named_views, ts, size, slide, ["course_name"],
-                       value=F.lit(seconds), name="seconds_watched")
+    return rank_watch_panes(watch_panes(named_views, ts, slide, seconds), k, size, slide)
+
+
+def watch_panes(named_views: DataFrame, ts: str = "viewed_at", slide: str = "1 minute",
+                seconds: int = SECONDS_PER_VIEW) -> DataFrame:
+    """Seconds watched per course and pane of length ``slide``."""
+    return pane_sums(named_views, ts, slide, ["course_name"], F.lit(seconds))
+
+
+def rank_watch_panes(panes: DataFrame, k: int = 50, size: str = "60 minutes", slide: str = "1 minute") -> DataFrame:
+    """The ``k`` most watched courses of each sliding window, from its panes."""
+    sums = spread_panes(panes, size, slide, ["course_name"], name="seconds_watched")
     order = [F.col("seconds_watched").desc(), F.col("course_name").asc_nulls_last()]
     return top_k_per_window(sums, order, k)
 

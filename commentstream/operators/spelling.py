@@ -49,7 +49,7 @@ def _deletions(word: Column) -> Column:
     positions = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
 
     def drop(w, i):
-        return F.concat(F.substring(w, 1, i - 1), F.substring(w, i + 1, 1 << 20))
+        return F.concat(F.substring(w, 1, i - 1), F.substr(w, i + 1))
 
     ones = F.transform(positions, lambda i: drop(word, i))
     twos = F.flatten(F.transform(positions, lambda i: F.transform(
@@ -84,7 +84,7 @@ def corrections(flagged: DataFrame, dictionary: DataFrame,
 def _cased(original: Column, correction: Column) -> Column:
     """The correction, with its first letter upper-cased when the token's is."""
     return F.when(F.substring(original, 1, 1).rlike("^[A-Z]$"),
-                  F.concat(F.upper(F.substring(correction, 1, 1)), F.substring(correction, 2, 1 << 20))
+                  F.concat(F.upper(F.substring(correction, 1, 1)), F.substr(correction, F.lit(2)))
                   ).otherwise(correction)
 
 

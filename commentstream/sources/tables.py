@@ -86,15 +86,17 @@ def stream_lines(spark: SparkSession, path: str | None = None, host: str | None
     return spark.readStream.text(path).withColumnRenamed("value", "line")
 
 
+SMALL_SCAN = 8  # splits; with Spark's default split size such a scan holds at most 1 GB
+
+
 def balance(frame: DataFrame) -> DataFrame:
-    """Spreads a batch scan that yields fewer partitions than the session has
-    cores, so that per-row work (JSON parsing, regular expressions) runs on
-    all of them. Such a scan comes from few, small files; a large input
-    already has at least one split per core and is returned unchanged, so no
-    large shuffle is ever added."""
+    """Spreads a small batch scan over the session's cores, so that per-row
+    work (JSON parsing, regular expressions) does not run in one or two tasks.
+    Scans of ``SMALL_SCAN`` splits or more are never shuffled, however many
+    cores the cluster has."""
     if frame.isStreaming:
         return frame
-    cores = frame.sparkSession.sparkContext.defaultParallelism
+    cores = min(SMALL_SCAN, frame.sparkSession.sparkContext.defaultParallelism)
     if frame.rdd.getNumPartitions() < cores:
         return frame.repartition(cores)
     return frame

@@ -67,14 +67,17 @@ def publish(frame: DataFrame, value: str, target: str, topic: str, key: str | No
     null key) as the message key.
 
     ``fmt="kafka"`` writes to Kafka with the caller's options; otherwise
-    messages are appended to the Parquet topic folder ``target``, with
-    ``extra`` columns kept beside the payload.
+    messages are appended to the Parquet topic folder ``target`` with a full
+    envelope, so ``read_topic`` can consume them, and with the ``extra``
+    columns beside it.
     """
     key_col = F.col(key).cast("binary") if key else F.lit(None).cast("binary")
     if fmt == "kafka":
         (frame.select(key_col.alias("key"), F.col(value).cast("string").alias("value"))
          .write.format("kafka").options(**(options or {})).option("topic", topic).save())
         return
-    (frame.select(*extra, F.lit(topic).alias("topic"), key_col.alias("msg_key"),
-                  F.col(value).alias("msg_value"))
+    sent = frame.select(*extra, F.lit(topic).alias("topic"), F.spark_partition_id().alias("topic_partition"),
+                        F.monotonically_increasing_id().alias("msg_offset"), key_col.alias("msg_key"),
+                        F.col(value).alias("msg_value"), F.current_timestamp().alias("broker_ts"))
+    (sent.withColumn("msg_id", F.xxhash64("topic", "topic_partition", "msg_offset", "broker_ts"))
      .write.mode("append").parquet(target))

@@ -3,7 +3,8 @@
 Each ``*_job`` function takes a streaming DataFrame and a ``StreamRun`` and
 processes what the source holds; each query function of ``(spark, folder)``
 streams the folder's tables through its job and returns the job's durable
-result as a batch DataFrame. The transformations are the batch operators of
+result as a batch DataFrame. Its ``run_root`` is the folder of an earlier run to
+resume, or a ``StreamRun`` that also sets a trigger and a target. The transformations are the batch operators of
 ``commentstream.operators``, so a stream's final result equals the batch
 result over the same rows.
 """
@@ -92,8 +93,18 @@ def log_levels_sliding(spark: SparkSession, folder: str, max_files: int | None =
         window=timedelta(minutes=2), run_root=run_root)
 
 
-def likes_by_category_watermarked(spark: SparkSession, folder: str,
-                                  delay: str = "10 minutes") -> DataFrame:
+def watch_time_sliding(spark: SparkSession, folder: str, max_files: int | None = None,
+                       run_root: str | None = None) -> DataFrame:
+    """Courses ranked by seconds watched per sliding hour, maintained as views stream in."""
+    views = stream_table(spark, folder, "course_views", max_files_per_trigger=max_files)
+    named = courses.lookup_course_names(views, read_table(spark, folder, "courses"))
+    return run_windowed_report(spark, "watch_time_sliding", named.select("viewed_at", "course_name"),
+                               lambda batch, _: courses.watch_panes(batch), courses.rank_watch_panes,
+                               run_root=run_root)
+
+
+def likes_by_category_watermarked(spark: SparkSession, folder: str, delay: str = "10 minutes",
+                                  run_root: str | None = None) -> DataFrame:
     """Likes per subreddit in 2-minute windows, in append mode.
 
     A window is emitted once the watermark (latest event time seen minus
@@ -103,7 +114,7 @@ def likes_by_category_watermarked(spark: SparkSession, folder: str,
     c = parse_comments(topic_stream(spark, folder), fields=("subreddit", "ups"))
     watermarked = c.where(F.col("ts").isNotNull()).withWatermark("ts", delay)
     report = leaderboards.likes_by_category(watermarked)
-    return append_stream(spark, "likes_by_category_watermarked", report)
+    return append_stream(spark, "likes_by_category_watermarked", report, run_root)
 
 
 def dedupe_comments_by_id(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
@@ -175,16 +186,16 @@ def read_topic_stream(spark: SparkSession, folder: str, run_root: str | None = N
     return append_stream(spark, "read_topic", decode_messages(topic_stream(spark, folder)), run_root)
 
 
-def union_topics(spark: SparkSession, folder: str) -> DataFrame:
+def union_topics(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
     """The live and backfill topics read as one stream; duplicates stay."""
     stream = decode_messages(topic_stream(spark, folder, topics=COMMENT_TOPICS), with_topic=True)
-    return append_stream(spark, "union_topics", stream)
+    return append_stream(spark, "union_topics", stream, run_root)
 
 
-def read_log_stream(spark: SparkSession, folder: str) -> DataFrame:
+def read_log_stream(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
     """Server log lines as a stream, unchanged."""
     return append_stream(spark, "read_log_stream",
-                         stream_table(spark, folder, "server_log").select("line_id", "line"))
+                         stream_table(spark, folder, "server_log").select("line_id", "line"), run_root)
 
 
 def read_comment_dump(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -241,9 +252,10 @@ def archive_raw_messages(spark: SparkSession, folder: str, run_root: str | None
     return read_output(spark, run)
 
 
-def archive_comment_field(spark: SparkSession, folder: str, field: str = "author") -> DataFrame:
+def archive_comment_field(spark: SparkSession, folder: str, field: str = "author",
+                          run_root: str | None = None) -> DataFrame:
     """One document ``{key: <field>}`` per valid message of the stream."""
-    run = StreamRun.new(spark, "archive_comment_field")
+    run = StreamRun.at(spark, "archive_comment_field", run_root)
 
     def keyed(batch: DataFrame, batch_id: int) -> DataFrame:
         # One parse per message gives both the verdict and the chosen field.
@@ -285,16 +297,18 @@ def enrich_and_store(spark: SparkSession, folder: str,
 
 # ---- sentiment feeds ------------------------------------------------------
 
-def sentiment_feed_stream(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
+def sentiment_feed_stream(spark: SparkSession, folder: str, pattern: str | None = None,
+                          run_root: str | None = None) -> DataFrame:
     """The sentiment feed over both comment topics read as one stream, scored
     through the SQL function ``Sentiment`` (see ``streaming.sentiment``)."""
     from commentstream.streaming.sentiment import sentiment_feed
 
-    return sentiment_feed(spark, folder, pattern, COMMENT_TOPICS)
+    return sentiment_feed(spark, folder, pattern, COMMENT_TOPICS, run_root=run_root)
 
 
-def keyword_sentiment_feed(spark: SparkSession, folder: str, pattern: str = "zorvex|vantrix") -> DataFrame:
-    return sentiment_feed_stream(spark, folder, pattern)
+def keyword_sentiment_feed(spark: SparkSession, folder: str, pattern: str = "zorvex|vantrix",
+                           run_root: str | None = None) -> DataFrame:
+    return sentiment_feed_stream(spark, folder, pattern, run_root)
 
 
 # ---- reference SQL (DuckDB) for the streamed results ----------------------

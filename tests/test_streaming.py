@@ -20,6 +20,7 @@ PAIRS = [
     (jobs.trending_words, windows.trending_words),
     (jobs.watch_time_tumbling, courses.watch_time_tumbling),
     (jobs.log_levels_sliding, text.log_levels_sliding),
+    (jobs.watch_time_sliding, courses.watch_time_sliding),
     (jobs.sentiment_feed_stream, sentiment.sentiment_feed),
     (jobs.dedupe_comments_by_id, comments.dedupe_comments_by_id),
     (jobs.distinct_comments, comments.distinct_comments),
