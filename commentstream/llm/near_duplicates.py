@@ -11,7 +11,11 @@ class throughout, so copies never multiply the work.
 Candidates are confirmed in two passes: first the closest few of each document,
 then all others whose two documents the first pass has not joined already. The
 components are those of all candidates, yet a crowded region of similar texts
-costs little more than a chain through it.
+costs little more than a chain through it. Many variants of one template can be
+closer to it than to each other, and too many to stand beside it. So the second
+pass also compares documents that have unlinked neighbours with the centre of
+each region they lie in: the document that shares whole prefixes most often, as
+a template does with its variants.
 
 Defined results for odd input: a null or blank text has no shingles and is
 linked with nothing; a text of fewer than five words is one shingle; rows
@@ -37,6 +41,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 TREES, DEPTH = 10, 8
 WINDOW = 8  # neighbours looked at on each side
+REGION_DEPTH = 2  # equal MinHash values, from the start of an order, that make a region
 CLOSEST = 2  # candidates of one order that the first pass confirms; the second takes the rest
 AGREEMENT = 0.7  # share of equal sketch bits; at 80 % similarity 90 % are expected, at none half
 
@@ -172,15 +177,43 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         "similar").select("a", "b")
 
 
-def _joined(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _to_centres(unsettled: DataFrame, joined: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of each ``unsettled`` id with the centre of every region it lies in.
+
+    Centres are sought among these documents and the ``joined`` ones.
+    """
+    about = stored(unsettled.withColumn("unsettled", F.lit(True)).join(
+        joined.select(F.col("node").alias("id")).distinct(), "id", "full"), "region_members")
+    prefixes = F.array(*(F.substring("signature", 1 + 4 * DEPTH * tree, 4 * DEPTH) for tree in range(TREES)))
+    members = stored(
+        mark(classes, F.col("id"), key_bitmap(about), "needed").where("needed").join(about, "id")
+        .select("id", "unsettled", F.posexplode(prefixes).alias("tree", "prefix")), "regions")
+    sharing = members.groupBy("tree", "prefix").agg(F.count("*").alias("n_sharing")).where("n_sharing > 1")
+    central = members.join(sharing, ["tree", "prefix"]).groupBy("id").agg(F.sum("n_sharing").alias("n_shared"))
+    region = F.substring("prefix", 1, 4 * REGION_DEPTH).alias("region")
+    centres = members.join(central, "id").groupBy("tree", region).agg(
+        F.max_by("id", F.struct("n_shared", -F.col("id"))).alias("centre"))
+    return members.where("unsettled").select("id", "tree", region).join(centres, ["tree", "region"]).where(
+        "id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+
+
+def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """The pairs whose documents are in different components of ``joined``."""
+    left = joined.select(F.col("node").alias("a"), F.col("component").alias("of_a"))
+    right = joined.select(F.col("node").alias("b"), F.col("component").alias("of_b"))
+    return pairs.join(left, "a", "left").join(right, "b", "left").where(
+        F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).drop("of_a", "of_b")
+
+
+def _joined(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` over all candidate pairs that are similar enough."""
     first = stored(components(_confirmed(pairs.where("closest").select("a", "b"), texts, percent)), "components")
-    left = first.select(F.col("node").alias("a"), F.col("component").alias("of_a"))
-    right = first.select(F.col("node").alias("b"), F.col("component").alias("of_b"))
-    apart = pairs.where("not closest").join(left, "a", "left").join(right, "b", "left").where(
-        F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    further = _confirmed(stored(apart, "further_candidates"), texts, percent)
-    return components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(further))
+    apart = stored(_apart(pairs, first), "apart")
+    unsettled = apart.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    further = apart.where("not closest").select("a", "b").unionByName(
+        _apart(_to_centres(unsettled, first, classes), first)).distinct()
+    confirmed = _confirmed(stored(further, "further_candidates"), texts, percent)
+    return components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(confirmed))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -199,7 +232,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      .select("set_key", "first.*"), "classes")
 
     pairs = stored(_candidates(classes.select("id", "signature")), "candidates")
-    linked = _joined(pairs, texts, percent)
+    linked = _joined(pairs, classes.select("id", "signature"), texts, percent)
     # The recoded key lets adaptive execution split a class that very many documents share.
     key = F.hex("set_key").alias("key")
     component = classes.join(linked, F.col("id") == F.col("node"), "left").select(

@@ -299,6 +299,19 @@ def test_near_duplicates_against_all_pairs(spark, odd, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_variants_of_a_template_join_through_it(spark):
+    draw = random.Random(12)
+    template = [f"w{i}" for i in range(100)]
+    texts = [(0, " ".join(template))]
+    for doc_id in range(1, 1500):  # 88 per cent similar to the template, mostly 79 to each other
+        words = list(template)
+        words[draw.randrange(10, 90)] = f"v{doc_id}"
+        words[0] = f"u{doc_id}"
+        texts.append((doc_id, " ".join(words)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert near_duplicates.near_duplicates(docs, percent=85).where("component_id <> 0").count() == 0
+
+
 def test_near_vectors_against_all_pairs(spark):
     draw = np.random.default_rng(8)
     centres = draw.normal(size=(60, 16))
