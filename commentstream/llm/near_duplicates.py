@@ -4,8 +4,9 @@ A document is the set of its five-word shingles. Each tree of the forest is a
 sorted order of all documents by a sequence of MinHash values. Documents with
 the longest common prefix stand next to each other there, whatever its length:
 crowded regions are compared at greater depth than sparse ones, without a
-bucket size to choose. Neighbours whose one-bit sketches agree are candidates,
-and the full shingle sets confirm every link. Documents with equal sets are one
+bucket size to choose. Neighbours whose sketches (four bits of each MinHash)
+agree well enough for the wanted similarity are candidates, and the full
+shingle sets confirm every link. Documents with equal sets are one
 class throughout, so copies never multiply the work.
 
 Candidates are confirmed in two passes: first the closest few of each document,
@@ -43,7 +44,8 @@ TREES, DEPTH = 10, 8
 WINDOW = 8  # neighbours looked at on each side
 REGION_DEPTH = 2  # equal MinHash values, from the start of an order, that make a region
 CLOSEST = 2  # candidates of one order that the first pass confirms; the second takes the rest
-AGREEMENT = 0.7  # share of equal sketch bits; at 80 % similarity 90 % are expected, at none half
+SKETCH_BITS = 4  # of each MinHash
+DEVIATIONS = 5  # a pair is a candidate unless its sketches agree this far below what is expected
 
 _RANDOM = np.random.default_rng(11)
 _PLACE = _RANDOM.integers(0, 1 << 63, SHINGLE_WORDS, np.uint64) | np.uint64(1)
@@ -74,6 +76,13 @@ def min_hashes(members: np.ndarray) -> np.ndarray:
     return least
 
 
+def least_agreement(percent: int) -> float:
+    """The share of equal sketch values that a pair of ``percent`` similarity all but surely reaches."""
+    similarity = percent / 100
+    expected = similarity + (1 - similarity) / (1 << SKETCH_BITS)
+    return expected - DEVIATIONS * (expected * (1 - expected) / (TREES * DEPTH)) ** 0.5
+
+
 def _describe(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     sizes, keys, signatures = [], [], []
     for text in batch.column("body"):
@@ -88,7 +97,7 @@ def _describe(batch: pa.RecordBatch) -> dict[str, pa.Array]:
 PAIRS = "a long, b long, closest boolean, tree int, prefix binary, sketch binary"
 
 
-def _neighbours(borders: bool):
+def _neighbours(agreement: float, borders: bool):
     """Candidate pairs of one sorted partition; with ``borders``, also its first and last rows.
 
     A pair row has both ids; a border row has one id and its sort keys.
@@ -98,11 +107,12 @@ def _neighbours(borders: bool):
     def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, tree = rows["id"].to_numpy(), rows["tree"].to_numpy()
         first = np.array([prefix[:4] for prefix in rows["prefix"].to_pylist()])
-        bits = np.unpackbits(np.array([list(sketch) for sketch in rows["sketch"].to_pylist()], np.uint8), axis=1)
+        packed = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        sketch = np.concatenate([packed >> 4, packed & 15], axis=1)
         taken, found, closest = np.zeros(len(ids), int), [], []
         for step in range(1, min(WINDOW, len(ids) - 1) + 1):
             at = np.flatnonzero((first[step:] == first[:-step]) & (tree[step:] == tree[:-step]))
-            at = at[(bits[at] == bits[at + step]).mean(axis=1) >= AGREEMENT]
+            at = at[(sketch[at] == sketch[at + step]).mean(axis=1) >= agreement]
             closest.append(taken[at] < CLOSEST)
             taken[at] += 1
             found.append(np.stack([ids[at], ids[at + step]]))
@@ -131,7 +141,7 @@ def _neighbours(borders: bool):
     return run
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
+def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs of neighbours over all sorted orders of ``id`` and ``signature``.
 
     ``closest`` marks those among the closest candidates of a document in any order.
@@ -140,18 +150,20 @@ def _candidates(classes: DataFrame) -> DataFrame:
     prefixes = F.array(*(F.substring("signature", 1 + size * tree, size) for tree in range(TREES)))
 
     def sketch(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        low = np.array([np.frombuffer(s, ">u4") & 1 for s in batch.column("signature").to_pylist()], np.uint8)
-        return {"sketch": pa.array([row.tobytes() for row in np.packbits(low, axis=1)], pa.binary())}
+        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u4").reshape(len(batch), -1)
+        low = (values & 15).astype(np.uint8)
+        return {"sketch": pa.array([row.tobytes() for row in low[:, ::2] << 4 | low[:, 1::2]], pa.binary())}
 
     rows = with_columns(classes, "sketch binary", sketch).select(
         "id", "sketch", F.posexplode(prefixes).alias("tree", "prefix"))
     partitions = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(partitions, "tree", "prefix").sortWithinPartitions("tree", "prefix", "id")
-    found = stored(ordered.mapInArrow(_neighbours(borders=True), PAIRS), "neighbours")
+    agreement = least_agreement(percent)
+    found = stored(ordered.mapInArrow(_neighbours(agreement, borders=True), PAIRS), "neighbours")
     # Neighbours that a partition border separates: a few rows for each partition, sorted once more.
     borders = found.where("b is null").select(F.col("a").alias("id"), "sketch", "tree", "prefix")
     across = borders.distinct().repartition(1).sortWithinPartitions("tree", "prefix", "id").mapInArrow(
-        _neighbours(borders=False), PAIRS)
+        _neighbours(agreement, borders=False), PAIRS)
     return found.where("b is not null").unionByName(across).where("a <> b").groupBy("a", "b").agg(
         F.max("closest").alias("closest"))
 
@@ -231,7 +243,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = stored(linkable.groupBy("set_key").agg(F.min(F.struct("id", "signature")).alias("first"))
                      .select("set_key", "first.*"), "classes")
 
-    pairs = stored(_candidates(classes.select("id", "signature")), "candidates")
+    pairs = stored(_candidates(classes.select("id", "signature"), percent), "candidates")
     linked = _joined(pairs, classes.select("id", "signature"), texts, percent)
     # The recoded key lets adaptive execution split a class that very many documents share.
     key = F.hex("set_key").alias("key")
