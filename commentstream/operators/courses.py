@@ -84,3 +84,23 @@ def course_view_counts(views: DataFrame, chapters: DataFrame, titles: DataFrame)
         F.count_distinct("user_id").alias("viewers"))
     named = join_lookup(per_course, titles.select("course_id", "title"), "course_id", "left")
     return named.select("course_id", "title", "viewers", "views")
+
+
+def course_completion(views: DataFrame, chapters: DataFrame, titles: DataFrame) -> DataFrame:
+    """Viewers per course, the mean share of its chapters they viewed, and how many viewed all.
+
+    The ranking compares exact decimal quotients, so equal fractions tie; it
+    runs over one row per course.
+    """
+    sizes = chapters.groupBy("course_id").agg(F.count("*").alias("n_chapters"))
+    per_viewer = (join_lookup(views.select("user_id", "chapter_id").distinct(),
+                              chapters.select("chapter_id", "course_id"), "chapter_id", "inner")
+                  .groupBy("course_id", "user_id").agg(F.count("*").alias("seen")))
+    per_course = join_lookup(per_viewer, sizes, "course_id", "inner").groupBy("course_id", "n_chapters").agg(
+        F.count("*").alias("viewers"), F.sum("seen").alias("seen"),
+        F.count_if(F.col("seen") == F.col("n_chapters")).alias("finishers"))
+    whole = F.col("viewers") * F.col("n_chapters")
+    exact = F.col("seen").cast("decimal(18,0)") / whole.cast("decimal(18,0)")
+    named = join_lookup(per_course, titles.select("course_id", "title"), "course_id", "left")
+    return named.select("course_id", "title", "viewers", (F.col("seen") / whole).alias("completion"), "finishers",
+                        F.row_number().over(Window.orderBy(exact.desc(), "course_id")).alias("rank"))

@@ -9,7 +9,7 @@ Sliding top lists use panes (see ``windows``) and rank per window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentstream.functions.text import strip_newlines, words
@@ -50,16 +50,27 @@ def downvoted_authors(comments: DataFrame, per_author: bool = False,
     return out.select("window_start", "window_end", "author", "dislikes")
 
 
-def rising_comments(comments: DataFrame, above: int = 50, size: str = TUMBLING) -> DataFrame:
-    """Distinct live comments scoring above ``above`` per window, line feeds
-    removed after deduplication."""
+def rising_bodies(comments: DataFrame, above: int = 50, size: str = TUMBLING) -> DataFrame:
+    """Distinct live comments scoring above ``above`` per window, bodies unchanged."""
     kept = comments.where(vote_bounds("score", above=above) & named_author("exact")
                           & live_body("exact", drop_empty=True))
-    distinct = tumbling_agg(kept, "ts", size, ["score", "author", "subreddit", "body"], [])
-    return distinct.select("window_start", "window_end", "score", "author", "subreddit",
+    return tumbling_agg(kept, "ts", size, ["score", "author", "subreddit", "body"], [])
+
+
+def rising_comments(comments: DataFrame, above: int = 50, size: str = TUMBLING) -> DataFrame:
+    """``rising_bodies`` with line feeds removed after deduplication."""
+    return rising_bodies(comments, above, size).select("window_start", "window_end", "score", "author", "subreddit",
                            strip_newlines("body").alias("message"))
 
 
+def highest_rising(rising: DataFrame, rows: int) -> DataFrame:
+    """The ``rows`` highest-scoring of distinct ``rising_bodies``, numbered by ``rank``."""
+    order = [F.col("score").desc(), *(F.col(name).asc_nulls_last() for name in (
+        "window_start", "author", "subreddit", "message", "body"))]
+    first = rising.withColumn("message", strip_newlines("body")).orderBy(*order).limit(rows)
+    return first.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
 def category_panes(comments: DataFrame) -> DataFrame:
     """``pane, category, part``: comments per one-minute pane and subreddit."""
     cats = comments.where(F.col("subreddit").isNotNull()).withColumnRenamed("subreddit", "category")

@@ -109,3 +109,22 @@ WITH v AS (SELECT DISTINCT user_id, chapter_id FROM chapter_views)
 SELECT ch.course_id, t.title, count(DISTINCT v.user_id) AS viewers, count(*) AS views
 FROM v JOIN chapters ch USING (chapter_id) LEFT JOIN course_titles t USING (course_id)
 GROUP BY ALL"""
+
+
+def course_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """Courses ranked by how much of them their viewers watch."""
+    return courses.course_completion(*load_viewing_tables(spark, folder))
+
+
+COURSE_COMPLETION_SQL = """
+WITH seen AS (
+  SELECT course_id, user_id, count(*) AS n
+  FROM (SELECT DISTINCT user_id, chapter_id FROM chapter_views) JOIN chapters USING (chapter_id) GROUP BY ALL),
+sizes AS (SELECT course_id, count(*) AS size FROM chapters GROUP BY ALL),
+totals AS (
+  SELECT course_id, count(*) AS viewers, CAST(sum(n) AS DOUBLE) / (count(*) * any_value(size)) AS completion,
+         count(*) FILTER (n = size) AS finishers
+  FROM seen JOIN sizes USING (course_id) GROUP BY course_id)
+SELECT course_id, title, viewers, completion, finishers,
+       CAST(row_number() OVER (ORDER BY completion DESC, course_id) AS INTEGER) AS rank
+FROM totals LEFT JOIN course_titles USING (course_id)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from commentstream.functions.text import log_event_time, log_level
-from commentstream.operators import aggregates, words
+from commentstream.operators import aggregates, subtitles, words
 from commentstream.operators.windows import sliding_sum
 from commentstream.plans.common import table
 
@@ -92,3 +92,26 @@ slid AS (
   FROM timed, range(0, 60) r(k) WHERE ts IS NOT NULL
 )
 SELECT window_start, window_end, level, count(*) AS n FROM slid GROUP BY ALL"""
+
+
+def subtitle_cues(spark: SparkSession, folder: str) -> DataFrame:
+    """Timed cues of the subtitle corpus, so that spoken text can be found by time."""
+    return subtitles.subtitle_cues(table(spark, folder, "subtitle_lines"))
+
+
+SUBTITLE_CUES_SQL = """
+WITH marked AS (
+  SELECT line_no, line, regexp_full_match(
+      line, '[0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3} --> [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}') AS timing
+  FROM subtitle_lines),
+grouped AS (
+  SELECT *, count(*) FILTER (timing OR line = '') OVER (ORDER BY line_no) AS part FROM marked),
+cues AS (
+  SELECT max(line_no) FILTER (timing) AS line_no, max(line) FILTER (timing) AS t,
+         coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT timing), '') AS text
+  FROM grouped GROUP BY part HAVING bool_or(timing))
+SELECT line_no,
+       ((t[1:2]::BIGINT * 60 + t[4:5]::BIGINT) * 60 + t[7:8]::BIGINT) * 1000 + t[10:12]::BIGINT AS start_ms,
+       ((t[18:19]::BIGINT * 60 + t[21:22]::BIGINT) * 60 + t[24:25]::BIGINT) * 1000 + t[27:29]::BIGINT AS end_ms,
+       text
+FROM cues"""

@@ -23,8 +23,9 @@ from commentstream.operators import courses, leaderboards
 from commentstream.operators.filters import live_body, named_author, filter_regex
 from commentstream.operators.parsing import ENVELOPE_COLUMNS, parse_comments, parse_texts, with_validity
 from commentstream.plans.common import FIELDS_SQL, with_comments
+from commentstream.session import run_folder
 from commentstream.sources.tables import read_table, stream_table
-from commentstream.sources.topics import decode_messages, read_topic
+from commentstream.sources.topics import decode_messages, publish, read_topic
 from commentstream.streaming.runner import StreamRun, read_output, run_available
 from commentstream.streaming.windows import run_windowed_report
 
@@ -68,6 +69,50 @@ def rising_comments(spark: SparkSession, folder: str, run_root: str | None = Non
         .orderBy(F.col("score").desc())
 
 
+RISING_SCHEMA = ("window_start timestamp, window_end timestamp, score int, author string, subreddit string, "
+                 "body string, message string, rank int")
+
+
+def live_rising_report(spark: SparkSession, folder: str, rows: int = 15, max_files: int | None = None,
+                       run_root: str | None = None) -> DataFrame:
+    """The ``rows`` highest-scoring rising comments so far, replaced on every trigger.
+
+    Each trigger ranks its own rising comments with those of the report before,
+    so nothing but the report is kept. Returns the last report.
+    """
+    run = StreamRun.at(spark, "live_rising_report", run_root)
+    if not run.to_files:
+        raise ValueError("the report reads its last version back and needs a file format")
+    c = parse_comments(topic_stream(spark, folder, max_files=max_files),
+                       fields=("score", "author", "subreddit", "body"))
+
+    def renew(batch: DataFrame, batch_id: int) -> DataFrame:
+        rising = leaderboards.rising_bodies(batch)
+        if batch_id:
+            before = spark.read.format(run.fmt).schema(RISING_SCHEMA).load(f"{run.output}/batch_id={batch_id - 1}")
+            rising = rising.unionByName(before.select(*rising.columns)).distinct()
+        return leaderboards.highest_rising(rising, rows)
+
+    run_available(c, run, "append", transform=renew)
+    schema = spark.createDataFrame([], RISING_SCHEMA).schema
+    return read_output(spark, run, schema, "complete").select(
+        "rank", "window_start", "window_end", "score", "author", "subreddit", "message").orderBy("rank")
+
+
+def replay_dump_through_topic(spark: SparkSession, folder: str, topic_root: str | None = None,
+                              run_root: str | None = None) -> DataFrame:
+    """Publishes the comment dump to a topic and sums likes per subreddit from what a stream consumes there.
+
+    Every call publishes the dump of ``folder`` to the topic in ``topic_root`` (a
+    new one by default); with ``run_root`` the consumer goes on where it stopped.
+    """
+    topic_root = topic_root or run_folder(spark, "replay")
+    publish(read_table(spark, folder, "comment_dump"), "line", f"{topic_root}/replayed.parquet", "comments.replayed")
+    consumed = read_topic(spark, topic_root, "replayed", streaming=True)
+    likes = leaderboards.likes_by_category(parse_comments(consumed, fields=("subreddit", "ups")))
+    return complete_report(spark, "replay_dump_through_topic", likes, run_root)
+
+
 def watch_time_tumbling(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
     """Seconds watched per course in 2-minute windows of the view stream."""
     views = stream_table(spark, folder, "course_views")
@@ -325,3 +370,21 @@ ARCHIVE_RAW_MESSAGES_SQL = with_comments(
     "SELECT msg_id, topic, topic_partition, msg_offset, broker_ts, s AS document FROM valid")
 
 ARCHIVE_COMMENT_FIELD_SQL = with_comments("SELECT msg_id, j->>'author' AS key FROM valid")
+
+REPLAY_DUMP_THROUGH_TOPIC_SQL = f"""
+WITH comments AS ({READ_COMMENT_DUMP_SQL})
+SELECT make_timestamp(CAST(floor(epoch(ts) / 120) * 120 AS BIGINT) * 1000000) AS window_start,
+       make_timestamp(CAST(floor(epoch(ts) / 120) * 120 + 120 AS BIGINT) * 1000000) AS window_end,
+       subreddit AS category, CAST(sum(ups) AS BIGINT) AS likes
+FROM comments WHERE ts IS NOT NULL GROUP BY ALL"""
+
+LIVE_RISING_REPORT_SQL = with_comments("""
+SELECT CAST(row_number() OVER (ORDER BY score DESC, window_start, author, subreddit NULLS LAST, message) AS INTEGER)
+       AS rank, window_start, window_end, score, author, subreddit, message
+FROM (SELECT *, replace(body, chr(10), '') AS message FROM (
+  SELECT DISTINCT make_timestamp(CAST(floor(epoch(ts) / 120) * 120 AS BIGINT) * 1000000) AS window_start,
+         make_timestamp(CAST(floor(epoch(ts) / 120) * 120 + 120 AS BIGINT) * 1000000) AS window_end,
+         score, author, subreddit, body
+  FROM comments WHERE score > 50 AND ts IS NOT NULL AND author IS NOT NULL AND author <> '[deleted]'
+    AND body IS NOT NULL AND body <> '[deleted]' AND body <> ''))
+QUALIFY rank <= 15""")
