@@ -1,18 +1,21 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
 A bounded sample of the vectors serves as pivots, and each vector is described
-by its nearest ones in order. Inverted lists hold the vectors that name a pivot.
+by its nearest ones. Pivots keep a distance from each other: otherwise
+a large group of similar vectors would hold many of them, and its members would
+each name different ones. Inverted lists hold the vectors that name a pivot.
 Two vectors are compared in the lists they share: the number of shared pivots
 makes them a candidate, their cosine in double precision confirms the link, and
 only the smallest shared pivot's list counts it. Long lists are compared in
 blocks, so a group of any size is spread over many tasks, and a task returns
 link counts and group labels, never all pairs. Equal vectors are one class
-throughout.
+throughout. Vectors of each length have pivots of their own, or a single list if
+they are few.
 
-Defined results for odd input: vectors that are null, zero, of another length
-than most, or hold null or non-finite components are linked with nothing, as
-are rows without an id; rows that share an id share its component; labels and
-other columns have no effect.
+Defined results for odd input: vectors that are null, zero, or hold null or
+non-finite components are linked with nothing, as are rows without an id;
+vectors of different lengths are not linked; rows that share an id share its
+component; labels and other columns have no effect.
 """
 
 from __future__ import annotations
@@ -30,17 +33,44 @@ from commentstream.llm.links import components
 COSINE = 0.9
 PIVOTS_PER_ROOT = 4  # pivots for each unit of the square root of the number of vectors
 LEAST_PIVOTS = 64
+PIVOT_SPACING = 1.5  # least angle between two pivots, in multiples of the widest angle of a link
 NEAREST = 8  # pivots that describe a vector
 SHARED = 1  # pivots two vectors must share to be compared
+UNLISTED = -1  # in place of a pivot that is too far away to matter
 BLOCK_ROWS = 2048
 PAIRS_AT_ONCE = 1 << 17
 
 
-def _pivots(classes: DataFrame) -> np.ndarray:
-    """A fixed pseudo-random sample of unit vectors, growing with the square root of their number."""
-    size = max(LEAST_PIVOTS, PIVOTS_PER_ROOT * math.isqrt(classes.count()))
-    rows = classes.orderBy(F.xxhash64("id"), "id").limit(size).select("vector").collect()
-    return _unit(np.array([row.vector for row in rows], np.float64)) if rows else np.zeros((0, 1))
+def _spaced(vectors: np.ndarray, angle: float) -> np.ndarray:
+    """The unit vectors that are at least ``angle`` away from every earlier one that stays."""
+    near, kept = math.cos(min(angle, math.pi)), vectors[:0]
+    for at in range(0, len(vectors), 1024):
+        block = vectors[at:at + 1024]
+        block = block[(block @ kept.T <= near).all(axis=1)]
+        close, stays = block @ block.T > near, np.ones(len(block), bool)
+        for i in range(len(block)):
+            stays[i] = not (close[i, :i] & stays[:i]).any()
+        kept = np.concatenate([kept, block[stays]])
+    return kept
+
+
+def _pivots(classes: DataFrame, cosine: float) -> dict[int, tuple[int, np.ndarray]]:
+    """For each vector length, the number of its first pivot and its pivots.
+
+    They come from a fixed pseudo-random sample that grows with the square root
+    of the number of vectors. Up to one block of vectors shares a single pivot.
+    """
+    pivots, first = {}, 0
+    for length, count in classes.groupBy(F.size("vector").alias("length")).count().orderBy("length").collect():
+        chosen = np.ones((1, length))
+        if count > BLOCK_ROWS:
+            rows = classes.where(F.size("vector") == length).orderBy(F.xxhash64("id"), "id").limit(
+                max(LEAST_PIVOTS, PIVOTS_PER_ROOT * math.isqrt(count))).select("vector").collect()
+            chosen = _spaced(_unit(np.array([row.vector for row in rows], np.float64)),
+                             PIVOT_SPACING * math.acos(cosine))
+        pivots[length] = first, chosen
+        first += len(chosen)
+    return pivots
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -69,6 +99,7 @@ def _compare(cosine: float, shared: int):
         left, right = (np.flatnonzero(group["block"] == block) for block in (one, other))
         vectors = _unit(np.array(group["vector"].tolist(), np.float64))
         named = np.array(group["pivots"].tolist())
+        least = min(shared, named.shape[1])  # few vectors have fewer pivots
         copies, ids = group["copies"].to_numpy(), group["id"].to_numpy()
         a, b = np.nonzero(vectors[left] @ vectors[right].T >= cosine)
         a, b = left[a], right[b]
@@ -76,9 +107,9 @@ def _compare(cosine: float, shared: int):
         counted = np.zeros(len(a), bool)
         for at in range(0, len(a), PAIRS_AT_ONCE):
             mine, theirs = named[a[at:at + PAIRS_AT_ONCE]], named[b[at:at + PAIRS_AT_ONCE]]
-            common = (mine[:, :, None] == theirs[:, None, :]).any(axis=2)
+            common = (mine[:, :, None] == theirs[:, None, :]).any(axis=2) & (mine != UNLISTED)
             smallest = np.where(common, mine, np.iinfo(mine.dtype).max).min(axis=1)
-            counted[at:at + PAIRS_AT_ONCE] = (common.sum(axis=1) >= shared) & (smallest == pivot)
+            counted[at:at + PAIRS_AT_ONCE] = (common.sum(axis=1) >= least) & (smallest == pivot)
         a, b = a[counted], b[counted]
         links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
         linked = np.flatnonzero(links)
@@ -99,26 +130,28 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = table.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), F.coalesce(
         finite & F.exists(vector, lambda x: x != 0) & F.col(id_col).isNotNull(), F.lit(False)).alias("usable"))
-    usual = rows.where("usable").groupBy(F.size("vector").alias("size")).count().orderBy(
-        F.desc("count"), "size").select("size").first()
-    rows = rows.withColumn("usable", F.col("usable") & (F.size("vector") == (usual.size if usual else 0)))
 
     key = F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     classes = stored(rows.where("usable").groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")),
                      "vectors")
-    pivots = _pivots(classes)
-    n_named = min(nearest, len(pivots))
+    pivots = _pivots(classes, cosine)
+    # A pivot further away than this from the nearest one finds no link that nearer pivots would miss.
+    reach = 2 * math.acos(cosine) + 1e-6 if shared == 1 else math.pi
 
     def describe(batches):
         for batch in batches:
-            near = -(_unit(np.array(batch["vector"].tolist(), np.float64)) @ pivots.T)
-            chosen = np.argpartition(near, n_named - 1, axis=1)[:, :n_named]
-            order = np.take_along_axis(near, chosen, axis=1).argsort(axis=1, kind="stable")
-            yield batch.assign(pivots=list(np.take_along_axis(chosen, order, axis=1).astype("int32")))
+            for length, part in batch.groupby(batch["vector"].map(len)):
+                first, known = pivots[length]
+                n_named = min(nearest, len(known))
+                near = -(_unit(np.array(part["vector"].tolist(), np.float64)) @ known.T)
+                chosen = np.argpartition(near, n_named - 1, axis=1)[:, :n_named]
+                angles = np.arccos(np.clip(-np.take_along_axis(near, chosen, axis=1), -1, 1))
+                listed = angles <= angles.min(axis=1, keepdims=True) + reach
+                yield part.assign(pivots=list(np.where(listed, chosen + first, UNLISTED).astype("int32")))
 
     index = stored(classes.select("id", "copies", "vector").mapInPandas(
         describe, "id long, copies long, vector array<double>, pivots array<int>"), "pivot_index")
-    postings = index.select("*", F.explode("pivots").alias("pivot"))
+    postings = index.select("*", F.explode("pivots").alias("pivot")).where(F.col("pivot") != UNLISTED)
     # One row for each pivot: in how many blocks its list is compared.
     lengths = postings.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     blocks = (postings.join(F.broadcast(lengths), "pivot")

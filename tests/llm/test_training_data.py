@@ -330,3 +330,18 @@ def test_near_vectors_against_all_pairs(spark):
     assert np.mean([found[i][1] == label[i] for i in range(len(unit))]) >= 0.9
     assert all(found[i] == (0, i, True) for i in range(len(vectors), len(found)))
     assert near_vectors.near_vectors(table.limit(0)).count() == 0
+
+
+def test_near_vectors_in_a_large_group_and_of_several_lengths(spark):
+    draw = np.random.default_rng(9)
+    group = draw.normal(size=64) + draw.normal(scale=0.25, size=(10_000, 64))  # median cosine 0.94
+    vectors = np.concatenate([group, draw.normal(size=(20_000, 64))])
+    short = [[1.0, 2.0], [1.0, 2.0], [2.0, 4.1], [-1.0, 2.0]]
+    rows = [*enumerate(vectors.tolist()), *enumerate(short, len(vectors))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(8)
+    found = {r.id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(table).collect()}
+    unit = group / np.linalg.norm(group, axis=1, keepdims=True)
+    true = sum(int((unit[at:at + 1000] @ unit.T >= 0.9).sum()) for at in range(0, len(unit), 1000)) - len(unit)
+    assert 0.99 * true <= sum(found[i][0] for i in range(len(group))) <= true
+    assert {found[i][1] for i in range(len(group))} == {0}
+    assert [found[i] for i in range(30_000, 30_004)] == [(2, 30_000)] * 3 + [(0, 30_003)]
