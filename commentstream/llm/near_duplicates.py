@@ -18,6 +18,11 @@ pass also compares documents that have unlinked neighbours with the centre of
 each region they lie in: the document that shares whole prefixes most often, as
 a template does with its variants.
 
+Where more documents share a region than the orders compare, a last pass looks at
+every pair of them that is still in different components: in blocks, by sketch
+first, then by full shingle sets. A task returns which components its links join,
+never the pairs.
+
 Defined results for odd input: a null or blank text has no shingles and is
 linked with nothing; a text of fewer than five words is one shingle; rows
 without an id are linked with nothing and stay; rows that share an id share its
@@ -29,6 +34,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -45,6 +51,7 @@ WINDOW = 8  # neighbours looked at on each side
 REGION_DEPTH = 2  # equal MinHash values, from the start of an order, that make a region
 CLOSEST = 2  # candidates of one order that the first pass confirms; the second takes the rest
 SKETCH_BITS = 4  # of each MinHash
+SKETCH_ROWS, TEXT_ROWS = 1024, 256  # documents of a region that a task compares with as many others
 DEVIATIONS = 5  # a pair is a candidate unless its sketches agree this far below what is expected
 
 _RANDOM = np.random.default_rng(11)
@@ -94,6 +101,12 @@ def _describe(batch: pa.RecordBatch) -> dict[str, pa.Array]:
             "signature": pa.array(signatures, pa.binary())}
 
 
+def _sketch(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u4").reshape(len(batch), -1)
+    low = (values & 15).astype(np.uint8)
+    return {"sketch": pa.array([row.tobytes() for row in low[:, ::2] << 4 | low[:, 1::2]], pa.binary())}
+
+
 PAIRS = "a long, b long, closest boolean, tree int, prefix binary, sketch binary"
 
 
@@ -149,12 +162,7 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     size = 4 * DEPTH
     prefixes = F.array(*(F.substring("signature", 1 + size * tree, size) for tree in range(TREES)))
 
-    def sketch(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u4").reshape(len(batch), -1)
-        low = (values & 15).astype(np.uint8)
-        return {"sketch": pa.array([row.tobytes() for row in low[:, ::2] << 4 | low[:, 1::2]], pa.binary())}
-
-    rows = with_columns(classes, "sketch binary", sketch).select(
+    rows = with_columns(classes, "sketch binary", _sketch).select(
         "id", "sketch", F.posexplode(prefixes).alias("tree", "prefix"))
     partitions = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(partitions, "tree", "prefix").sortWithinPartitions("tree", "prefix", "id")
@@ -217,6 +225,103 @@ def _apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
         F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).drop("of_a", "of_b")
 
 
+def _dealt(members: DataFrame, rows: int) -> DataFrame:
+    """Each region's members in blocks: every ``outside`` one ``asks`` in a cell with every member."""
+    blocks = members.groupBy("tree", "region").agg(
+        F.ceil(F.count("*") / rows).cast("int").alias("blocks"),
+        F.ceil(F.count_if("outside") / rows).cast("int").alias("asking_blocks")).where("asking_blocks > 0")
+    each = members.join(blocks, ["tree", "region"])
+
+    def block(count: str):
+        return F.pmod(F.xxhash64("id"), count).cast("int")
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    asked = each.select("*", F.lit(False).alias("asks"), block("blocks").alias("other"),
+                        every("asking_blocks").alias("one"))
+    asking = each.where("outside").select("*", F.lit(True).alias("asks"), every("blocks").alias("other"),
+                                          block("asking_blocks").alias("one"))
+    return asked.unionByName(asking).drop("blocks", "asking_blocks")
+
+
+def _with_similar_sketch(agreement: float):
+    """The documents of a cell whose sketch is similar to one of another component."""
+    most = int((1 - agreement) * TREES * DEPTH)
+
+    def run(cell: pd.DataFrame) -> pd.DataFrame:
+        words = np.frombuffer(b"".join(cell["sketch"]), np.uint64).reshape(len(cell), -1)
+        component, asks = cell["component"].to_numpy(), cell["asks"].to_numpy()
+        asked, similar = np.flatnonzero(~asks), np.zeros(len(cell), bool)
+        others, theirs = words[asked], component[asked]
+        for one in np.flatnonzero(asks):
+            differing = others ^ words[one]
+            differing |= differing >> np.uint64(1)
+            differing |= differing >> np.uint64(2)
+            n_differing = np.bitwise_count(differing & np.uint64(0x1111111111111111)).sum(axis=1)
+            near = (n_differing <= most) & (theirs != component[one])
+            similar[one] = near.any()
+            similar[asked[near]] = True
+        return cell.loc[similar, ["tree", "region", "id", "component", "outside"]]
+
+    return run
+
+
+def _joining(percent: int):
+    """Which components the similar documents of a cell join: ``a`` and a smaller ``b``."""
+    def run(cell: pd.DataFrame) -> pd.DataFrame:
+        sets = [shingles(body) for body in cell["body"]]
+        sizes = np.array([len(members) for members in sets])
+        labels, place = np.unique(cell["component"], return_inverse=True)
+        reaches = np.arange(len(labels))
+        asks = cell["asks"].to_numpy()
+        asked = np.flatnonzero(~asks)
+        if not len(asked):
+            return pd.DataFrame({"a": labels[:0], "b": labels[:0]})
+        values, owners = np.concatenate([sets[i] for i in asked]), np.repeat(np.arange(len(asked)), sizes[asked])
+        order = values.argsort()
+        values, owners = values[order], owners[order]
+        for one in np.flatnonzero(asks):
+            start = values.searchsorted(sets[one])
+            counts = values.searchsorted(sets[one], "right") - start
+            found = np.repeat(start - counts.cumsum() + counts, counts) + np.arange(counts.sum())
+            shared = np.bincount(owners[found], minlength=len(asked))
+            linked = 100 * shared >= percent * (sizes[one] + sizes[asked] - shared)
+            joined = reaches[np.append(place[asked[linked]], place[one])]
+            reaches[np.isin(reaches, joined)] = joined.min()
+        moved = np.flatnonzero(reaches != np.arange(len(reaches)))
+        return pd.DataFrame({"a": labels[moved], "b": labels[reaches[moved]]})
+
+    return run
+
+
+def _across_crowds(classes: DataFrame, joined: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between components of ``joined`` that meet in a region too crowded for the sorted orders."""
+    regions = F.array(*(F.substring("signature", 1 + 4 * DEPTH * tree, 4 * REGION_DEPTH) for tree in range(TREES)))
+    known = stored(with_columns(classes, "sketch binary", _sketch).join(joined, F.col("id") == F.col("node"), "left")
+                   .select("id", "sketch", F.coalesce("component", "id").alias("component"),
+                           regions.alias("regions")), "sketches")
+    members = known.select("id", "sketch", "component", F.posexplode("regions").alias("tree", "region"))
+    crowded = members.groupBy("tree", "region", "component").agg(F.count("*").alias("n")).groupBy(
+        "tree", "region").agg(F.sum("n").alias("n_members"), F.count("*").alias("n_components"),
+                              F.max_by("component", F.struct("n", "component")).alias("main")).where(
+        (F.col("n_members") > WINDOW + 1) & (F.col("n_components") > 1)).select("tree", "region", "main")
+    crowds = stored(members.join(crowded, ["tree", "region"]).withColumn(
+        "outside", F.col("component") != F.col("main")).drop("main"), "crowds")
+    cell = ["tree", "region", "one", "other"]
+    similar = stored(_dealt(crowds, SKETCH_ROWS).groupBy(*cell).applyInPandas(
+        _with_similar_sketch(least_agreement(percent)),
+        "tree int, region binary, id long, component long, outside boolean").distinct(), "similar_sketches")
+    needed = mark(texts, F.col("id"), key_bitmap(similar.select("id").distinct()), "needed").where("needed").select(
+        "id", "body")
+    return stored(_dealt(similar, TEXT_ROWS).join(needed, "id").groupBy(*cell).applyInPandas(
+        _joining(percent), "a long, b long").distinct(), "joining")
+
+
+def _as_links(joined: DataFrame) -> DataFrame:
+    return joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 def _joined(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` over all candidate pairs that are similar enough."""
     first = stored(components(_confirmed(pairs.where("closest").select("a", "b"), texts, percent)), "components")
@@ -225,7 +330,8 @@ def _joined(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int
     further = apart.where("not closest").select("a", "b").unionByName(
         _apart(_to_centres(unsettled, first, classes), first)).distinct()
     confirmed = _confirmed(stored(further, "further_candidates"), texts, percent)
-    return components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(confirmed))
+    second = stored(components(_as_links(first).unionByName(confirmed)), "components")
+    return components(_as_links(second).unionByName(_across_crowds(classes, second, texts, percent)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

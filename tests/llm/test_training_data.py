@@ -312,6 +312,25 @@ def test_variants_of_a_template_join_through_it(spark):
     assert near_duplicates.near_duplicates(docs, percent=85).where("component_id <> 0").count() == 0
 
 
+def test_variants_of_a_missing_template_join_through_each_other(spark):
+    draw = random.Random(13)
+    texts, intact = [], np.ones((4000, 296), np.float32)  # which shingles of the template each variant still has
+    for doc_id in range(len(intact)):
+        words = [f"w{i}" for i in range(300)]
+        for place in draw.sample(range(300), 3):
+            words[place] = f"v{doc_id}p{place}"
+            intact[doc_id, max(0, place - 4):place + 1] = 0
+        texts.append((doc_id, " ".join(words)))
+    shared = intact @ intact.T
+    linked = 100 * shared >= 85 * (2 * 296 - shared)
+    label, before = np.arange(len(intact)), None
+    while before is None or (label != before).any():
+        before, label = label, np.where(linked, label, len(intact)).min(axis=1)
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {r.id: r.component_id for r in near_duplicates.near_duplicates(docs, percent=85).collect()}
+    assert found == dict(enumerate(label.tolist()))
+
+
 def test_near_vectors_against_all_pairs(spark):
     draw = np.random.default_rng(8)
     centres = draw.normal(size=(60, 16))
