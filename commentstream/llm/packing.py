@@ -182,6 +182,6 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int =
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Every document's pieces with the sequence and offset where each one stands."""
-    return pack(tokenize_pieces(docs, vocabulary_path, id_col, text_col, capacity), capacity)
+                   capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
+    """Every document's pieces, if asked for with their token ids, and the sequence and offset where each one stands."""
+    return pack(tokenize_pieces(docs, vocabulary_path, id_col, text_col, capacity, with_ids), capacity)

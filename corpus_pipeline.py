@@ -8,7 +8,7 @@ but the last return the columns of ``documents``.
 2. ``exact_dedup``: one document of each text stays.
 3. ``near_dedup``: one document of each near-duplicate component stays.
 4. ``personal_data``: personal data is replaced by its kind in brackets.
-5. ``packing``: documents become pieces of fixed-length token sequences.
+5. ``packing``: documents become pieces of fixed-length token sequences, with their token ids.
 
 An empty input passes through as empty tables.
 """
@@ -54,7 +54,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [
