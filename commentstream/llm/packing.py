@@ -18,6 +18,7 @@ from __future__ import annotations
 import functools
 import json
 import math
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
@@ -29,12 +30,14 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
+from tokenizers import Tokenizer
 
 from commentstream.llm.common import stored
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 PIECES_PER_SHARD = 16_384
+LONG_SPACE = 50_000
 
 # How byte-level vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,15 +50,33 @@ def byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+class ByteLevelEncoder:
+    """Encoder for the JSON text of a byte-level BPE vocabulary whose ids follow merge order."""
+
+    def __init__(self, vocabulary: str) -> None:
+        content = json.loads(vocabulary)
+        special = {token["content"]: token["id"] for token in content["added_tokens"]}
+        symbols = byte_of_symbol()
+        self.bytes_of = {rank: bytes(map(symbols.__getitem__, token))
+                         for token, rank in content["model"]["vocab"].items() if token not in special}
+        self.fast = tiktoken.Encoding("byte_level", pat_str=SPLIT, special_tokens=special,
+                                      mergeable_ranks={token: rank for rank, token in self.bytes_of.items()})
+        self.library = Tokenizer.from_str(vocabulary)
+
+    def encode(self, text: str, special: bool = False) -> np.ndarray:
+        """Token ids of ``text``; with ``special``, the names of special tokens in it stand for these tokens.
+
+        The fast encoder can't split very long runs of white space; those texts take the slower one.
+        """
+        if len(text) >= LONG_SPACE and re.search(rf"(?<!\s)\s{{{LONG_SPACE}}}", text):
+            self.library.encode_special_tokens = not special
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.fast.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
+
+
 @functools.cache
-def byte_level_encoding(vocabulary: str) -> tiktoken.Encoding:
-    """An encoder for the JSON text of a byte-level BPE vocabulary whose ids follow merge order."""
-    content = json.loads(vocabulary)
-    special = {token["content"]: token["id"] for token in content["added_tokens"]}
-    symbols = byte_of_symbol()
-    ranks = {bytes(map(symbols.__getitem__, token)): rank
-             for token, rank in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+def byte_level_encoder(vocabulary: str) -> ByteLevelEncoder:
+    return ByteLevelEncoder(vocabulary)
 
 
 def cut(n_tokens: int, capacity: int) -> list[int]:
@@ -78,11 +99,11 @@ def tokenize_pieces(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id
         schema.add(field)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(vocabulary)
+        encoder = byte_level_encoder(vocabulary)
         for batch in batches:
             parent, piece, start, length, crc, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                tokens = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), SEPARATOR_ID)
+                tokens = np.append(encoder.encode(text.as_py(), special=True), SEPARATOR_ID)
                 tokens = tokens.astype("<u4")
                 sizes = cut(len(tokens), capacity)
                 for i, (size, end) in enumerate(zip(sizes, accumulate(sizes), strict=True)):
@@ -165,20 +186,23 @@ def best_two_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = PIECES_PER_SHARD) -> DataFrame:
-    """``pieces`` (any columns, with ``length``) plus ``sequence_id`` and ``offset``."""
-    pieces = stored(pieces, "pieces")
+    """``pieces`` (any columns, with ``length``) plus ``sequence_id`` and ``offset``.
+
+    Only keys and lengths are packed; the places found are joined back to the stored pieces.
+    """
+    pieces = stored(pieces.withColumn("piece_key", F.monotonically_increasing_id()), "pieces")
     shards = max(1, math.ceil(pieces.count() / shard_pieces))
-    keys = [name for name in pieces.columns if not pieces.schema[name].dataType.typeName() == "array"]
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*keys), F.lit(shards)))
-    schema = StructType([*pieces.schema.fields]).add("sequence_id", "long").add("offset", "long")
+    dealt = pieces.select("piece_key", "length", F.pmod(F.xxhash64("piece_key"), F.lit(shards)).alias("shard"))
 
     def pack_shard(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(keys, kind="stable", ignore_index=True)  # the same after a lost task is run again
+        shard = shard.sort_values("piece_key", ignore_index=True)  # the same after a lost task is run again
         bins, offsets = best_two_fit(shard["length"].tolist(), capacity)
         first = int(shard["shard"].iloc[0]) << 32
-        return shard.drop(columns="shard").assign(sequence_id=np.array(bins, "int64") + first, offset=offsets)
+        return pd.DataFrame({"piece_key": shard["piece_key"], "sequence_id": np.array(bins, "int64") + first,
+                             "offset": offsets})
 
-    return dealt.groupBy("shard").applyInPandas(pack_shard, schema)
+    places = dealt.groupBy("shard").applyInPandas(pack_shard, "piece_key long, sequence_id long, offset long")
+    return pieces.join(places, "piece_key").drop("piece_key")
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text",

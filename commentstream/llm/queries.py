@@ -21,6 +21,8 @@ from commentstream.llm import (
     packing,
     personal_data,
     repeated_lines,
+    token_alignment,
+    toxicity,
     url_filter,
 )
 from commentstream.llm.common import read_table
@@ -116,3 +118,23 @@ def near_vector_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and component of every embedding."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
     return near_vectors.near_vectors(vectors).withColumnRenamed("id", "vec_id")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out quarter."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs, labels.where(~language.held_out()))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", language.held_out().alias("held_out"), "score", "predicted")
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, and how usual its links are."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(
+        docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    written = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.with_support(aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", written.alias("groups_sha256"), "links")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
