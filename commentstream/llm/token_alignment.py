@@ -5,9 +5,8 @@ side maps every token end to its index; the ends in both dictionaries, sorted, s
 the two id lists into groups. Inside a group every pair of tokens whose bytes overlap
 is a link. A link's support is the number of documents that hold the same id pair.
 
-Both tokenizers cut before a single space between two other characters, so texts are
-aligned stretch by stretch between such spaces, and common stretches are aligned once.
-Links are counted by Spark. Their table grows with the two vocabularies and not with
+Both tokenizers cut before a single space between two other characters, so a long text
+is aligned block by block between such spaces. Links are counted by Spark. Their table grows with the two vocabularies and not with
 the corpus; it is broadcast if it is small and joined by shuffle otherwise.
 
 Defined results for odd input: null and empty texts have no tokens, nor have texts
@@ -33,51 +32,27 @@ from commentstream.llm.common import stored, with_columns
 from commentstream.llm.packing import byte_level_encoder
 from commentstream.operators.joins import sized
 
-CACHED_STRETCHES = 400_000
-CACHED_LENGTH = 40  # characters; longer stretches are rarely met again
+BLOCK_CHARS = 1 << 16  # text that is aligned at once
+CACHED_GROUPS = 200_000
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 PIECE_SPACE = "▁"
 
 
-class Group(NamedTuple):
-    """Tokens of both sides that cover the same bytes."""
+class Alignment(NamedTuple):
+    """Numbers of tokens, the ids of each group in writing, and all links with both ids in one number."""
 
-    a: list[int]
-    b: list[int]
-    links: list[tuple[int, int]]
-
-
-def _overlapping(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int]]:
-    """The token pairs of one group that share bytes; a group with one token on a side links all."""
-    if len(a) == 1 or len(b) == 1:
-        yield from ((x, y) for x in a for y in b)
-        return
-    i = j = 0
-    while i < len(a) and j < len(b):
-        yield a[i], b[j]
-        i, j = i + (ends_a[i] <= ends_b[j]), j + (ends_b[j] <= ends_a[i])
-
-
-def align(a: list[int], b: list[int], lengths_a: list[int], lengths_b: list[int]) -> list[Group]:
-    """Groups of two id lists whose tokens have the given byte lengths; both cover the same bytes."""
-    ends_a, ends_b = list(accumulate(lengths_a)), list(accumulate(lengths_b))
-    after_a, after_b = ({end: i for i, end in enumerate(ends, 1)} for ends in (ends_a, ends_b))
-    groups, i, j = [], 0, 0
-    for end in sorted(after_a.keys() & after_b.keys()):
-        k, m = after_a[end], after_b[end]
-        groups.append(Group(a[i:k], b[j:m], list(_overlapping(a[i:k], b[j:m], ends_a[i:k], ends_b[j:m]))))
-        i, j = k, m
-    return groups
+    n_a: int
+    n_b: int
+    groups: list[str]
+    links: list[int]
 
 
-class Stretch(NamedTuple):
-    """The alignment of a piece of text, ready to be joined with its neighbours."""
+class LinkText(dict):
+    """The writing of groups with one token on each side, by their link."""
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: list[int]  # both ids in one number
+    def __missing__(self, link: int) -> str:
+        text = self[link] = f"{link >> 32}|{link & 0xFFFFFFFF}"
+        return text
 
 
 class Aligner:
@@ -89,24 +64,54 @@ class Aligner:
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.vocab_size())]
         self.bytes_b = [bytes([int(name[1:-1], 16)]) if self.pieces.is_byte(i)
                         else name.replace(PIECE_SPACE, " ").encode() for i, name in enumerate(names)]
+        self.lengths_a = np.zeros(max(self.encoder.bytes_of) + 1, np.int64)
+        for i, token in self.encoder.bytes_of.items():
+            self.lengths_a[i] = len(token)
+        self.lengths_b = np.array(list(map(len, self.bytes_b)))
         self.separable = not any(PIECE_SPACE in name.lstrip(PIECE_SPACE) for name in names)
-        self.cached = functools.lru_cache(CACHED_STRETCHES)(self.stretch)
-
-    def stretch(self, text: str) -> Stretch | None:
-        """The alignment of ``text`` with a space before it, or None if the tokens do not give back its bytes."""
-        a, b = self.encoder.encode(" " + text).tolist(), self.pieces.encode(text)
-        bytes_a, bytes_b = [self.encoder.bytes_of[i] for i in a], [self.bytes_b[i] for i in b]
-        if not b"".join(bytes_a) == b"".join(bytes_b) == b" " + text.encode():
-            return None
-        groups = align(a, b, list(map(len, bytes_a)), list(map(len, bytes_b)))
-        written = ";".join(f"{','.join(map(str, group.a))}|{','.join(map(str, group.b))}" for group in groups)
-        return Stretch(len(a), len(b), len(groups), written, [x << 32 | y for group in groups for x, y in group.links])
-
-    def stretches(self, text: str) -> list[Stretch]:
-        """The alignment of a whole text; empty if it has no tokens."""
-        parts = BETWEEN.split(text) if self.separable else [text]
-        found = [self.cached(part) if len(part) <= CACHED_LENGTH else self.stretch(part) for part in parts]
-        return found if text and None not in found else []
+        self.link_text = LinkText()
+        self.group = functools.lru_cache(CACHED_GROUPS)(self._group)
+
+    def _blocks(self, text: str) -> Iterator[str]:
+        at = 0
+        while self.separable and (cut := BETWEEN.search(text, at + BLOCK_CHARS)):
+            yield text[at:cut.start()]
+            at = cut.end()
+        yield text[at:]
+
+    def _group(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, list[int]]:
+        """The writing of a group and the links between its tokens that share bytes."""
+        ends_a, ends_b = np.cumsum(self.lengths_a[[*a]]).tolist(), np.cumsum(self.lengths_b[[*b]]).tolist()
+        links, i, j = [], 0, 0
+        while i < len(a) and j < len(b):
+            links.append(a[i] << 32 | b[j])
+            i, j = i + (ends_a[i] <= ends_b[j]), j + (ends_b[j] <= ends_a[i])
+        return f"{','.join(map(str, a))}|{','.join(map(str, b))}", links
+
+    def _align_block(self, block: str) -> Alignment | None:
+        """The alignment of a block with a space before it, or None if a tokenizer does not keep its bytes."""
+        source = " " + block
+        a, b = self.encoder.encode(source), self.pieces.encode(block)
+        if b"".join(map(self.bytes_b.__getitem__, b)) != source.encode():
+            return None  # side A is byte-level and keeps any text
+        after_a, after_b = (dict(zip(np.cumsum(lengths).tolist(), range(1, len(lengths) + 1), strict=True))
+                            for lengths in (self.lengths_a[a], self.lengths_b[b]))
+        common = sorted(after_a.keys() & after_b.keys())
+        stops_a, stops_b = (np.array(list(map(after.__getitem__, common))) for after in (after_a, after_b))
+        starts_a, starts_b = np.append(0, stops_a[:-1]), np.append(0, stops_b[:-1])
+        linked = a[starts_a].astype(np.int64) << 32 | np.array(b)[starts_b]
+        single = (stops_a - starts_a == 1) & (stops_b - starts_b == 1)
+        groups, links = list(map(self.link_text.__getitem__, linked.tolist())), linked[single].tolist()
+        for at in np.flatnonzero(~single).tolist():
+            groups[at], more = self.group(tuple(a[starts_a[at]:stops_a[at]].tolist()),
+                                          tuple(b[starts_b[at]:stops_b[at]]))
+            links += more
+        return Alignment(len(a), len(b), groups, links)
+
+    def align(self, text: str) -> list[Alignment]:
+        """The alignments of all blocks of a text; none if it has no tokens."""
+        found = [self._align_block(block) for block in self._blocks(text)] if text else []
+        return [] if None in found else found
 
 
 @functools.cache
@@ -130,9 +135,10 @@ def align_tokens(docs: DataFrame, vocabulary_path: str, model_path: str, text_co
         aligner = _aligner(vocabulary, model)
         counts, groups, pairs, times = [], [], [], []
         for text in batch.column(text_col):
-            found = aligner.stretches(text.as_py() or "")
-            counts.append([sum(part[i] for part in found) for i in range(3)])
-            groups.append(";".join(part.groups for part in found))
+            found = aligner.align(text.as_py() or "")
+            counts.append([sum(part.n_a for part in found), sum(part.n_b for part in found),
+                           sum(len(part.groups) for part in found)])
+            groups.append(";".join(chain.from_iterable(part.groups for part in found)))
             linked = np.fromiter(chain.from_iterable(part.links for part in found), np.int64)
             for column, values in zip((pairs, times), np.unique(linked, return_counts=True), strict=True):
                 column.append(values)
