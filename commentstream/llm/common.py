@@ -30,19 +30,24 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def with_columns(frame: DataFrame, schema: str, compute: Compute) -> DataFrame:
+def with_columns(frame: DataFrame, schema: str, compute: Compute, rows_at_once: int | None = None) -> DataFrame:
     """``frame`` plus the columns of ``schema``, computed one Arrow batch at a time.
 
     ``compute`` gets a batch and returns an array per new column. Batches are
-    bounded by Spark's Arrow settings, so memory does not grow with partitions.
+    bounded by Spark's Arrow settings, so memory does not grow with partitions;
+    ``rows_at_once`` makes them smaller where results are larger than their input.
     New columns replace existing ones of the same name.
     """
     added = frame.sparkSession.createDataFrame([], schema).schema
     names = added.names
     frame = frame.drop(*names)
 
+    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        size = rows_at_once or max(batch.num_rows, 1)
+        return (batch.slice(start, size) for start in range(0, batch.num_rows, size))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             new = compute(batch)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(new[name] for name in names)], [*batch.schema.names, *names])

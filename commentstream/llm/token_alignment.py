@@ -33,7 +33,8 @@ from commentstream.llm.packing import byte_level_encoder
 from commentstream.operators.joins import sized
 
 BLOCK_CHARS = 1 << 16  # text that is aligned at once
-CACHED_GROUPS = 200_000
+CACHED_GROUPS = 50_000
+ROWS_AT_ONCE = 500  # results are several times the size of their texts
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 PIECE_SPACE = "▁"
 
@@ -44,7 +45,7 @@ class Alignment(NamedTuple):
     n_a: int
     n_b: int
     groups: list[str]
-    links: list[int]
+    links: np.ndarray
 
 
 class LinkText(dict):
@@ -101,12 +102,12 @@ class Aligner:
         starts_a, starts_b = np.append(0, stops_a[:-1]), np.append(0, stops_b[:-1])
         linked = a[starts_a].astype(np.int64) << 32 | np.array(b)[starts_b]
         single = (stops_a - starts_a == 1) & (stops_b - starts_b == 1)
-        groups, links = list(map(self.link_text.__getitem__, linked.tolist())), linked[single].tolist()
+        groups, links = list(map(self.link_text.__getitem__, linked.tolist())), []
         for at in np.flatnonzero(~single).tolist():
             groups[at], more = self.group(tuple(a[starts_a[at]:stops_a[at]].tolist()),
                                           tuple(b[starts_b[at]:stops_b[at]]))
             links += more
-        return Alignment(len(a), len(b), groups, links)
+        return Alignment(len(a), len(b), groups, np.append(linked[single], np.array(links, np.int64)))
 
     def align(self, text: str) -> list[Alignment]:
         """The alignments of all blocks of a text; none if it has no tokens."""
@@ -139,7 +140,7 @@ def align_tokens(docs: DataFrame, vocabulary_path: str, model_path: str, text_co
             counts.append([sum(part.n_a for part in found), sum(part.n_b for part in found),
                            sum(len(part.groups) for part in found)])
             groups.append(";".join(chain.from_iterable(part.groups for part in found)))
-            linked = np.fromiter(chain.from_iterable(part.links for part in found), np.int64)
+            linked = np.concatenate([np.zeros(0, np.int64), *(part.links for part in found)])
             for column, values in zip((pairs, times), np.unique(linked, return_counts=True), strict=True):
                 column.append(values)
         all_pairs, all_times = np.concatenate(pairs), np.concatenate(times)
@@ -152,7 +153,7 @@ def align_tokens(docs: DataFrame, vocabulary_path: str, model_path: str, text_co
                 "links": pa.ListArray.from_arrays(ends, links)}
 
     return with_columns(docs, "n_a long, n_b long, n_groups long, groups string, "
-                              "links array<struct<a: int, b: int, times: int>>", run)
+                              "links array<struct<a: int, b: int, times: int>>", run, ROWS_AT_ONCE)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
