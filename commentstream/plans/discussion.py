@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commentstream.operators import discussion
+from commentstream.operators import discussion, overlap
 from commentstream.operators.aggregates import first_copy
+from commentstream.operators.filters import named_author
 from commentstream.plans.common import comments, table, with_comments
 from commentstream.plans.sentiment import SCORES_CTE, model_for
 
@@ -78,3 +79,22 @@ mentions AS (
   SELECT DISTINCT msg_id, author, unnest(regexp_split_to_array(
       lower(regexp_replace(body, '[^A-Za-z \\t\\n\\x0B\\f\\r]', '', 'g')), '[ \\t\\n\\x0B\\f\\r]+')) AS word
   FROM comments)""")
+
+
+def related_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten subreddits whose commenters overlap most with each subreddit's own, to recommend or merge communities."""
+    c = comments(spark, folder, fields=("subreddit", "author"))
+    return overlap.related_categories(c.where(named_author()).where("subreddit is not null"))
+
+
+RELATED_CATEGORIES_SQL = with_comments("""
+SELECT a.category, CAST(row_number() OVER (PARTITION BY a.category ORDER BY a.shared / (x.n + y.n - a.shared) DESC,
+                                           a.related) AS INTEGER) AS rank,
+       a.related, a.shared, a.shared / (x.n + y.n - a.shared) AS similarity
+FROM (SELECT m.subreddit AS category, o.subreddit AS related, count(*) AS shared
+      FROM members m JOIN members o ON m.author = o.author AND m.subreddit <> o.subreddit GROUP BY ALL) a
+JOIN sizes x ON x.subreddit = a.category JOIN sizes y ON y.subreddit = a.related
+QUALIFY rank <= 10""", """
+members AS (SELECT DISTINCT subreddit, author FROM comments
+            WHERE subreddit IS NOT NULL AND author IS NOT NULL AND author <> '[deleted]'),
+sizes AS (SELECT subreddit, count(*) AS n FROM members GROUP BY subreddit)""")
