@@ -130,7 +130,9 @@ def register_sentiment(spark: SparkSession, dictionary: DataFrame, lexicon: Data
     """Makes ``name(text)`` callable from SQL, in batch and on streams.
 
     ``dictionary`` has ``word, freq`` and ``lexicon`` has ``word, weight, negates``.
-    Both are word lists of a language, whose size does not follow the data.
+    Both are word lists of a language, whose size does not follow the data. Each Python
+    worker holds them, with some 400 bytes a word, so lists of over a million words are
+    refused; ``SentimentModel.score_frame`` scores tables and micro batches with any size.
     """
     words = dictionary.where("word is not null").groupBy(F.lower("word").alias("word")).agg(F.max("freq").alias("freq"))
     weights = lexicon.where("word is not null").select(

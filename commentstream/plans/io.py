@@ -17,7 +17,7 @@ from commentstream.operators.parsing import parse_texts
 from commentstream.operators.sentiment import sentiment_label
 from commentstream.plans.common import table
 from commentstream.plans.common import with_comments
-from commentstream.plans.sentiment import LABEL_SQL, SCORES_CTE, register_sentiment_function
+from commentstream.plans.sentiment import LABEL_SQL, SCORES_CTE, model_for
 from commentstream.session import run_folder
 from commentstream.sources.documents import read_documents, write_documents
 from commentstream.sources.topics import publish
@@ -50,13 +50,14 @@ def store_documents(spark: SparkSession, folder: str, collection: str = "course_
     return read_documents(spark, target, titles.schema, collection, "json")
 
 
-def enrich_documents(messages: DataFrame, score_sql: str, analysed_at: str) -> DataFrame:
+def enrich_documents(messages: DataFrame, folder: str, analysed_at: str) -> DataFrame:
     """``msg_id, document``: each valid message's JSON object with
     ``current_timestamp``, ``sentiment_value`` and ``sentiment_value_num``
-    appended; the original fields and their text stay unchanged."""
+    appended; the original fields and their text stay unchanged. Scores use the word lists
+    of ``folder``; on a stream, call this for each micro batch."""
     raw = messages.select("msg_id", F.col("msg_value").cast("string").alias("text"))
-    scored = parse_texts(raw, "text", keep=("msg_id", "text"), fields=("body",)) \
-        .withColumn("num", F.expr(score_sql))
+    parsed = parse_texts(raw, "text", keep=("msg_id", "text"), fields=("body",))
+    scored = model_for(messages.sparkSession, folder, parsed).score_frame(parsed, out="num")
     added = F.to_json(F.struct(F.lit(analysed_at).alias("current_timestamp"),
                                sentiment_label("num").alias("sentiment_value"),
                                F.col("num").alias("sentiment_value_num")),
@@ -80,8 +81,7 @@ def enrich_and_store(spark: SparkSession, folder: str,
                      analysed_at: str = "2026-05-04T12:00:00Z") -> DataFrame:
     """Enriched documents stored in a collection, then their added fields read back."""
     messages = table(spark, folder, "comment_messages")
-    register_sentiment_function(spark, folder)
-    docs = enrich_documents(messages, "Sentiment(body)", analysed_at)
+    docs = enrich_documents(messages, folder, analysed_at)
     target = run_folder(spark, "enrich_and_store")
     write_documents(docs, target, "comments", "parquet")
     stored = spark.read.parquet(f"{target}/comments")

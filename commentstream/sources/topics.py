@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +61,18 @@ def decode_messages(messages: DataFrame, with_topic: bool = False) -> DataFrame:
                            F.col("broker_ts").alias("timestamp"))
 
 
+def _next_offset(spark: SparkSession, target: str, topic: str) -> int:
+    """An offset above all that the topic folder holds for ``topic``."""
+    try:
+        stored = spark.read.schema("topic string, msg_offset long").parquet(target)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    last = stored.where(F.col("topic") == topic).agg(F.max("msg_offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def publish(frame: DataFrame, value: str, target: str, topic: str, key: str | None = None,
             fmt: str = "parquet", options: dict[str, str] | None = None,
             extra: Sequence[str] = ()) -> None:
@@ -69,15 +82,16 @@ def publish(frame: DataFrame, value: str, target: str, topic: str, key: str | No
     ``fmt="kafka"`` writes to Kafka with the caller's options; otherwise
     messages are appended to the Parquet topic folder ``target`` with a full
     envelope, so ``read_topic`` can consume them, and with the ``extra``
-    columns beside it.
+    columns beside it. Offsets go on from the topic's last one.
     """
     key_col = F.col(key).cast("binary") if key else F.lit(None).cast("binary")
     if fmt == "kafka":
         (frame.select(key_col.alias("key"), F.col(value).cast("string").alias("value"))
          .write.format("kafka").options(**(options or {})).option("topic", topic).save())
         return
+    row_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     sent = frame.select(*extra, F.lit(topic).alias("topic"), F.spark_partition_id().alias("topic_partition"),
-                        F.monotonically_increasing_id().alias("msg_offset"), key_col.alias("msg_key"),
+                        (row_in_partition + _next_offset(frame.sparkSession, target, topic)).alias("msg_offset"), key_col.alias("msg_key"),
                         F.col(value).alias("msg_value"), F.current_timestamp().alias("broker_ts"))
     (sent.withColumn("msg_id", F.xxhash64("topic", "topic_partition", "msg_offset", "broker_ts"))
      .write.mode("append").parquet(target))

@@ -26,7 +26,7 @@ from commentstream.plans.common import FIELDS_SQL, with_comments
 from commentstream.session import run_folder
 from commentstream.sources.tables import read_table, stream_table
 from commentstream.sources.topics import decode_messages, publish, read_topic
-from commentstream.streaming.runner import StreamRun, read_output, run_available
+from commentstream.streaming.runner import StreamRun, read_output, run_available, start
 from commentstream.streaming.windows import run_windowed_report
 
 log = logging.getLogger(__name__)
@@ -297,6 +297,25 @@ def archive_raw_messages(spark: SparkSession, folder: str, run_root: str | None
     return read_output(spark, run)
 
 
+def resume_comment_ingest(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
+    """The archive's ``msg_id, document`` after a stop: it is stopped once its first micro
+    batch is stored, wherever it is by then, and a new run goes on from the saved progress."""
+    run = StreamRun.at(spark, "resume_comment_ingest", run_root)
+    quarantine = f"{run.root}/quarantine"
+    stream = topic_stream(spark, folder, max_files=1)
+    query = start(stream, StreamRun(run.root, every="0 seconds"),
+                  transform=lambda batch, batch_id: archive_batch(batch, batch_id, quarantine))
+    while query.isActive and not query.recentProgress:
+        query.awaitTermination(1)
+    query.stop()
+    archive_job(stream, run, quarantine)
+    return read_output(spark, run).select("msg_id", "document")
+
+
+# DuckDB: every valid message once, with its text unchanged.
+RESUME_COMMENT_INGEST_SQL = with_comments("SELECT msg_id, s AS document FROM valid")
+
+
 def archive_comment_field(spark: SparkSession, folder: str, field: str = "author",
                           run_root: str | None = None) -> DataFrame:
     """One document ``{key: <field>}`` per valid message of the stream."""
@@ -329,11 +348,10 @@ def enrich_and_store(spark: SparkSession, folder: str,
     nor doubles documents. Returns the added fields read back per msg_id.
     """
     from commentstream.plans.io import ENRICHED_SCHEMA, enrich_documents
-    from commentstream.plans.sentiment import register_sentiment_function
 
-    register_sentiment_function(spark, folder)
     run = StreamRun.at(spark, "enrich_and_store", run_root)
-    run_available(enrich_documents(topic_stream(spark, folder), "Sentiment(body)", analysed_at), run, "append")
+    run_available(topic_stream(spark, folder), run, "append",
+                  transform=lambda batch, batch_id: enrich_documents(batch, folder, analysed_at))
     stored = read_output(spark, run)
     fields = F.from_json("document", ENRICHED_SCHEMA)
     return stored.select("msg_id", fields.alias("f")).select(
@@ -345,7 +363,7 @@ def enrich_and_store(spark: SparkSession, folder: str,
 def sentiment_feed_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                           run_root: str | None = None) -> DataFrame:
     """The sentiment feed over both comment topics read as one stream, scored
-    through the SQL function ``Sentiment`` (see ``streaming.sentiment``)."""
+    by joins with the word lists (see ``streaming.sentiment``)."""
     from commentstream.streaming.sentiment import sentiment_feed
 
     return sentiment_feed(spark, folder, pattern, COMMENT_TOPICS, run_root=run_root)

@@ -1,9 +1,9 @@
 """Sentiment of a live comment stream.
 
-Every comment is scored as it arrives by the SQL function ``Sentiment(text)``,
-which corrects words it has never seen from the dictionary alone. A comment's
-score therefore does not depend on what came before it, and equals the score a
-batch job over all comments gives.
+Every comment is scored as it arrives. Feeds join each micro batch's words with the
+dictionary and the lexicon, whatever their size; windowed reports use the SQL function
+``Sentiment(text)``. Both correct words from the dictionary alone, so a comment's score
+does not depend on what came before it and equals the score of a batch job.
 
 Windowed reports keep each batch's scores by 2-minute window and re-aggregate
 only the windows a batch touched (see ``streaming.windows``), so late comments
@@ -21,7 +21,7 @@ from commentstream.operators.filters import filter_regex, live_body, named_autho
 from commentstream.operators.parsing import parse_comments
 from commentstream.operators.sentiment import sentiment_label
 from commentstream.operators.windows import tumbling_agg
-from commentstream.plans.sentiment import register_sentiment_function
+from commentstream.plans.sentiment import model_for, register_sentiment_function
 from commentstream.sources.topics import read_topic
 from commentstream.streaming.runner import StreamRun, read_output, run_available
 from commentstream.streaming.windows import run_windowed_report
@@ -74,7 +74,6 @@ def sentiment_feed(spark: SparkSession, folder: str, pattern: str | None = None,
     over all comments.
     """
     run = StreamRun.at(spark, "sentiment_feed" if pattern is None else "keyword_sentiment_feed", run_root)
-    register_sentiment_function(spark, folder)
     topic = read_topic(spark, folder, streaming=True, topics=topics, max_files_per_trigger=max_files)
     c = parse_comments(topic, fields=("subreddit", "body", "author"))
     kept = c.where(F.col("ts").isNotNull() & named_author("exact") & live_body("exact", drop_empty=False))
@@ -82,8 +81,9 @@ def sentiment_feed(spark: SparkSession, folder: str, pattern: str | None = None,
         kept = filter_regex(kept, pattern)
 
     def score(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch.select("ts", "subreddit", "body").distinct().createOrReplaceTempView("feed_batch")
-        return batch.sparkSession.sql("SELECT ts, subreddit, body, Sentiment(body) AS se_val FROM feed_batch")
+        rows = batch.select("ts", "subreddit", "body").distinct()
+        return model_for(batch.sparkSession, folder, rows).score_frame(rows, "body", out="se_val").select(
+            "ts", "subreddit", "body", "se_val")
 
     run_available(kept, run, "append", transform=score)
     return read_output(spark, run).distinct().orderBy(F.col("se_val").desc_nulls_last())

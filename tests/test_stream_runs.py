@@ -5,11 +5,13 @@ from __future__ import annotations
 import threading
 import time
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from commentstream.operators import leaderboards
+from commentstream.operators.sentiment import SentimentModel
 from commentstream.sources.tables import read_table
 from commentstream.sources.topics import publish, read_topic
 from commentstream.streaming import jobs
@@ -42,7 +44,7 @@ def test_published_messages_can_be_consumed(spark, tmp_path):
     for _ in range(2):
         publish(lines, "line", str(tmp_path / "dump.parquet"), "comments.dump")
     messages = read_topic(spark, str(tmp_path), "dump", topics=["comments.dump"]).collect()
-    assert len({row.msg_id for row in messages}) == 8
+    assert len({row.msg_id for row in messages}) == len({(row.topic_partition, row.msg_offset) for row in messages}) == 8
     assert all(None not in (row.msg_id, row.topic_partition, row.msg_offset, row.broker_ts) for row in messages)
     assert sorted(str(row.msg_value and bytes(row.msg_value)) for row in messages) == sorted(
         ["b'a'", "b'a'", "b''", "None"] * 2)
@@ -92,3 +94,14 @@ def test_console_report_prints_each_trigger(spark):
     assert report.lastProgress is not None and report.exception() is None
     assert report.recentProgress[0]["numInputRows"] == read_table(spark, folders()[0], "server_log").count()
     report.stop()
+
+
+def test_streamed_feeds_take_word_lists_of_any_size(spark, monkeypatch):
+    """With both lookup limits lowered, feeds join their word lists and give the same scores."""
+    folder = folders()[0]
+    expected = normalise(jobs.sentiment_feed_stream(spark, folder).toPandas())
+    enriched = normalise(jobs.enrich_and_store(spark, folder).toPandas())
+    monkeypatch.setattr("commentstream.functions.text_sentiment.WORD_LIMIT", 10)
+    monkeypatch.setattr("commentstream.plans.sentiment.SentimentModel", partial(SentimentModel, map_limit=10))
+    assert normalise(jobs.sentiment_feed_stream(spark, folder).toPandas()) == expected
+    assert normalise(jobs.enrich_and_store(spark, folder).toPandas()) == enriched
