@@ -22,7 +22,7 @@ import hashlib
 import json
 import re
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,7 +33,7 @@ from commentstream.llm.packing import byte_of_symbol
 
 WORD_END = "</w>"
 BLOCK_CHARS = 1 << 16  # text that is split into words at once
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000  # twice as many are held at most
 CACHED_PAIRS = 1_000_000
 
 
@@ -199,23 +199,54 @@ class Codec:
         return " ".join(map(self.text_of.__getitem__, ids))
 
 
-class _Cache(dict):
-    """Results for distinct words."""
+class _Words(dict):
+    """The ids and the decoded symbols of each word, both as text; words not met for long leave."""
 
-    def __init__(self, compute: Callable[[str], str]) -> None:
-        self.compute = compute
+    def __init__(self, own: Codec) -> None:
+        self.own, self.older = own, {}
 
-    def __missing__(self, word: str) -> str:
-        value = self[word] = self.compute(word)
-        return value
+    def __missing__(self, word: str) -> tuple[str, str]:
+        entry = self.older.get(word)
+        if entry is None:
+            ids = self.own.encode_word(word)
+            entry = " ".join(map(str, ids)), self.own.decode_symbols(ids)
+        if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[word] = entry
+        return entry
 
 
 @functools.cache
-def codec(vocabulary: str) -> tuple[Codec, _Cache, _Cache]:
-    """The codec of a vocabulary with its caches: a word's ids as text, and an id list's decoded form."""
+def codec(vocabulary: str) -> tuple[Codec, _Words]:
     own = Codec(vocabulary)
-    return (own, _Cache(lambda word: " ".join(map(str, own.encode_word(word)))),
-            _Cache(lambda ids: own.decode_symbols(map(int, ids.split(" ")))))
+    return own, _Words(own)
+
+
+def encode_texts(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
+    """``docs`` plus ``ids``, the token ids of each text."""
+    with open(vocabulary_path, encoding="utf-8") as file:
+        vocabulary = file.read()
+
+    def encode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        own, _ = codec(vocabulary)
+        return {"ids": pa.array([list(own.encode(text.as_py() or "")) for text in batch.column(text_col)],
+                                pa.list_(pa.int32()))}
+
+    return with_columns(docs, "ids array<int>", encode)
+
+
+def decode_ids(rows: DataFrame, vocabulary_path: str, ids_col: str = "ids") -> DataFrame:
+    """``rows`` plus ``decoded``, the readable text of each list of ids; a null list gives an empty text."""
+    with open(vocabulary_path, encoding="utf-8") as file:
+        vocabulary = file.read()
+
+    def decode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        own, _ = codec(vocabulary)
+        return {"decoded": pa.array(["".join(own.decode(ids.as_py() or ())) for ids in batch.column(ids_col)],
+                                    pa.string())}
+
+    return with_columns(rows, "decoded string", decode)
 
 
 def round_trip_digests(docs: DataFrame, vocabulary_path: str, text_col: str = "text") -> DataFrame:
@@ -228,25 +259,22 @@ def round_trip_digests(docs: DataFrame, vocabulary_path: str, text_col: str = "t
         vocabulary = file.read()
 
     def encode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        own, ids_of, text_of = codec(vocabulary)
+        own, entries = codec(vocabulary)
         counts, ids_hashes, text_hashes = [], [], []
         for value in batch.column(text_col):
             n_tokens, ids_hash, text_hash = 0, hashlib.sha256(), hashlib.sha256()
             for piece in own.pieces(value.as_py() or ""):
                 if isinstance(piece, int):
-                    words = [str(piece)]
+                    found = [(str(piece), own.decode_symbols([piece]))]
                 else:
-                    words = list(map(ids_of.__getitem__, piece))
-                if not words:
+                    found = list(map(entries.__getitem__, piece))
+                if not found:
                     continue
-                ids = " ".join(words)
+                ids = " ".join([ids for ids, _ in found])
                 space = " " * (n_tokens > 0)
                 ids_hash.update((space + ids).encode())
-                text_hash.update((space + " ".join(map(text_of.__getitem__, words))).encode())
+                text_hash.update((space + " ".join([text for _, text in found])).encode())
                 n_tokens += ids.count(" ") + 1
-                for cache in (ids_of, text_of):
-                    if len(cache) > CACHED_WORDS:
-                        cache.clear()
             counts.append(n_tokens)
             ids_hashes.append(ids_hash.hexdigest())
             text_hashes.append(text_hash.hexdigest())

@@ -27,6 +27,7 @@ from commentstream.llm.common import with_columns
 UNDETERMINED = "und"
 DIMENSIONS = 1024
 SYMBOLS = 64  # 0 for anything but letters, 1 to 26 for a to z, the rest shared by other letters
+LETTER_POINTS = 0x40000  # Unicode has no letters from here on
 SEGMENT_CHARS = 1 << 18  # text handled at once, so that memory does not grow with a document
 WEIGHT_UNITS = 1 << 20  # fixed-point weight of one document, so that sums do not depend on order
 
@@ -39,9 +40,9 @@ def _letters() -> np.ndarray:
 
 @functools.cache
 def _symbol_of() -> np.ndarray:
-    """The symbol of every code point of the basic plane; letters count as their lower case."""
-    table = np.zeros(1 << 16, np.int32)
-    for point in range(1 << 16):
+    """The symbol of every code point that may be a letter; letters count as their lower case."""
+    table = np.zeros(LETTER_POINTS, np.int32)
+    for point in range(LETTER_POINTS):
         letter = chr(point).lower()[0]
         if letter.isalpha():
             table[point] = ord(letter) - 96 if "a" <= letter <= "z" else 27 + ord(letter) % (SYMBOLS - 27)
@@ -51,7 +52,7 @@ def _symbol_of() -> np.ndarray:
 def _trigrams(text: str) -> np.ndarray:
     """Codes of all trigrams with a letter; word ends count as a symbol."""
     points = np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), "<u4")
-    symbols = np.where(points < 1 << 16, _symbol_of()[points & 0xFFFF], 27 + points % (SYMBOLS - 27)).astype(np.int32)
+    symbols = _symbol_of()[np.minimum(points, LETTER_POINTS - 1)]
     symbols = symbols[np.append(True, (symbols[1:] > 0) | (symbols[:-1] > 0))]  # one symbol between words
     codes = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
     return codes[codes > 0]
