@@ -30,6 +30,11 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of at most ``rows`` rows."""
+    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def with_columns(frame: DataFrame, schema: str, compute: Compute, rows_at_once: int | None = None) -> DataFrame:
     """``frame`` plus the columns of ``schema``, computed one Arrow batch at a time.
 
@@ -42,12 +47,8 @@ def with_columns(frame: DataFrame, schema: str, compute: Compute, rows_at_once:
     names = added.names
     frame = frame.drop(*names)
 
-    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        size = rows_at_once or max(batch.num_rows, 1)
-        return (batch.slice(start, size) for start in range(0, batch.num_rows, size))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in parts(whole)):
+        for batch in (part for whole in batches for part in slices(whole, rows_at_once or max(whole.num_rows, 1))):
             new = compute(batch)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(new[name] for name in names)], [*batch.schema.names, *names])

@@ -22,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from commentstream.llm.common import with_columns
+from commentstream.llm.common import slices, with_columns
 
 UNDETERMINED = "und"
 DIMENSIONS = 1024
 SYMBOLS = 64  # 0 for anything but letters, 1 to 26 for a to z, the rest shared by other letters
 LETTER_POINTS = 0x40000  # Unicode has no letters from here on
 SEGMENT_CHARS = 1 << 18  # text handled at once, so that memory does not grow with a document
+ROWS_AT_ONCE = 500  # a document's vector is larger than most texts
 WEIGHT_UNITS = 1 << 20  # fixed-point weight of one document, so that sums do not depend on order
 
 
@@ -112,7 +113,7 @@ def fit_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str =
     """
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, ROWS_AT_ONCE)):
             labels = batch.column(1).to_pylist()
             vectors = bundle(batch.column(0).to_pylist())
             norms = np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -147,7 +148,7 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col: str =
         score = np.clip(cosines[np.arange(len(best)), best], 0, 1)
         return {"lang_pred": pa.array([names[i] for i in best], pa.string()), "score": pa.array(score, pa.float64())}
 
-    return with_columns(docs, "lang_pred string, score double", predict)
+    return with_columns(docs, "lang_pred string, score double", predict, ROWS_AT_ONCE)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

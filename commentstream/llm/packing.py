@@ -61,7 +61,11 @@ class ByteLevelEncoder:
                          for token, rank in content["model"]["vocab"].items() if token not in special}
         self.fast = tiktoken.Encoding("byte_level", pat_str=SPLIT, special_tokens=special,
                                       mergeable_ranks={token: rank for rank, token in self.bytes_of.items()})
-        self.library = Tokenizer.from_str(vocabulary)
+        self.vocabulary = vocabulary
+
+    @functools.cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_str(self.vocabulary)
 
     def encode(self, text: str, special: bool = False) -> np.ndarray:
         """Token ids of ``text``; with ``special``, the names of special tokens in it stand for these tokens.
