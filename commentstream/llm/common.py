@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from commentstream.session import run_folder
 
+ROWS_AT_ONCE = 1000
+
 Compute = Callable[[pa.RecordBatch], dict[str, pa.Array]]
 
 
@@ -35,12 +37,11 @@ def slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
-def with_columns(frame: DataFrame, schema: str, compute: Compute, rows_at_once: int | None = None) -> DataFrame:
-    """``frame`` plus the columns of ``schema``, computed one Arrow batch at a time.
+def with_columns(frame: DataFrame, schema: str, compute: Compute, rows_at_once: int = ROWS_AT_ONCE) -> DataFrame:
+    """``frame`` plus the columns of ``schema``, computed at most ``rows_at_once`` rows at a time.
 
-    ``compute`` gets a batch and returns an array per new column. Batches are
-    bounded by Spark's Arrow settings, so memory does not grow with partitions;
-    ``rows_at_once`` makes them smaller where results are larger than their input.
+    ``compute`` gets a batch and returns an array per new column, so memory does
+    not grow with partitions.
     New columns replace existing ones of the same name.
     """
     added = frame.sparkSession.createDataFrame([], schema).schema
@@ -48,7 +49,7 @@ def with_columns(frame: DataFrame, schema: str, compute: Compute, rows_at_once:
     frame = frame.drop(*names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, rows_at_once or max(whole.num_rows, 1))):
+        for batch in (part for whole in batches for part in slices(whole, rows_at_once)):
             new = compute(batch)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(new[name] for name in names)], [*batch.schema.names, *names])
