@@ -2,7 +2,8 @@
 
 Both tokenizers cut a text into tokens of known byte lengths. A dictionary for each
 side maps every token end to its index; the ends in both dictionaries, sorted, slice
-the two id lists into groups. Inside a group every pair of tokens whose bytes overlap
+the two id lists into groups. As ends are small whole numbers, each dictionary is an
+array addressed by the end itself, and the common ends come out sorted. Inside a group every pair of tokens whose bytes overlap
 is a link. A link's support is the number of documents that hold the same id pair.
 
 Both tokenizers cut before a single space between two other characters, so a long text
@@ -56,6 +57,13 @@ class LinkText(dict):
         return text
 
 
+def _index_by_end(ends: np.ndarray, size: int) -> np.ndarray:
+    """The dictionary from a token's end to its number, from 1; 0 where none ends."""
+    table = np.zeros(size + 1, np.int32)
+    table[ends] = np.arange(1, len(ends) + 1)
+    return table
+
+
 class Aligner:
     """Aligns a byte-level vocabulary (A) with a sentence-piece model (B)."""
 
@@ -95,17 +103,19 @@ class Aligner:
         a, b = self.encoder.encode(source), self.pieces.encode(block)
         if b"".join(map(self.bytes_b.__getitem__, b)) != source.encode():
             return None  # side A is byte-level and keeps any text
-        after_a, after_b = (dict(zip(np.cumsum(lengths).tolist(), range(1, len(lengths) + 1), strict=True))
-                            for lengths in (self.lengths_a[a], self.lengths_b[b]))
-        common = sorted(after_a.keys() & after_b.keys())
-        stops_a, stops_b = (np.array(list(map(after.__getitem__, common))) for after in (after_a, after_b))
+        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        after_a, after_b = (_index_by_end(ends, ends_a[-1]) for ends in (ends_a, ends_b))
+        common = np.flatnonzero((after_a > 0) & (after_b > 0))
+        stops_a, stops_b = after_a[common], after_b[common]
         starts_a, starts_b = np.append(0, stops_a[:-1]), np.append(0, stops_b[:-1])
-        linked = a[starts_a].astype(np.int64) << 32 | np.array(b)[starts_b]
         single = (stops_a - starts_a == 1) & (stops_b - starts_b == 1)
+        linked = np.where(single, a[starts_a].astype(np.int64) << 32 | np.array(b)[starts_b], 0)
         groups, links = list(map(self.link_text.__getitem__, linked.tolist())), []
-        for at in np.flatnonzero(~single).tolist():
-            groups[at], more = self.group(tuple(a[starts_a[at]:stops_a[at]].tolist()),
-                                          tuple(b[starts_b[at]:stops_b[at]]))
+        wide, ids_a = np.flatnonzero(~single), a.tolist()
+        for at, *bounds in zip(wide.tolist(), *(bound[wide].tolist() for bound in (starts_a, stops_a, starts_b, stops_b)),
+                               strict=True):
+            start_a, stop_a, start_b, stop_b = bounds
+            groups[at], more = self.group(tuple(ids_a[start_a:stop_a]), tuple(b[start_b:stop_b]))
             links += more
         return Alignment(len(a), len(b), groups, np.append(linked[single], np.array(links, np.int64)))
 
