@@ -308,13 +308,15 @@ def _across_crowds(classes: DataFrame, joined: DataFrame, texts: DataFrame, perc
         (F.col("n_members") > WINDOW + 1) & (F.col("n_components") > 1)).select("tree", "region", "main")
     crowds = stored(members.join(crowded, ["tree", "region"]).withColumn(
         "outside", F.col("component") != F.col("main")).drop("main"), "crowds")
-    cell = ["tree", "region", "one", "other"]
-    similar = stored(_dealt(crowds, SKETCH_ROWS).groupBy(*cell).applyInPandas(
+    # A hash of its own deals the cells of one region to many tasks. Cells that share a
+    # hash are compared with each other as well, which adds no false link.
+    cell = F.xxhash64("tree", "region", "one", "other").alias("cell")
+    similar = stored(_dealt(crowds, SKETCH_ROWS).groupBy(cell).applyInPandas(
         _with_similar_sketch(least_agreement(percent)),
         "tree int, region binary, id long, component long, outside boolean").distinct(), "similar_sketches")
     needed = mark(texts, F.col("id"), key_bitmap(similar.select("id").distinct()), "needed").where("needed").select(
         "id", "body")
-    return stored(_dealt(similar, TEXT_ROWS).join(needed, "id").groupBy(*cell).applyInPandas(
+    return stored(_dealt(similar, TEXT_ROWS).join(needed, "id").groupBy(cell).applyInPandas(
         _joining(percent), "a long, b long").distinct(), "joining")
 
 
