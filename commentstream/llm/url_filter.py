@@ -63,13 +63,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
                   .withColumn("digest", _digest("expression"))
                   .withColumn("short", F.substring("digest", 1, SHORT_HASH)))
 
-    rule = F.concat("host", "path")
+    rule, page_key = F.concat("host", "path"), F.concat("host", "start")
     keyed = rules.select(rule.alias("rule"), F.length("host").alias("host_length"), "verdict",
                          _digest(rule).alias("rule_digest")).withColumn(
         "short", F.substring("rule_digest", 1, SHORT_HASH))
     best = F.max(F.struct(F.length("rule"), "host_length", "verdict", "rule")).alias("best")
     judged = (candidates.join(keyed, "short").where("digest = rule_digest")
               .groupBy("host", "start").agg(best)
-              .select("host", "start", "best.rule", "best.verdict"))
-    return urls.join(judged, ["host", "start"], "left").select(
+              .select(page_key.alias("key"), "best.rule", "best.verdict"))
+    # A key of its own lets adaptive execution split the pages of one very large site.
+    return urls.withColumn("key", page_key).join(judged, "key", "left").select(
         "page", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
