@@ -9,8 +9,7 @@ makes them a candidate, their cosine in double precision confirms the link, and
 only the smallest shared pivot's list counts it. Long lists are compared in
 blocks, so a group of any size is spread over many tasks, and a task returns
 link counts and group labels, never all pairs. Equal vectors are one class
-throughout. Vectors of each length have pivots of their own, or a single list if
-they are few.
+throughout. Vectors of each length have pivots of their own.
 
 Defined results for odd input: vectors that are null, zero, or hold null or
 non-finite components are linked with nothing, as are rows without an id;
@@ -58,16 +57,13 @@ def _pivots(classes: DataFrame, cosine: float) -> dict[int, tuple[int, np.ndarra
     """For each vector length, the number of its first pivot and its pivots.
 
     They come from a fixed pseudo-random sample that grows with the square root
-    of the number of vectors. Up to one block of vectors shares a single pivot.
+    of the number of vectors.
     """
     pivots, first = {}, 0
     for length, count in classes.groupBy(F.size("vector").alias("length")).count().orderBy("length").collect():
-        chosen = np.ones((1, length))
-        if count > BLOCK_ROWS:
-            rows = classes.where(F.size("vector") == length).orderBy(F.xxhash64("id"), "id").limit(
-                max(LEAST_PIVOTS, PIVOTS_PER_ROOT * math.isqrt(count))).select("vector").collect()
-            chosen = _spaced(_unit(np.array([row.vector for row in rows], np.float64)),
-                             PIVOT_SPACING * math.acos(cosine))
+        rows = classes.where(F.size("vector") == length).orderBy(F.xxhash64("id"), "id").limit(
+            max(LEAST_PIVOTS, PIVOTS_PER_ROOT * math.isqrt(count))).select("vector").collect()
+        chosen = _spaced(_unit(np.array([row.vector for row in rows], np.float64)), PIVOT_SPACING * math.acos(cosine))
         pivots[length] = first, chosen
         first += len(chosen)
     return pivots
