@@ -53,6 +53,7 @@ def with_columns(frame: DataFrame, schema: str, compute: Compute, rows_at_once:
             new = compute(batch)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(new[name] for name in names)], [*batch.schema.names, *names])
+        pa.default_memory_pool().release_unused()  # the worker may stay idle for long
 
     return frame.mapInArrow(run, StructType([*frame.schema.fields, *added.fields]))
 
