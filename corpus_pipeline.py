@@ -23,6 +23,17 @@ from commentstream.llm.common import read_table, stored
 from commentstream.llm.queries import tokenizer_file
 
 
+def _boxed(docs: DataFrame) -> DataFrame:
+    """``text`` beside all other columns in one, whose names then can't clash with an operator's."""
+    return docs.select(F.struct("*").dropFields("text").alias("rest"), "text")
+
+
+def _unboxed(boxed: DataFrame, docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``boxed`` with the columns of ``docs``."""
+    return boxed.select(F.col("rest").withField("text", F.col(text_col)).alias("doc")).select("doc.*").select(
+        docs.columns)
+
+
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text has a language; the profiles come from the labelled documents themselves.
 
@@ -31,9 +42,8 @@ def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     prototypes = language.fit_prototypes(docs)
     if not prototypes:
         return docs
-    rows = docs.select(F.struct("*").alias("doc"), F.col("text").alias("body"))
-    return language.identify(rows, prototypes, "body").where(
-        F.col("lang_pred") != language.UNDETERMINED).select("doc.*")
+    found = language.identify(_boxed(docs), prototypes).where(F.col("lang_pred") != language.UNDETERMINED)
+    return _unboxed(found, docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,11 +56,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with personal data masked; ``n_chars`` follows the new text."""
-    rows = docs.select(F.struct("*").alias("doc"), F.col("text").alias("body"))
-    found = personal_data.find_personal_data(rows, "body", redacted=True)
-    return found.select(F.col("doc").withField("text", F.col("clean_text")).alias("doc"), "spans").select(
-        F.when(F.size("spans") > 0, F.col("doc").withField("n_chars", F.length("doc.text").cast("long")))
-        .otherwise(F.col("doc")).alias("doc")).select("doc.*")
+    found = personal_data.find_personal_data(_boxed(docs), redacted=True)
+    n_chars = F.when(F.size("spans") > 0, F.length("clean_text").cast("long")).otherwise(F.col("rest.n_chars"))
+    return _unboxed(found.withColumn("rest", F.col("rest").withField("n_chars", n_chars)), docs, "clean_text")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
