@@ -1,10 +1,10 @@
-"""Author sessions and thread activity over the comment topic."""
+"""Author sessions, thread activity and word bursts over the comment topic."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commentstream.operators import activity
+from commentstream.operators import activity, bursts
 from commentstream.plans.common import comments, with_comments
 
 
@@ -37,3 +37,8 @@ SELECT make_timestamp(CAST(floor(epoch(ts) / 120) * 120 AS BIGINT) * 1000000) AS
        link_id, count(*) AS comments,
        count(DISTINCT CASE WHEN author IS NOT NULL AND author <> '[deleted]' THEN author END) AS authors
 FROM comments WHERE ts IS NOT NULL AND link_id IS NOT NULL GROUP BY ALL""")
+
+
+def word_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a word is used far more often than usual, to notice events while people talk about them."""
+    return bursts.word_bursts(comments(spark, folder, fields=("body",)))
