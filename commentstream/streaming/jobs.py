@@ -299,16 +299,18 @@ def archive_raw_messages(spark: SparkSession, folder: str, run_root: str | None
 
 def resume_comment_ingest(spark: SparkSession, folder: str, run_root: str | None = None) -> DataFrame:
     """The archive's ``msg_id, document`` after a stop: it is stopped once its first micro
-    batch is stored, wherever it is by then, and a new run goes on from the saved progress."""
+    batch is stored, wherever it is by then, and a new run goes on from the saved progress.
+
+    The stopped run takes one file a batch, the new one all that is left at once.
+    """
     run = StreamRun.at(spark, "resume_comment_ingest", run_root)
     quarantine = f"{run.root}/quarantine"
-    stream = topic_stream(spark, folder, max_files=1)
-    query = start(stream, StreamRun(run.root, every="0 seconds"),
+    query = start(topic_stream(spark, folder, max_files=1), StreamRun(run.root, every="0 seconds"),
                   transform=lambda batch, batch_id: archive_batch(batch, batch_id, quarantine))
     while query.isActive and not query.recentProgress:
         query.awaitTermination(1)
     query.stop()
-    archive_job(stream, run, quarantine)
+    archive_job(topic_stream(spark, folder), run, quarantine)
     return read_output(spark, run).select("msg_id", "document")
 
 

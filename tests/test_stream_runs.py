@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from commentstream.operators import leaderboards
 from commentstream.operators.sentiment import SentimentModel
+from commentstream.schema import TOPIC_SCHEMA
 from commentstream.sources.tables import read_table
 from commentstream.sources.topics import publish, read_topic
 from commentstream.streaming import jobs
@@ -70,6 +71,15 @@ def test_streams_resume_without_repeating_rows(spark, tmp_path, job):
     assert job(spark, folder, run_root=str(tmp_path)).count() == count
 
 
+def test_a_resumed_archive_takes_all_files_that_are_left_at_once(spark, tmp_path):
+    # Made-up messages in many small files.
+    rows = [(i, "comments.live", 0, i, None, b'{"ups": 1}', datetime(2026, 5, 4)) for i in range(64)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).repartition(16).write.parquet(str(tmp_path / "comment_messages.parquet"))
+    archived = jobs.resume_comment_ingest(spark, str(tmp_path), run_root=str(tmp_path / "run"))
+    assert sorted(row.msg_id for row in archived.collect()) == list(range(64))
+    assert 2 <= len(list((tmp_path / "run" / "output").glob("batch_id=*"))) <= 8
+
+
 def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     source, run = str(tmp_path / "lines"), StreamRun(str(tmp_path / "run"), every="100 milliseconds")
     spark.createDataFrame([("one",)], "line string").write.parquet(source)
