@@ -17,6 +17,8 @@ shuffle. Larger tables are joined per token instead. Streams and SQL callers use
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,10 +72,10 @@ class Lexicon:
     def sentence_expression(self, sentence: str) -> str:
         return sentence_score_sql(f"`{sentence}`", self.map_literal())
 
-    def score_sentences(self, sents: DataFrame, key: str = "msg_id") -> DataFrame:
-        """``key, position, sentence_score`` for rows of ``split_sentences``."""
+    def score_sentences(self, sents: DataFrame, key: str = "msg_id", keep: Iterable[str] = ()) -> DataFrame:
+        """``key, position, sentence_score`` for rows of ``split_sentences``, with the columns ``keep`` in between."""
         if self.small:
-            return sents.select(key, "position",
+            return sents.select(key, "position", *keep,
                                 F.expr(self.sentence_expression("sentence")).alias("sentence_score"))
         toks = sents.select(key, "position", F.posexplode(F.regexp_extract_all(
             F.lower("sentence"), F.lit(SCORING_TOKEN), 0)).alias("i", "word"))
@@ -83,8 +85,8 @@ class Lexicon:
         signed = looked.select(key, "position", F.when(
             F.coalesce(F.lag("negates").over(prev), F.lit(False)), -weight).otherwise(weight).alias("w"))
         sums = signed.groupBy(key, "position").agg(F.sum("w").alias("total"))
-        scored = sents.select(key, "position").join(sums, [key, "position"], "left")
-        return scored.select(key, "position", F.greatest(F.lit(SCORE_MIN), F.least(
+        scored = sents.select(key, "position", *keep).join(sums, [key, "position"], "left")
+        return scored.select(key, "position", *keep, F.greatest(F.lit(SCORE_MIN), F.least(
             F.lit(SCORE_MAX), F.coalesce("total", F.lit(0)))).cast("int").alias("sentence_score"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from commentstream.operators.models import score_with_function, score_with_model, train_classifier
 from commentstream.operators.sentiment import Lexicon, split_sentences
 from commentstream.plans.common import comments, table
+from commentstream.session import run_folder
 
 
 def model_sentence_sentiment(spark: SparkSession, folder: str, model=None) -> DataFrame:
@@ -22,9 +23,12 @@ def model_sentence_sentiment(spark: SparkSession, folder: str, model=None) -> Da
     sents = split_sentences(comments(spark, folder, fields=("body",)))
     if model is None:
         lexicon = Lexicon(table(spark, folder, "sentiment_lexicon"))
-        labelled = lexicon.score_sentences(sents).join(sents, ["msg_id", "position"]) \
-            .withColumn("label", F.col("sentence_score") + 2)
-        model = train_classifier(labelled)
+        # Training reads its rows several times: comments are parsed, split and labelled once.
+        stored = run_folder(spark, "model_sentence_sentiment")
+        lexicon.score_sentences(sents, keep=("sentence",)).write.parquet(stored)
+        labelled = spark.read.parquet(stored)
+        model = train_classifier(labelled.withColumn("label", F.col("sentence_score") + 2))
+        sents = labelled.drop("sentence_score")
     if isinstance(model, Transformer):
         scored = score_with_model(sents, model)
     else:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from commentstream.operators.models import score_with_model, train_classifier
 from commentstream.operators.sentiment import Lexicon, split_sentences
 from commentstream.plans import comments as plans
+from commentstream.plans import models
 from commentstream.plans.common import comments, table
 from conftest import folders
 
@@ -59,6 +60,15 @@ def test_classifier_learns_lexicon_labels_on_held_out_sentences(spark):
     assert accuracy >= 0.8
 
 
+def test_training_and_scoring_read_sentences_that_were_split_once(spark, monkeypatch):
+    folder, seen = folders()[0], []
+    monkeypatch.setattr(models, "train_classifier", lambda labelled: seen.append(labelled) or train_classifier(labelled))
+    scored = models.model_sentence_sentiment(spark, folder)
+    assert not [file for frame in (seen[0], scored) for file in frame.inputFiles() if "comment_messages" in file]
+    sents = split_sentences(comments(spark, folder, fields=("body",)))
+    assert seen[0].count() == scored.count() == sents.count()
+
+
 def test_watermark_drops_rows_behind_it(spark, tmp_path):
     """Made-up comments: after a row at minute 30 moves the watermark to
     minute 20, a row from minute 1 is dropped while the earlier windows stay."""
