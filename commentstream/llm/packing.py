@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
-from commentstream.llm.common import stored
+from commentstream.llm.common import ROWS_AT_ONCE, slices, stored
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
@@ -104,7 +104,7 @@ def tokenize_pieces(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(vocabulary)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, ROWS_AT_ONCE)):
             parent, piece, start, length, crc, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 tokens = np.append(encoder.encode(text.as_py(), special=True), SEPARATOR_ID)
@@ -124,6 +124,7 @@ def tokenize_pieces(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id
             if with_ids:
                 columns.append(pa.array(ids, pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays(columns, schema.names)
+        pa.default_memory_pool().release_unused()  # the worker may stay idle for long
 
     return rows.mapInArrow(run, schema)
 

@@ -14,6 +14,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -161,6 +162,16 @@ def test_best_two_fit_is_close_to_the_lower_bound(seed):
     assert len(set(zip(bins, offsets, strict=True))) == len(lengths)
 
 
+def test_token_ids_of_a_large_batch_come_in_parts(spark, monkeypatch):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: run)
+    run = packing.tokenize_pieces(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2500)), "text": ["A short text."] * 2500})
+    parts = list(run(iter([batch])))
+    assert [i for part in parts for i in part.column("doc_id").to_pylist()] == list(range(2500))
+    assert max(part.num_rows for part in parts) <= 1000
+
+
 def test_personal_data_matches_plain_patterns_on_random_text():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
                 "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
