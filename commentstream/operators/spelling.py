enrich_and_store: parse each message once and collect its words once

Symptom: each micro batch was parsed three times, and its words were split and collected twice, before one set of documents was written.
Evidence: over 456,752 messages (0.04 GB) the job took 1271 task seconds a GB, read 1,028,672 rows and scanned the kept batch 3 times; two stages gathered the same 13,584 words.
Fix: the stream parses messages before the batch is kept, and the table of corrections leaves out words without a correction, so it no longer joins back to a second copy of the vocabulary.
Effect: at 1 GB of input CPU 918 -> 746 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.48 -> 6.92 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 103 -> 69 MB; at 6 GB of input CPU 4600 -> 3646 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 42.16 -> 26.90 GB, longest task 82 -> 69 s, peak JVM execution memory of a task 102 -> 69 MB; with hot keys, at 1 GB of input CPU 934 -> 710 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.45 -> 6.92 GB, longest task 40 -> 30 s, peak JVM execution memory of a task 103 -> 69 MB.

@@ -65,8 +65,8 @@ def flagged_vocabulary(texts: DataFrame, dictionary: DataFrame, text: str = "bod
 
 def corrections(flagged: DataFrame, dictionary: DataFrame,
                 max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``token, correction`` for each flagged token; correction is null when
-    no dictionary word lies within ``max_distance``."""
+    """``token, correction`` for each flagged token with a dictionary word
+    within ``max_distance``; the others are left out."""
     longest = dictionary.agg(F.max(F.length("word"))).scalar()
     reachable = flagged.where(F.length("token") <= longest + max_distance)
     dict_keys = dictionary.select("word", "freq", F.explode(_deletions(F.col("word"))).alias("key"))
@@ -77,8 +77,7 @@ def corrections(flagged: DataFrame, dictionary: DataFrame,
     best = (scored.where(F.col("dist") >= 0)
             .groupBy("token")
             .agg(F.min(F.struct("dist", (-F.col("freq")).alias("neg_freq"), "word")).alias("best")))
-    return flagged.join(best, "token", "left").select(
-        "token", F.col("best.word").alias("correction"))
+    return best.select("token", F.col("best.word").alias("correction"))
 
 
 def _cased(original: Column, correction: Column) -> Column:

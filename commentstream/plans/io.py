@@ -50,14 +50,18 @@ def store_documents(spark: SparkSession, folder: str, collection: str = "course_
     return read_documents(spark, target, titles.schema, collection, "json")
 
 
-def enrich_documents(messages: DataFrame, folder: str, analysed_at: str) -> DataFrame:
-    """``msg_id, document``: each valid message's JSON object with
+def json_documents(messages: DataFrame) -> DataFrame:
+    """``msg_id, text, body``: the JSON text of each valid message and its comment body."""
+    raw = messages.select("msg_id", F.col("msg_value").cast("string").alias("text"))
+    return parse_texts(raw, "text", keep=("msg_id", "text"), fields=("body",)).select("msg_id", "text", "body")
+
+
+def enrich_documents(documents: DataFrame, folder: str, analysed_at: str) -> DataFrame:
+    """``msg_id, document``: the JSON object of each of ``json_documents`` with
     ``current_timestamp``, ``sentiment_value`` and ``sentiment_value_num``
     appended; the original fields and their text stay unchanged. Scores use the word lists
     of ``folder``; on a stream, call this for each micro batch."""
-    raw = messages.select("msg_id", F.col("msg_value").cast("string").alias("text"))
-    parsed = parse_texts(raw, "text", keep=("msg_id", "text"), fields=("body",))
-    scored = model_for(messages.sparkSession, folder, parsed).score_frame(parsed, out="num")
+    scored = model_for(documents.sparkSession, folder, documents).score_frame(documents, out="num")
     added = F.to_json(F.struct(F.lit(analysed_at).alias("current_timestamp"),
                                sentiment_label("num").alias("sentiment_value"),
                                F.col("num").alias("sentiment_value_num")),
@@ -81,7 +85,7 @@ def enrich_and_store(spark: SparkSession, folder: str,
                      analysed_at: str = "2026-05-04T12:00:00Z") -> DataFrame:
     """Enriched documents stored in a collection, then their added fields read back."""
     messages = table(spark, folder, "comment_messages")
-    docs = enrich_documents(messages, folder, analysed_at)
+    docs = enrich_documents(json_documents(messages), folder, analysed_at)
     target = run_folder(spark, "enrich_and_store")
     write_documents(docs, target, "comments", "parquet")
     stored = spark.read.parquet(f"{target}/comments")

@@ -349,10 +349,11 @@ def enrich_and_store(spark: SparkSession, folder: str,
     appended. Batches land in their own folders, so a restart neither loses
     nor doubles documents. Returns the added fields read back per msg_id.
     """
-    from commentstream.plans.io import ENRICHED_SCHEMA, enrich_documents
+    from commentstream.plans.io import ENRICHED_SCHEMA, enrich_documents, json_documents
 
     run = StreamRun.at(spark, "enrich_and_store", run_root)
-    run_available(topic_stream(spark, folder), run, "append",
+    # A batch is kept for its vocabulary and its scores, so parse it before.
+    run_available(json_documents(topic_stream(spark, folder)), run, "append",
                   transform=lambda batch, batch_id: enrich_documents(batch, folder, analysed_at))
     stored = read_output(spark, run)
     fields = F.from_json("document", ENRICHED_SCHEMA)

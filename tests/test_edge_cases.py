@@ -133,6 +133,15 @@ def test_spelling_and_sentiment_rules(spark):
     assert got[1] == pytest.approx(1 / 3) and got[2] is None and got[3] is None
 
 
+def test_corrections_read_the_texts_once(spark, tmp_path):
+    texts = str(tmp_path / "texts")
+    spark.createDataFrame([("graet zzzz",), ("graet day",), (None,)], "body string").write.parquet(texts)
+    dictionary = spark.createDataFrame([("great", 10), ("day", 5)], "word string, freq long")
+    found = Speller(spark.read.parquet(texts), dictionary).corrections
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert [tuple(row) for row in found.collect()] == [("graet", "great")]
+
+
 def test_labels(spark):
     df = spark.createDataFrame([(-1.5,), (-1.0,), (0.0,), (1.0,), (1.5,), (None,)], "s double")
     assert [r[0] for r in df.select(sentiment_label("s")).collect()] == [

@@ -94,6 +94,26 @@ def test_streamed_enrichment_equals_batch(spark):
     assert normalise(streamed) == normalise(batch)
 
 
+def test_enrichment_parses_each_message_once(spark, tmp_path, monkeypatch):
+    """The rows kept for vocabulary and scores are parsed already; broken, empty and repeated
+    messages (made up for the test) are stored as in a batch."""
+    values = ['{"body": "A good day. Bad luck!", "x": 1}', '{"body": null}', "{}", '{"body": "..."}', "[1]", None,
+              '{"body": "A good day. Bad luck!", "x": 1}', '{"body": "cut of']
+    read_table(spark, folders()[0], "comment_messages").limit(len(values)).drop("msg_id", "msg_value").coalesce(
+        1).withColumn("msg_id", F.monotonically_increasing_id()).withColumn("msg_value", F.try_element_at(
+            F.array(*[F.lit(v).cast("binary") for v in values]), (F.col("msg_id") + 1).cast("int"))).write.parquet(
+        str(tmp_path / "comment_messages.parquet"))
+    for name in ("spelling_dictionary", "sentiment_lexicon"):
+        read_table(spark, folders()[0], name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    given, enrich = [], io.enrich_documents
+    monkeypatch.setattr(io, "enrich_documents", lambda batch, *rest: given.append(batch.columns) or enrich(batch, *rest))
+    stored = {row["msg_id"]: row for row in jobs.enrich_and_store(spark, str(tmp_path)).collect()}
+    assert given == [["msg_id", "text", "body"]]
+    assert sorted(stored) == [0, 1, 2, 3, 6]
+    assert stored[0]["sentiment_value_num"] is not None and stored[0][1:] == stored[6][1:]
+    assert all(stored[i]["sentiment_value"] is None for i in (1, 2))
+
+
 def test_quarantine_holds_rejected_messages(spark, tmp_path):
     folder = folders()[0]
     verdicts = comments.drop_malformed(spark, folder, quarantine=str(tmp_path / "q"))
