top_authors: spread only authors who can lead a window over its minutes

Symptom: every author of an hour was copied to each minute's window and sorted there, although only ten are listed, so the sort outgrows a task's memory and spills as comments grow.
Evidence: over 456,752 messages (0.04 GB) the copies came to 14,468,412 rows, with 755 task seconds a GB, 44 MB of shuffle written and an executor peak of 1356 MB; Spark's event log showed up to 407 MB held by one task. No run this small spilled.
Fix: a window holds one half hour wholly and touches two more, so the counts per half hour tell which authors cannot be among its first ten; their minutes are left out before the windows are built.
Effect: at 1 GB of input CPU 560 -> 383 s, shuffle 0.46 -> 0.28 GB, spill 0.91 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1007 -> 239 MB; at 6 GB of input CPU 2394 -> 1426 s, shuffle 2.75 -> 1.63 GB, spill 6.64 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 122 -> 32 s, peak JVM execution memory of a task 1376 -> 403 MB; with hot keys, at 1 GB of input CPU 586 -> 386 s, shuffle 0.46 -> 0.28 GB, spill 0.91 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 1040 -> 239 MB.

@@ -91,7 +91,7 @@ def top_authors(comments: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most active named authors per sliding window; authors whose
     name starts with ``[deleted]`` are left out."""
     kept = comments.where(named_author("prefix"))
-    counts = sliding_sum(kept, "ts", SLIDING, SLIDE, ["author"])
+    counts = sliding_sum(kept, "ts", SLIDING, SLIDE, ["author"], first=k)
     return top_k_per_window(counts, [F.col("n").desc(), F.col("author").asc()], k)
 
 

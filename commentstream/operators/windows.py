@@ -115,13 +115,43 @@ def spread_panes(panes: DataFrame, size: str, slide: str, keys: Sequence[str],
                          F.timestamp_seconds(F.col("s") + size_s).alias("window_end"), *keys, name)
 
 
+def leading_panes(panes: DataFrame, size: str, keys: Sequence[str], k: int, part: str = "part") -> DataFrame:
+    """The panes that decide which ``k`` keys have the largest sums in each window of ``size``.
+
+    Cut the time into halves of a window. Every window holds one half wholly and
+    lies within that half and its two neighbours, so its k-th largest sum is at
+    least the k-th largest of the half it holds. A key with less than a third of
+    that in each of the three halves is not among the first ``k``, and its panes
+    there are left out. Parts must not be negative, and keys not null.
+    """
+    half = F.floor(F.unix_seconds(F.col("pane").cast("timestamp")) / (_seconds(size) / 2))
+    # Joins ask for filled halves; asking here lets all uses of the panes share one pass over their rows.
+    timed = panes.withColumn("half", half).where(F.col("half").isNotNull())
+    sums = timed.groupBy("half", *keys).agg(F.sum(part).alias("total"))
+    # Counting the keys of each total finds the k-th largest without sorting the keys.
+    from_top = Window.partitionBy("half").orderBy(F.col("total").desc())
+    least = (sums.groupBy("half", "total").agg(F.count("*").alias("keys"))
+             .withColumn("reached", F.sum("keys").over(from_top)).where(F.col("reached") >= k)
+             .groupBy(F.col("half").alias("held")).agg(F.max("total").alias("least")))
+    around = [F.lit(step) for step in (-1, 0, 1)]
+    near = sums.select(*keys, "total", F.explode(F.array(*[F.col("half") + step for step in around])).alias("held"))
+    leading = near.join(least, "held", "left").where(F.col("least").isNull() | (3 * F.col("total") >= F.col("least")))
+    needed = leading.select(*keys, F.explode(F.array(*[F.col("held") + step for step in around])).alias("half"))
+    return timed.join(needed.distinct(), [*keys, "half"]).select(*panes.columns)
+
+
 def sliding_sum(frame: DataFrame, ts: str, size: str, slide: str, keys: Sequence[str],
-                value: Column | None = None, name: str = "n") -> DataFrame:
+                value: Column | None = None, name: str = "n", first: int | None = None) -> DataFrame:
     """Sum of ``value`` (default: count of rows) per sliding window and key.
 
-    Only windows holding at least one row appear.
+    Only windows holding at least one row appear. With ``first``, keys that are
+    not among the ``first`` largest of a window may be missing there or have a
+    smaller sum (see ``leading_panes``).
     """
-    return spread_panes(pane_sums(frame, ts, slide, keys, value), size, slide, keys, name=name)
+    panes = pane_sums(frame, ts, slide, keys, value)
+    if first is not None:
+        panes = leading_panes(panes, size, keys, first)
+    return spread_panes(panes, size, slide, keys, name=name)
 
 
 def top_k_per_window(frame: DataFrame, order: Sequence[Column], k: int,
