related_categories: compare only newly reached subreddits in longer searches

Symptom: each longer search compared every pair of subreddits again, also those ranked before, and each comparison went through two sets of author names.
Evidence: over 456,752 messages (0.04 GB) the query took 828 task seconds a GB, 712 of them JVM CPU; four searches joined up to 10,489,481 rows and wrote 169 MB of shuffle.
Fix: a longer search takes over the best pairs so far and adds only subreddits it had not reached; busy authors are numbered, so their sets hold numbers instead of names.
Effect: at 1 GB of input CPU 789 -> 632 s, shuffle 0.52 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 138 -> 263 MB; at 6 GB of input CPU 4286 -> 2280 s, shuffle 58.84 -> 22.56 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 42 -> 27 s, peak JVM execution memory of a task 504 -> 306 MB; with hot keys, at 1 GB of input CPU 764 -> 645 s, shuffle 0.52 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 138 -> 237 MB.

@@ -22,6 +22,14 @@ def _direct_pairs(members: DataFrame) -> DataFrame:
                                               "shared"))
 
 
+def _next_by_size(members: DataFrame, sets: DataFrame, reached: int, depth: int) -> DataFrame:
+    """``related, author, size, place``: each author's categories by rising size, after place ``reached`` up to ``depth``."""
+    by_size = Window.partitionBy("author").orderBy("size", "related")
+    return members.join(sets.select("category", "size"), "category").withColumnRenamed(
+        "category", "related").withColumn("place", F.row_number().over(by_size)).where(
+        F.col("place").between(reached + 1, depth))
+
+
 def related_categories(comments: DataFrame, most: int = 10, busy_categories: int = BUSY_CATEGORIES) -> DataFrame:
     """``category, rank, related, shared, similarity``: the ``most`` similar others of each category.
 
@@ -32,35 +40,38 @@ def related_categories(comments: DataFrame, most: int = 10, busy_categories: int
     that comments everywhere) would give all pairs, so categories that share only busy
     authors are searched instead: by rising size, as the smallest are the most similar.
     A category is finished once no unseen one can enter its list; the others are
-    searched again, four times as far.
+    searched four times as far, where only categories not yet reached are compared.
     """
     checkpoint_root(comments.sparkSession)
     members = comments.select(F.col("subreddit").alias("category"), "author").distinct().checkpoint()
-    activity = members.groupBy("author").agg((F.count("*") > busy_categories).alias("is_busy"))
-    members = members.join(activity, "author").checkpoint()
-    direct = _direct_pairs(members.where("not is_busy")).checkpoint()
+    # Busy authors get numbers, as sets of numbers are compared faster than sets of names.
+    numbers = members.groupBy("author").agg(F.count("*").alias("categories")).where(
+        F.col("categories") > busy_categories).select(
+        "author", F.monotonically_increasing_id().alias("busy")).checkpoint()
+    members = members.join(numbers, "author", "left").checkpoint()
+    direct = _direct_pairs(members.where("busy is null").drop("busy")).checkpoint()
     # collect_set skips the nulls of authors who are not busy.
     sets = members.groupBy("category").agg(
-        F.count("*").alias("size"), F.collect_set(F.when(F.col("is_busy"), F.col("author"))).alias("busy")).checkpoint()
-    of_busy = members.where("is_busy").select("author", "category")
-    by_size = Window.partitionBy("author").orderBy("size", "related")
+        F.count("*").alias("size"), F.collect_set("busy").alias("busy")).checkpoint()
+    of_busy = members.where("busy is not null").select(F.col("busy").alias("author"), "category")
     best_first = Window.partitionBy("category").orderBy(F.col("similarity").desc(), "related")
     of_related = sets.select(F.col("category").alias("related"), F.col("size").alias("related_size"),
                              F.col("busy").alias("related_busy"))
 
-    waiting, depth, found = sets, most + 1, []
+    # What earlier searches found: all direct pairs at first, then the best of each category. A pair
+    # that was compared and not listed may come again; without its direct authors it ranks no higher.
+    known, waiting, reached, depth, found = direct, sets, 0, most + 1, []
     while not waiting.isEmpty():
-        lists = of_busy.join(sets.select("category", "size"), "category").withColumnRenamed(
-            "category", "related").withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= depth)
+        lists = _next_by_size(of_busy, sets, reached, depth)
         seen = waiting.select("category").join(of_busy, "category").join(lists, "author")
         candidates = seen.where("category <> related").select("category", "related", F.lit(0).alias("shared")).unionByName(
-            direct.join(waiting.select("category"), "category")).groupBy("category", "related").agg(
+            known.join(waiting.select("category"), "category")).groupBy("category", "related").agg(
             F.sum("shared").alias("direct"))
         scored = candidates.join(waiting, "category").join(of_related, "related").withColumn(
             "shared", F.col("direct") + F.size(F.array_intersect("busy", "related_busy"))).withColumn(
             "similarity", F.col("shared") / (F.col("size") + F.col("related_size") - F.col("shared")))
         ranked = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= most).select(
-            "category", "rank", "related", "shared", "similarity").checkpoint()
+            "category", "rank", "related", "shared", "similarity", "direct").checkpoint()
         # An unseen category comes after the last one seen of a list, so it is at least as large.
         last_seen = seen.where(F.col("place") == depth).groupBy("category").agg(
             F.min(F.struct("size", "related")).alias("last"))
@@ -71,7 +82,8 @@ def related_categories(comments: DataFrame, most: int = 10, busy_categories: int
                       | ((F.col("worst") == bound) & (F.col("worst_name") > F.col("last.related"))))
         waiting = waiting.join(last_seen, "category").join(worst, "category", "left").where(open_ended).select(
             *sets.columns).checkpoint()
-        found.append(ranked.join(waiting, "category", "left_anti"))
-        depth *= 4
+        found.append(ranked.drop("direct").join(waiting, "category", "left_anti"))
+        known = ranked.select("category", "related", F.col("direct").alias("shared"))
+        reached, depth = depth, depth * 4
     return reduce(DataFrame.unionByName, found) if found else comments.sparkSession.createDataFrame(
         [], "category string, rank int, related string, shared long, similarity double")

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from commentstream.operators.overlap import related_categories
+from commentstream.operators.overlap import _next_by_size, related_categories
 
 
 def plain(rows, most):
@@ -40,3 +40,21 @@ def test_categories_with_equal_sets_end_the_search_at_once(spark):
     frame = spark.createDataFrame(rows, "subreddit string, author string")
     assert {tuple(row) for row in related_categories(frame, most=2, busy_categories=4).collect()} == plain(rows, 2)
     assert related_categories(frame.limit(0)).count() == 0
+
+
+def test_a_longer_search_leaves_out_the_places_reached_before(spark):
+    members = spark.createDataFrame([(name, "bot") for name in "abcdef"], "category string, author string")
+    sizes = spark.createDataFrame([(name, 9 - i) for i, name in enumerate("abcdef")], "category string, size long")
+    found = [[row["related"] for row in _next_by_size(members, sizes, *places).orderBy("place").collect()]
+             for places in ((0, 2), (2, 8))]
+    assert found == [["f", "e"], ["d", "c", "b", "a"]]
+
+
+def test_pairs_found_early_keep_their_direct_authors_in_longer_searches(spark):
+    """Small categories of bots alone come first, so the search goes on after the direct pairs are ranked."""
+    rows = [(f"s{i:02}", bot) for i in range(40) for bot in ("bot1", "bot2")]
+    rows += [(name, author) for name in ("big1", "big2", "big3", "") for author in (
+        "bot1", "bot2", "bot3", *(f"{name[:3]}{i}" for i in range(6)), *(f"own {name} {i}" for i in range(4)))]
+    rows += [(f"t{i:02}", "bot3") for i in range(20)]
+    frame = spark.createDataFrame(rows + rows[::3], "subreddit string, author string")
+    assert {tuple(row) for row in related_categories(frame, most=3, busy_categories=6).collect()} == plain(rows, 3)
